@@ -71,6 +71,7 @@ class SubsetEvaluator:
         self.train_counts = (counts.get((True, 0), 0), counts.get((True, 1), 0))
         self.test_counts = (counts.get((False, 0), 0), counts.get((False, 1), 0))
         self._memo: dict[tuple, FittedSubset] = {}
+        self._scores: dict[tuple, dict] = {"aupr": {}, "rmse": {}}
         self._lock = threading.Lock()
 
     def check_classes(self) -> None:
@@ -134,13 +135,14 @@ class SubsetEvaluator:
     def aupr_many(self, subsets: Sequence[Iterable[str]], by: Sequence[str] = ()) -> list:
         """Exact test AUPR of each subset, in input order (one value or a per-group dict)."""
         fitted = self.fit_many(subsets)
-        uniq = list(dict.fromkeys(f.features for f in fitted))
-        by_key = {k: f for f in fitted for k in [f.features]}
-        values: dict[tuple, object] = {}
+        values: dict[tuple, object] = {} if by else self._scores["aupr"]
+        uniq = [k for k in dict.fromkeys(f.features for f in fitted) if k not in values]
+        by_key = {f.features: f for f in fitted}
         for start in range(0, len(uniq), SCORE_CHUNK):
             chunk = uniq[start:start + SCORE_CHUNK]
             long = self._exploded_margins([by_key[k] for k in chunk], by)
-            res = M.area_under_pr(long, "_margin", self.label, ["_candidate", *by]).collect()
+            buckets = M.auto_buckets(self.n_test * len(chunk))
+            res = M.area_under_pr(long, "_margin", self.label, ["_candidate", *by], buckets).collect()
             for r in res:
                 k = chunk[r["_candidate"]]
                 if by:
@@ -152,9 +154,9 @@ class SubsetEvaluator:
     def rmse_many(self, subsets: Sequence[Iterable[str]]) -> list:
         """Test RMSE of the hard 0/1 predictions of each subset, in input order."""
         fitted = self.fit_many(subsets)
-        uniq = list(dict.fromkeys(f.features for f in fitted))
+        values = self._scores["rmse"]
+        uniq = [k for k in dict.fromkeys(f.features for f in fitted) if k not in values]
         by_key = {f.features: f for f in fitted}
-        values = {}
         for start in range(0, len(uniq), SCORE_CHUNK):
             chunk = uniq[start:start + SCORE_CHUNK]
             long = self._exploded_margins([by_key[k] for k in chunk], ()).withColumn(

@@ -24,7 +24,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = None  # chosen from the row count
+ROWS_PER_BUCKET = 2_000_000  # distinct scores one window task may sort
+MAX_BUCKETS = 4096
+
+
+def auto_buckets(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets needed so that no window task sorts more than ``rows_per_bucket`` rows."""
+    return int(min(MAX_BUCKETS, max(1, -(-n_rows // rows_per_bucket))))
 
 
 def _score_buckets(grouped: DataFrame, score: str, buckets: int) -> Column:
@@ -55,14 +62,18 @@ def curve_points(
     Rows with a NULL score or label are ignored.
     """
     by = list(by)
+    base = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    if buckets is None:
+        buckets = auto_buckets(base.count())
     grouped = (
-        df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-        .groupBy(*by, score)
+        base.groupBy(*by, score)
         .agg(
             F.sum(F.col(label).cast("long")).alias("p"),
             (F.count(F.lit(1)) - F.sum(F.col(label).cast("long"))).alias("n"),
         )
     )
+    if buckets <= 1:
+        return _curve_points_single(grouped, score, by)
     grouped = grouped.withColumn("bucket", _score_buckets(grouped, score, buckets))
 
     desc = F.col(score).desc()
@@ -118,6 +129,25 @@ def curve_points(
     )
 
 
+def _curve_points_single(grouped: DataFrame, score: str, by: list) -> DataFrame:
+    """The curve when each group's distinct scores fit one window task."""
+    desc = F.col(score).desc()
+    ordered = Window.partitionBy(*by).orderBy(desc)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*by)
+    pts = grouped.select(
+        *by,
+        score,
+        "p",
+        "n",
+        F.sum("p").over(running).alias("tp"),
+        F.sum("n").over(running).alias("fp"),
+        F.sum("p").over(whole).alias("p_total"),
+        F.sum("n").over(whole).alias("n_total"),
+    ).withColumn("precision", F.col("tp") / (F.col("tp") + F.col("fp")))
+    return pts.withColumn("previous", F.coalesce(F.lag("precision").over(ordered), F.col("precision")))
+
+
 def area_under_pr(
     df: DataFrame, score: str, label: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:

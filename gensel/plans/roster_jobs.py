@@ -109,8 +109,8 @@ def compat_vs_default_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     typed, _, _ = roster(spark, base_dir)
     p = F.col("positions")
-    default = F.transform(F.filter(C.default_tags(p), C.keep_default_tag), C.attacking_label)
-    compat = F.transform(C.compat_tags(p), C.attacking_label)
+    default = F.transform(F.filter(C.default_tags(p), lambda t: C.keep_default_tag(t)), lambda t: C.attacking_label(t))
+    compat = F.transform(C.compat_tags(p), lambda t: C.attacking_label(t))
     out = typed.select("feed", "line_no", "positions", default.alias("default_labels"), compat.alias("compat_labels"))
     return out.where(F.col("default_labels") != F.col("compat_labels"))
 
@@ -118,7 +118,7 @@ def compat_vs_default_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 def examples_per_record(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many records yield k examples, and how many of those are mixed-label."""
     typed, _, _ = roster(spark, base_dir)
-    labels = F.transform(F.filter(C.default_tags(F.col("positions")), C.keep_default_tag), C.attacking_label)
+    labels = F.transform(F.filter(C.default_tags(F.col("positions")), lambda t: C.keep_default_tag(t)), lambda t: C.attacking_label(t))
     per = typed.select(labels.alias("labels")).select(
         F.size("labels").cast("int").alias("k"),
         (F.array_contains("labels", 0) & F.array_contains("labels", 1)).alias("mixed"),
@@ -223,3 +223,55 @@ def apply_selected_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Examples projected onto the default subset."""
     ex, cat = examples(spark, base_dir)
     return E.apply_selected_features(ex, cat, DEFAULT_SUBSET)
+
+
+def resolve_subset_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each requested feature name resolves to a catalogue feature."""
+    from gensel.sources.requests import resolve_names
+
+    return resolve_names(read_table(spark, base_dir, "subset_requests"), read_table(spark, base_dir, "feature_catalog"))
+
+
+def approx_feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles of each slot (rank error at most n / 10000) in one aggregation."""
+    typed, _, cat = roster(spark, base_dir)
+    long = typed.select(
+        F.explode(F.array(*[F.struct(F.lit(s).alias("slot"), F.col(cat.column(s)).alias("v")) for s in range(N_SLOTS)])).alias("e")
+    ).select("e.slot", "e.v")
+    agg = long.groupBy("slot").agg(F.percentile_approx("v", [0.25, 0.5, 0.75], 10000).alias("q"))
+    names = read_table(spark, base_dir, "feature_catalog").select(F.col("slot").cast("int"), F.col("name").alias("feature"))
+    return agg.join(F.broadcast(names), "slot", "left").select(
+        F.col("slot").cast("int"), "feature", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")
+    )
+
+
+def approx_distinct_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact record count and HyperLogLog++ distinct-name estimate per nationality.
+
+    The sketches are merged map-side, so the nationality holding a tenth of
+    all lines never gathers its names in one task.
+    """
+    typed, _, _ = roster(spark, base_dir)
+    return typed.groupBy("nationality").agg(
+        F.count(F.lit(1)).alias("n_records"), F.approx_count_distinct("name", 0.02).alias("approx_names")
+    )
+
+
+def near_duplicate_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names that differ only in case, white space or Unicode form.
+
+    Names are deduplicated first, so the normaliser (NFKC, case folding and
+    white-space collapsing, which Spark has no built-in for) runs once per
+    distinct name in an Arrow-batched pandas UDF.
+    """
+    from gensel.functions.text import normal_name
+
+    typed, _, _ = roster(spark, base_dir)
+    per_name = typed.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    normed = per_name.withColumn("norm_name", normal_name(F.col("name")))
+    agg = normed.groupBy("norm_name").agg(
+        F.count(F.lit(1)).alias("n_variants"),
+        F.sum("n").alias("n_records"),
+        F.array_sort(F.collect_list("name")).alias("variants"),
+    )
+    return agg.where(F.col("n_variants") >= 2)

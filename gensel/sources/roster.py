@@ -19,7 +19,6 @@ FIRST_FEATURE_FIELD = 17
 N_SLOTS = 31
 MODEL_SLOTS = 30  # slot 30 is parsed and checked but never a model feature
 NAME_FIELD, NATIONALITY_FIELD, CLUB_FIELD, CLUB_KIT_FIELD, POSITIONS_FIELD = 0, 1, 4, 6, 15
-_INTEGER_TEXT = "^-?[0-9]+$"
 
 REASON_EMPTY, REASON_SHORT, REASON_BAD_FEATURE = "empty", "short", "bad_feature"
 
@@ -65,29 +64,41 @@ def _fields() -> Column:
     return F.split(F.col("line"), ",", -1)
 
 
-def with_validation(lines: DataFrame) -> DataFrame:
-    """Adds ``fields`` (the split line) and ``reason`` (NULL when valid).
+# Whole-line shape of a valid line: 17 free fields, then 31 integer fields,
+# then optionally more fields. Possessive quantifiers keep the match linear.
+_VALID_SHAPE = r"^(?:[^,]*+,){17}(?:-?[0-9]++,){30}-?[0-9]++(?:,.*)?$"
+# Only a run of 19 or more digits can fall outside the bigint range.
+_LONG_DIGITS = r"[0-9]{19}"
+
+
+def _n_fields(line: Column) -> Column:
+    """Comma-separated field count without building the array."""
+    return F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1
+
+
+def validation_reason(line: Column) -> Column:
+    """NULL for a valid line, else the first reason that applies.
 
-    The reason is the first that applies: ``empty`` for the empty line,
-    ``short`` for fewer than 48 fields, ``bad_feature`` when a feature field is
-    not a plain bigint (header lines included).
+    ``empty`` for the empty line, ``short`` for fewer than 48 fields,
+    ``bad_feature`` when a feature field is not a plain bigint (header lines
+    included). One regular expression checks the layout; only lines with a
+    19-digit run (rare) are split and range-checked field by field.
     """
-    df = lines.withColumn("fields", _fields())
-    f = F.col("fields")
-    feature_ok = [
-        F.get(f, FIRST_FEATURE_FIELD + s).rlike(_INTEGER_TEXT)
-        & F.get(f, FIRST_FEATURE_FIELD + s).try_cast("bigint").isNotNull()
-        for s in range(N_SLOTS)
-    ]
-    all_ok = feature_ok[0]
-    for c in feature_ok[1:]:
-        all_ok = all_ok & c
-    reason = (
-        F.when(F.col("line") == "", F.lit(REASON_EMPTY))
-        .when(F.size(f) < MIN_FIELDS, F.lit(REASON_SHORT))
-        .when(~all_ok, F.lit(REASON_BAD_FEATURE))
+    f = F.split(line, ",", -1)
+    in_range = F.lit(True)
+    for s in range(N_SLOTS):
+        in_range = in_range & F.get(f, FIRST_FEATURE_FIELD + s).try_cast("bigint").isNotNull()
+    return (
+        F.when(line == "", F.lit(REASON_EMPTY))
+        .when(_n_fields(line) < MIN_FIELDS, F.lit(REASON_SHORT))
+        .when(~line.rlike(_VALID_SHAPE), F.lit(REASON_BAD_FEATURE))
+        .when(line.rlike(_LONG_DIGITS) & ~in_range, F.lit(REASON_BAD_FEATURE))
     )
-    return df.withColumn("reason", reason)
+
+
+def with_validation(lines: DataFrame) -> DataFrame:
+    """Adds ``reason`` (NULL when valid) and ``fields`` (the split line)."""
+    return lines.withColumn("reason", validation_reason(F.col("line"))).withColumn("fields", _fields())
 
 
 def parse_roster(lines: DataFrame, catalog: FeatureCatalog) -> tuple[DataFrame, DataFrame]:
