@@ -26,6 +26,7 @@ from gensel.operators.model import FittedSubset, ModelParams, fit_subset, score_
 from gensel.sources.roster import FeatureCatalog
 
 SCORE_CHUNK = 48  # candidates scored per job; bounds the size of generated code
+ROWS_PER_TASK = 1_000_000  # examples per partition of the prepared split
 
 
 class DegenerateSplitError(ValueError):
@@ -57,6 +58,16 @@ class SubsetEvaluator:
             split_column = "train"
         prepared = examples.select(*self.keep, F.col(label).cast("int").alias(label), *features,
                                    F.col(split_column).alias("_train"))
+        # Size the partitions once for the many fits that follow: about
+        # ROWS_PER_TASK rows per task, so small tables are not cut into tiny
+        # tasks whose scheduling dominates, and large ones use the cluster.
+        n_rows = prepared.count()
+        target = max(1, -(-n_rows // ROWS_PER_TASK))
+        current = prepared.rdd.getNumPartitions()
+        if target > current:
+            prepared = prepared.repartition(target)
+        elif target < current:
+            prepared = prepared.coalesce(target)
         if checkpoint:
             prepared = prepared.checkpoint(eager=True)
         self._prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
