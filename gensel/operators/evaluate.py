@@ -58,11 +58,19 @@ class SubsetEvaluator:
             split_column = "train"
         prepared = examples.select(*self.keep, F.col(label).cast("int").alias(label), *features,
                                    F.col(split_column).alias("_train"))
+        # One pass gives the class counts of both sides and the total size.
+        counts = {
+            (r["_train"], r[label]): r["n"]
+            for r in prepared.groupBy("_train", label).agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        self.n_train = counts.get((True, 0), 0) + counts.get((True, 1), 0)
+        self.n_test = counts.get((False, 0), 0) + counts.get((False, 1), 0)
+        self.train_counts = (counts.get((True, 0), 0), counts.get((True, 1), 0))
+        self.test_counts = (counts.get((False, 0), 0), counts.get((False, 1), 0))
         # Size the partitions once for the many fits that follow: about
         # ROWS_PER_TASK rows per task, so small tables are not cut into tiny
         # tasks whose scheduling dominates, and large ones use the cluster.
-        n_rows = prepared.count()
-        target = max(1, -(-n_rows // ROWS_PER_TASK))
+        target = max(1, -(-(self.n_train + self.n_test) // ROWS_PER_TASK))
         current = prepared.rdd.getNumPartitions()
         if target > current:
             prepared = prepared.repartition(target)
@@ -73,14 +81,6 @@ class SubsetEvaluator:
         self._prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self._prepared.where(F.col("_train")).drop("_train")
         self.test = self._prepared.where(~F.col("_train")).drop("_train")
-        counts = {
-            (r["_train"], r[label]): r["n"]
-            for r in self._prepared.groupBy("_train", label).agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        self.n_train = counts.get((True, 0), 0) + counts.get((True, 1), 0)
-        self.n_test = counts.get((False, 0), 0) + counts.get((False, 1), 0)
-        self.train_counts = (counts.get((True, 0), 0), counts.get((True, 1), 0))
-        self.test_counts = (counts.get((False, 0), 0), counts.get((False, 1), 0))
         self._memo: dict[tuple, FittedSubset] = {}
         self._scores: dict[tuple, dict] = {"aupr": {}, "rmse": {}}
         self._lock = threading.Lock()

@@ -6,8 +6,11 @@ per name (``<base_dir>/<name>.parquet``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gensel import storage
 from gensel.operators.examples import build_labelled_examples
 from gensel.sources.roster import FeatureCatalog, parse_roster
 
@@ -15,6 +18,16 @@ DEFAULT_SUBSET = ("Marking", "Finishing")
 DEFAULT_SCORE_FEATURE = "Finishing"
 
 
+def dataset_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Output folder of a job for one input data set, below the session's work root.
+
+    Keyed by a hash of the input folder, so tables built from different data
+    sets never mix, while a rerun on the same data rewrites the same place.
+    """
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return storage.work_path(spark, tag, name)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gensel import storage
 from gensel.operators import history_reports as H
-from gensel.plans.common import read_table
+from gensel.plans.common import dataset_path, read_table
 from gensel.sources import history as S
 
 
@@ -17,8 +16,8 @@ def _history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def append_search_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges the logged candidate scores into the history table (idempotent)."""
-    history_path = storage.work_path(spark, "search_history")
-    staging_path = storage.work_path(spark, "search_history_staging")
+    history_path = dataset_path(spark, base_dir, "search_history")
+    staging_path = dataset_path(spark, base_dir, "search_history_staging")
     return S.merge_into_history(read_table(spark, base_dir, "candidate_scores"), history_path, spark, staging_path)
 
 
@@ -77,9 +76,9 @@ def approx_fitness_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_search_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parses the old text logs; writes the history rows and the quarantine."""
     history, quarantine = S.parse_search_logs(read_table(spark, base_dir, "search_log_lines"))
-    out = storage.work_path(spark, "log_history")
+    out = dataset_path(spark, base_dir, "log_history")
     history.write.mode("overwrite").parquet(out)
-    quarantine.write.mode("overwrite").parquet(storage.work_path(spark, "log_quarantine"))
+    quarantine.write.mode("overwrite").parquet(dataset_path(spark, base_dir, "log_quarantine"))
     return spark.read.parquet(out)
 
 
@@ -97,6 +96,6 @@ def log_generation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_history_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's history as old-format log lines; also writes one text file per run."""
     lines = S.export_history_log(_history(spark, base_dir))
-    path = storage.work_path(spark, "history_logs")
+    path = dataset_path(spark, base_dir, "history_logs")
     S.write_history_logs(lines, path)
     return lines

@@ -11,12 +11,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gensel.functions import columns as C
 from gensel.operators import metrics as M
 from gensel.operators.evaluate import SubsetEvaluator
 from gensel.operators.examples import mask_features_zero as zero_mask
 from gensel.operators.examples import ordered_subset, with_split
-from gensel.plans.common import DEFAULT_SCORE_FEATURE, DEFAULT_SUBSET, examples, read_table
+from gensel.plans.common import DEFAULT_SCORE_FEATURE, DEFAULT_SUBSET, dataset_path, examples, read_table
 from gensel.sources.requests import resolve_requests
 from gensel.sources.roster import MODEL_SLOTS
 
@@ -68,9 +67,7 @@ def evaluate_subset_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("valid"), F.size("features")).cast("int").alias("n_features"),
         "aupr",
     )
-    from gensel import storage
-
-    path = storage.work_path(spark, "request_scores")
+    path = dataset_path(spark, base_dir, "request_scores")
     out.write.mode("overwrite").parquet(path)
     resolved.unpersist()
     return spark.read.parquet(path)

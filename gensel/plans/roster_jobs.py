@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gensel import storage
 from gensel.functions import columns as C
 from gensel.operators import examples as E
-from gensel.plans.common import DEFAULT_SUBSET, catalog, examples, read_table, roster
+from gensel.plans.common import DEFAULT_SUBSET, catalog, dataset_path, examples, read_table, roster
 from gensel.sources.roster import N_SLOTS, write_roster_tables
 
 
@@ -20,8 +19,8 @@ def ingest_roster_files(spark: SparkSession, base_dir: str) -> DataFrame:
     idempotent.
     """
     cat = catalog(spark, base_dir)
-    typed_path = storage.work_path(spark, "roster_typed")
-    quarantine_path = storage.work_path(spark, "roster_quarantine")
+    typed_path = dataset_path(spark, base_dir, "roster_typed")
+    quarantine_path = dataset_path(spark, base_dir, "roster_quarantine")
     write_roster_tables(read_table(spark, base_dir, "roster_lines"), cat, typed_path, quarantine_path)
     return spark.read.parquet(typed_path)
 
