@@ -51,30 +51,35 @@ def collapse_history(scores: DataFrame) -> DataFrame:
 def merge_into_history(new_scores: DataFrame, history_path: str, spark, staging_path: str) -> DataFrame:
     """Merges newly logged scores into a history table partitioned by run_id.
 
-    Only the run partitions present in the new rows are rewritten: their
-    existing rows and the new ones are collapsed together, staged, and the
-    staged result replaces those partitions (dynamic partition overwrite).
-    Since collapsing is idempotent, loading the same input again, or
-    restarting an interrupted load, leaves the table unchanged.
+    Only the run partitions present in the new rows are rewritten. Their new
+    state (existing rows plus the new ones, collapsed) is first written whole
+    to ``staging_path``; then it replaces those partitions (dynamic partition
+    overwrite) and a ``_COPIED`` marker records that the load finished. A
+    rerun after a failure during the copy finds a complete stage without the
+    marker and only repeats the copy, so rows already in the table are never
+    lost. Since collapsing is idempotent, loading the same input again leaves
+    the table unchanged.
     """
-    incoming = new_scores.select("run_id", "generation", "candidate", "mask", "fitness", "logged_at")
-    try:
-        existing = spark.read.parquet(history_path)
-        runs = incoming.select("run_id").distinct()
-        existing = existing.join(runs, "run_id", "left_semi").select(
-            "run_id", "generation", "candidate", "mask", "fitness", "logged_at"
-        )
-        combined = existing.unionByName(incoming)
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        combined = incoming
-    merged = collapse_history(combined)
-    merged.write.mode("overwrite").partitionBy("run_id").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    staged.select(*HISTORY_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "run_id"
-    ).parquet(history_path)
+    from gensel import storage
+
+    staged_ok = storage.path_exists(spark, f"{staging_path}/_SUCCESS")
+    copied = storage.path_exists(spark, f"{staging_path}/_COPIED")
+    if not staged_ok or copied:
+        incoming = new_scores.select("run_id", "generation", "candidate", "mask", "fitness", "logged_at")
+        if storage.path_exists(spark, history_path):
+            runs = incoming.select("run_id").distinct()
+            existing = (
+                spark.read.parquet(history_path)
+                .join(runs, "run_id", "left_semi")
+                .select("run_id", "generation", "candidate", "mask", "fitness", "logged_at")
+            )
+            incoming = existing.unionByName(incoming)
+        collapse_history(incoming).write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path).select(*HISTORY_COLUMNS)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
+        history_path
+    )
+    storage.touch(spark, f"{staging_path}/_COPIED")
     return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
 
 

@@ -30,10 +30,23 @@ def work_root(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="gensel-work-")
     log.warning("spark.checkpoint.dir is not set; using local folder %s", local)
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else local
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below :func:`work_root`."""
     return "/".join([work_root(spark), "gensel", *[p.strip("/") for p in parts]])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Creates an empty marker file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()

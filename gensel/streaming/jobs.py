@@ -44,12 +44,6 @@ def _source(spark: SparkSession, base_dir: str, table: str, files_per_trigger: i
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path[:-1] + "[t]")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # -- roster ingest -----------------------------------------------------------------
 
 
@@ -99,9 +93,9 @@ def start_history_append(scores: DataFrame, history_path: str, staging_root: str
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stage = f"{staging_root}/batch_id={batch_id}"
-        if not _path_exists(spark, f"{stage}/_SUCCESS"):
+        if not storage.path_exists(spark, f"{stage}/_SUCCESS"):
             incoming = batch.select("run_id", "generation", "candidate", "mask", "fitness", "logged_at")
-            if _path_exists(spark, history_path):
+            if storage.path_exists(spark, history_path):
                 runs = incoming.select("run_id").distinct()
                 existing = (
                     spark.read.parquet(history_path)
