@@ -122,3 +122,38 @@ def tag_at_position(lines: DataFrame) -> DataFrame:
         C.tag_at(p, 2).alias("tag_2"),
         C.tag_at(p, 3).alias("tag_rest"),
     )
+
+
+def exclude_containing(df: DataFrame, column: str, text: str) -> DataFrame:
+    """Rows whose column does not contain ``text`` (case-sensitive substring test)."""
+    return df.where(~F.col(column).contains(text))
+
+
+def mask_features(df: DataFrame, catalog: FeatureCatalog, mask: Sequence[int], mode: str = "drop",
+                  keep: Sequence[str] = KEY + ["label"]) -> DataFrame:
+    """Applies a feature mask: ``zero`` keeps the width, ``drop`` keeps only selected columns.
+
+    Both give models with the same fit; dropping also lets the scan skip the
+    unselected columns.
+    """
+    if mode == "zero":
+        return mask_features_zero(df, catalog, mask)
+    if mode != "drop":
+        raise ValueError(f"unknown mode {mode!r}")
+    if len(mask) != MODEL_SLOTS:
+        raise ValueError(f"mask has {len(mask)} bits, expected {MODEL_SLOTS}")
+    return df.select(*keep, *mask_to_subset(catalog, mask))
+
+
+def holdout_split(df: DataFrame, key: str | None = "name", train: float = C.TRAIN_SHARE, seed: int = 12):
+    """(train, test) halves of a table.
+
+    With a key column, a row's side depends only on the MD5 hash of
+    ``'split:<seed>:' + key``, so all rows of one key stay together and the
+    split ignores partitioning. With ``key=None`` it is Spark's seeded random
+    row split, which depends on partitioning.
+    """
+    if key is None:
+        return tuple(df.randomSplit([train, 1 - train], seed=seed))
+    side = C.is_train(F.col(key), f"split:{seed}:", train)
+    return df.where(side), df.where(~side)
