@@ -79,3 +79,41 @@ def test_small_search_repeats_and_works_in_a_pipeline(spark, data_root, tmp_path
     assert best[4]
     out = m1.transform(ex)
     assert out.columns == ["feed", "line_no", "slot", "label", *m1.selected]
+
+
+def test_resume_continues_stopped_runs(spark, data_root):
+    from gensel.operators import history_reports as H
+    from gensel.plans.common import read_table
+    from gensel.plans.search_jobs import resume_genetic_selection
+    from gensel.sources.history import collapse_history
+
+    base = f"{data_root}/odd"
+    runs = read_table(spark, base, "search_runs")
+    scores = read_table(spark, base, "candidate_scores")
+    status = {r["run_id"]: r for r in H.run_status_report(runs, scores, collapse_history(scores)).collect()}
+    settings = {r["run_id"]: r for r in runs.collect()}
+    out = resume_genetic_selection(spark, base).collect()
+    stopped = {k for k, r in status.items() if r["status"] == "stopped"}
+    assert {r["run_id"] for r in out} == stopped
+    for rid in stopped:
+        rows = [r for r in out if r["run_id"] == rid]
+        s = settings[rid]
+        gens = sorted({r["generation"] for r in rows})
+        assert gens == list(range(status[rid]["resume_from"], s["generations"] + 1))
+        assert len(rows) == len(gens) * s["population"]
+        assert all(len(r["mask"]) == s["n_features"] and r["n_selected"] == sum(r["mask"]) for r in rows)
+        assert all(r["fitness"] is not None and 0.0 <= r["fitness"] <= 1.0 for r in rows)
+
+
+def test_search_fitness_is_the_masks_own_fitness(spark, data_root, tmp_path):
+    ex, cat = examples(spark, f"{data_root}/sf0.001")
+    sel = GeneticSelector(cat, SearchSettings(population=3, generations=2, seed=8), history_path=str(tmp_path / "h"),
+                          runs_path=str(tmp_path / "r"), models_path=str(tmp_path / "m"), data_tag="own")
+    model = sel.fit(ex)
+    rows = model.history_.collect()
+    with SubsetEvaluator(ex, cat) as fresh:
+        for r in rows:
+            subset = [n for n, b in zip(cat.model_features, r["mask"]) if b == 1]
+            assert r["fitness"] == pytest.approx(fresh.aupr(subset), abs=1e-9)
+    terms = {r["term"] for r in spark.read.parquet(str(tmp_path / "m")).collect()}
+    assert terms == set(model.selected) | {"intercept"}
