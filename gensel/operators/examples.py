@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gensel.functions import columns as C
@@ -47,6 +47,19 @@ def build_labelled_examples(
     )
 
 
+def examples_per_record_count(positions: Column) -> Column:
+    """Number of examples the corrected tag rules make from a record's positions."""
+    return F.size(F.filter(C.default_tags(positions), lambda t: C.keep_default_tag(t)))
+
+
+def valid_and_examples_per_feed(records: DataFrame) -> DataFrame:
+    """(feed, n_valid, n_examples) from typed records in one pass, without exploding tags."""
+    return records.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("n_valid"),
+        F.sum(examples_per_record_count(F.col("positions"))).cast("long").alias("n_examples"),
+    )
+
+
 def with_split(examples: DataFrame) -> DataFrame:
     """Adds the boolean ``train`` column of the name-hash hold-out split."""
     return examples.withColumn("train", C.is_train(F.col("name")))

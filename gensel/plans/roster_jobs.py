@@ -60,9 +60,8 @@ def feed_volume_report(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("feed")
         .agg(F.count(F.lit(1)).alias("n_late"))
     )
-    valid = typed.groupBy("feed").agg(F.count(F.lit(1)).alias("n_valid"))
-    ex = E.build_labelled_examples(typed, cat).groupBy("feed").agg(F.count(F.lit(1)).alias("n_examples"))
-    out = per_line.join(valid, "feed", "left").join(ex, "feed", "left").join(late, "feed", "left")
+    counts = E.valid_and_examples_per_feed(typed)
+    out = per_line.join(counts, "feed", "left").join(late, "feed", "left")
     return out.select(
         "feed",
         "n_lines",
