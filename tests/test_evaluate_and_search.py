@@ -117,3 +117,28 @@ def test_search_fitness_is_the_masks_own_fitness(spark, data_root, tmp_path):
             assert r["fitness"] == pytest.approx(fresh.aupr(subset), abs=1e-9)
     terms = {r["term"] for r in spark.read.parquet(str(tmp_path / "m")).collect()}
     assert terms == set(model.selected) | {"intercept"}
+
+
+def test_fit_meets_elastic_net_optimality(ev):
+    # Objective: mean log-loss + 0.3 * (0.8 * sum|w'| + 0.1 * sum w'^2), with w' the
+    # weights on features scaled to unit training standard deviation. At the optimum
+    # the intercept's gradient is zero, each nonzero w'_j has
+    # g'_j + 0.06 w'_j + 0.24 sign(w'_j) = 0, and each zero one has |g'_j| <= 0.24.
+    subset = ["Marking", "Finishing", "Speed", "Weak_foot", "Attacking_Position"]
+    f = ev.fit(subset)
+    margin = f.margin()
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    resid = p - F.col("label")
+    row = ev.train.agg(
+        F.avg(resid).alias("g0"),
+        *[F.avg(resid * F.col(n)).alias(f"g_{n}") for n in subset],
+        *[F.stddev_samp(n).alias(f"s_{n}") for n in subset],
+    ).first()
+    assert abs(row["g0"]) < 1e-4
+    for n, w in zip(f.features, f.coefficients):
+        sd = row[f"s_{n}"]
+        g, ws = row[f"g_{n}"] / sd, w * sd
+        if w != 0.0:
+            assert abs(g + 0.06 * ws + 0.24 * (1 if ws > 0 else -1)) < 2e-3
+        else:
+            assert abs(g) <= 0.24 + 2e-3
