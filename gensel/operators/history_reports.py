@@ -257,3 +257,28 @@ def approx_fitness_quantiles(history: DataFrame, accuracy: int = 10000) -> DataF
         F.count(F.lit(1)).alias("n_scored"), F.percentile_approx("fitness", [0.5, 0.9], accuracy).alias("q")
     )
     return agg.select("run_id", "n_scored", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def best_subset_stability(best: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per model slot (0..29): how many runs' best subsets include it, and the share of runs.
+
+    Features chosen by most runs' best subsets are robust; features chosen by
+    few depend on the seed or the settings. ``best`` is the output of
+    :func:`best_per_run`.
+    """
+    n_runs = best.count()  # one number: runs with a scored candidate
+    chosen = (
+        best.select(F.explode("selected_slots").alias("slot"))
+        .where(F.col("slot") < 30)
+        .groupBy("slot")
+        .agg(F.count(F.lit(1)).alias("n_selected"))
+    )
+    slots = catalog.where(F.col("slot") < 30).select(F.col("slot").cast("int").alias("slot"), F.col("name").alias("feature"))
+    n_selected = F.coalesce("n_selected", F.lit(0))
+    return slots.join(chosen, "slot", "left").select(
+        "slot",
+        "feature",
+        F.lit(n_runs).cast("long").alias("n_runs"),
+        n_selected.alias("n_selected"),
+        (n_selected / F.lit(n_runs) if n_runs > 0 else F.lit(None).cast("double")).alias("share"),
+    )

@@ -99,3 +99,10 @@ def export_history_log(spark: SparkSession, base_dir: str) -> DataFrame:
     path = dataset_path(spark, base_dir, "history_logs")
     S.write_history_logs(lines, path)
     return lines
+
+
+def best_subset_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each feature is in the best subset of a run, across all runs."""
+    catalog_df = read_table(spark, base_dir, "feature_catalog")
+    best = H.best_per_run(_history(spark, base_dir), catalog_df)
+    return H.best_subset_stability(best, catalog_df)

@@ -506,6 +506,20 @@ FROM search_runs r LEFT JOIN per_feed p
 GROUP BY r.run_id, r.feed_glob
 """
 
+BEST_SUBSET_STABILITY = f"""
+WITH {HISTORY_CTE},
+b AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY fitness DESC, n_selected, generation, candidate) AS rn
+  FROM hist WHERE fitness IS NOT NULL
+),
+best AS (SELECT * FROM b WHERE rn = 1),
+n AS (SELECT COUNT(*) AS n_runs FROM best)
+SELECT CAST(c.slot AS INTEGER) AS slot, c.name AS feature, n.n_runs,
+  (SELECT COUNT(*) FROM best WHERE len(best.mask) > c.slot AND best.mask[c.slot + 1] = 1) AS n_selected,
+  CASE WHEN n.n_runs > 0 THEN (SELECT COUNT(*) FROM best WHERE len(best.mask) > c.slot AND best.mask[c.slot + 1] = 1) / n.n_runs END AS share
+FROM feature_catalog c, n WHERE c.slot < 30
+"""
+
 QUERIES = {
     "ingest_roster_files": INGEST_ROSTER_FILES,
     "build_labelled_examples": BUILD_LABELLED_EXAMPLES,
@@ -546,6 +560,7 @@ QUERIES = {
     "single_feature_score_aupr": SINGLE_FEATURE_SCORE_AUPR,
     "feature_label_association": FEATURE_LABEL_ASSOCIATION,
     "feed_glob_coverage": FEED_GLOB_COVERAGE,
+    "best_subset_stability": BEST_SUBSET_STABILITY,
     "streaming_roster_ingest": INGEST_ROSTER_FILES,
     "streaming_history_append": APPEND_SEARCH_HISTORY,
 }
