@@ -22,54 +22,66 @@ def append_search_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def generation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidates, scored candidates, and total, mean, best and worst fitness per generation of every run."""
     return H.generation_summary(_history(spark, base_dir))
 
 
 def rank_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank-selection weight of each scored candidate (1 = worst, ties ranked by candidate) and its chance of being drawn as a parent."""
     return H.rank_candidates(_history(spark, base_dir))
 
 
 def share_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fitness-share selection weight floor(fitness / total * n) of each scored candidate; NULL when the total is 0."""
     return H.share_weights(_history(spark, base_dir))
 
 
 def best_candidate_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best subset of each run (highest fitness, then fewest features, earliest), with its slots and feature names."""
     return H.best_per_run(_history(spark, base_dir), read_table(spark, base_dir, "feature_catalog"))
 
 
 def fitness_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best and mean fitness per generation, the best so far, record generations and generations since the last record."""
     return H.fitness_progress(_history(spark, base_dir))
 
 
 def mask_diversity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct masks, mean pairwise Hamming distance and mean subset size per generation, to see convergence."""
     return H.mask_diversity(_history(spark, base_dir), read_table(spark, base_dir, "search_runs"))
 
 
 def feature_inclusion_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of a run's candidates, and of its last generation, that select each feature slot."""
     return H.feature_inclusion_frequency(
         _history(spark, base_dir), read_table(spark, base_dir, "search_runs"), read_table(spark, base_dir, "feature_catalog")
     )
 
 
 def repeated_mask_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fits a run repeated for masks it had already scored, and masks whose repeated scores disagree."""
     return H.repeated_mask_reuse(_history(spark, base_dir))
 
 
 def tied_generations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Generations whose scored candidates all tie, the sign that the penalty left only the intercept."""
     return H.tied_generations(_history(spark, base_dir))
 
 
 def run_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: logged and repeated rows, failed fits, complete generations, status and the generation a restart begins at."""
     scores = read_table(spark, base_dir, "candidate_scores")
     return H.run_status_report(read_table(spark, base_dir, "search_runs"), scores, S.collapse_history(scores))
 
 
 def settings_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best fitness reached per combination of population, generations, mutation rate and selection rule."""
     best = H.best_per_run(_history(spark, base_dir), read_table(spark, base_dir, "feature_catalog"))
     return H.settings_comparison(read_table(spark, base_dir, "search_runs"), best)
 
 
 def approx_fitness_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each run's fitness, from mergeable quantile sketches."""
     return H.approx_fitness_quantiles(_history(spark, base_dir))
 
 
