@@ -32,15 +32,15 @@ def _subset_row(spark, ev: SubsetEvaluator, subset) -> DataFrame:
 def evaluate_feature_subset(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """Test AUPR of the model fitted on one subset (default Marking and Finishing)."""
     ex, cat = examples(spark, base_dir)
-    ev = SubsetEvaluator(ex, cat)
-    return _subset_row(spark, ev, subset)
+    with SubsetEvaluator(ex, cat) as ev:
+        return _subset_row(spark, ev, subset)
 
 
 def evaluate_feature_subset_compat(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """As :func:`evaluate_feature_subset`, on examples built with the original tag rules."""
     ex, cat = examples(spark, base_dir, compat=True)
-    ev = SubsetEvaluator(ex, cat)
-    return _subset_row(spark, ev, subset)
+    with SubsetEvaluator(ex, cat) as ev:
+        return _subset_row(spark, ev, subset)
 
 
 def evaluate_subset_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,21 +76,21 @@ def evaluate_subset_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_holdout_rows(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """Margin, probability and prediction of every test example under one subset's model."""
     ex, cat = examples(spark, base_dir)
-    ev = SubsetEvaluator(ex, cat, keep=("feed", "line_no", "slot"))
-    return ev.scored_test_rows(subset, keep=("feed", "line_no", "slot")).select(
-        "feed", "line_no", "slot", "label", "margin", "probability", "prediction"
-    )
+    with SubsetEvaluator(ex, cat, keep=("feed", "line_no", "slot")) as ev:
+        return ev.scored_test_rows(subset, keep=("feed", "line_no", "slot")).select(
+            "feed", "line_no", "slot", "label", "margin", "probability", "prediction"
+        )
 
 
 def model_coefficients(spark: SparkSession, base_dir: str, subset=None) -> DataFrame:
     """Weights (in the features' own units) and intercept of one subset's model."""
     ex, cat = examples(spark, base_dir)
     subset = cat.model_features if subset is None else subset
-    ev = SubsetEvaluator(ex, cat)
-    fitted = ev.fit(subset)
-    rows = [(n, w, w == 0.0) for n, w in zip(fitted.features, fitted.coefficients)]
-    rows.append(("intercept", fitted.intercept, False))
-    return spark.createDataFrame(rows, "term string, coefficient double, is_zero boolean")
+    with SubsetEvaluator(ex, cat) as ev:
+        fitted = ev.fit(subset)
+        rows = [(n, w, w == 0.0) for n, w in zip(fitted.features, fitted.coefficients)]
+        rows.append(("intercept", fitted.intercept, False))
+        return spark.createDataFrame(rows, "term string, coefficient double, is_zero boolean")
 
 
 def _test_examples(spark, base_dir, keep=()):
@@ -150,49 +150,49 @@ def single_feature_score_aupr(spark: SparkSession, base_dir: str) -> DataFrame:
 def rmse_hard_prediction(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """RMSE and error rate of one subset's hard predictions on the test examples."""
     ex, cat = examples(spark, base_dir)
-    ev = SubsetEvaluator(ex, cat)
-    scored = ev.scored_test_rows(subset)
-    return M.hard_prediction_metrics(scored, "prediction", "label").select("n_test", "error_rate", "rmse")
+    with SubsetEvaluator(ex, cat) as ev:
+        scored = ev.scored_test_rows(subset)
+        return M.hard_prediction_metrics(scored, "prediction", "label").select("n_test", "error_rate", "rmse")
 
 
 def confusion_counts(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """tp, fp, tn, fn, precision and recall of one subset's model at margin 0."""
     ex, cat = examples(spark, base_dir)
-    ev = SubsetEvaluator(ex, cat)
-    scored = ev.scored_test_rows(subset)
-    m = M.hard_prediction_metrics(scored, "prediction", "label")
-    return m.select(
-        "tp",
-        "fp",
-        "tn",
-        "fn",
-        F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
-        F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
-    )
+    with SubsetEvaluator(ex, cat) as ev:
+        scored = ev.scored_test_rows(subset)
+        m = M.hard_prediction_metrics(scored, "prediction", "label")
+        return m.select(
+            "tp",
+            "fp",
+            "tn",
+            "fn",
+            F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+            F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
+        )
 
 
 def holdout_metrics_report(spark: SparkSession, base_dir: str, subset=None) -> DataFrame:
     """AUPR, AUROC and RMSE of one subset's model (default all 30) on the same test rows."""
     ex, cat = examples(spark, base_dir)
     subset = cat.model_features if subset is None else subset
-    ev = SubsetEvaluator(ex, cat)
-    fitted = ev.fit(subset)
-    scored = ev.scored_test_rows(subset)
-    rank = M.ranking_metrics(scored, "margin", "label").first()
-    hard = M.hard_prediction_metrics(scored, "prediction", "label").first()
-    return spark.createDataFrame(
-        [(list(fitted.features), hard["n_test"], fitted.n_nonzero, rank["aupr"], rank["auroc"], hard["rmse"])],
-        "features array<string>, n_test bigint, n_nonzero int, aupr double, auroc double, rmse double",
-    )
+    with SubsetEvaluator(ex, cat) as ev:
+        fitted = ev.fit(subset)
+        scored = ev.scored_test_rows(subset)
+        rank = M.ranking_metrics(scored, "margin", "label").first()
+        hard = M.hard_prediction_metrics(scored, "prediction", "label").first()
+        return spark.createDataFrame(
+            [(list(fitted.features), hard["n_test"], fitted.n_nonzero, rank["aupr"], rank["auroc"], hard["rmse"])],
+            "features array<string>, n_test bigint, n_nonzero int, aupr double, auroc double, rmse double",
+        )
 
 
 def evaluate_subset_by_nationality(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """AUPR of one model's test margins within each nationality."""
     ex, cat = examples(spark, base_dir, keep=("nationality",))
-    ev = SubsetEvaluator(ex, cat, keep=("nationality",))
-    scored = ev.scored_test_rows(subset, keep=("nationality",))
-    res = M.area_under_pr(scored, "margin", "label", ["nationality"])
-    return res.select("nationality", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "n_pos", "aupr")
+    with SubsetEvaluator(ex, cat, keep=("nationality",)) as ev:
+        scored = ev.scored_test_rows(subset, keep=("nationality",))
+        res = M.area_under_pr(scored, "margin", "label", ["nationality"])
+        return res.select("nationality", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "n_pos", "aupr")
 
 
 def single_feature_fitness(spark: SparkSession, base_dir: str) -> DataFrame:
