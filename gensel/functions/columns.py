@@ -74,7 +74,7 @@ def compat_tags(positions: Column) -> Column:
 
     The first two pieces when there is a '/', the only piece when it is not a
     goalkeeper, then the last piece again when the text is longer than 7
-    characters (the original's test for a third tag).
+    characters (the older rules' test for a third tag).
     """
     p = F.coalesce(positions, F.lit(""))
     t = tag_pieces(p)

@@ -25,8 +25,8 @@ def build_labelled_examples(
     tags containing 'GK', keep repeats and unknown codes. Original rules
     (``compat=True``): see :func:`gensel.functions.columns.compat_tags`.
     ``slot`` is the 1-based position of the tag in the record's tag list.
-    One ``posexplode`` over one scan replaces the original's union of four
-    re-reads of the file.
+    One ``posexplode`` over one scan yields every tag position, so the table
+    is never re-read per position.
     """
     tags = C.compat_tags(F.col("positions")) if compat else C.default_tags(F.col("positions"))
     features = catalog.model_features

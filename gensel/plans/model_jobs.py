@@ -236,7 +236,7 @@ def random_subset_baseline(spark: SparkSession, base_dir: str, draws: int = 200,
 
 
 def evaluate_subset_random_split(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET, seed: int = 12) -> DataFrame:
-    """Scores a subset the way the original search did, for comparison with its logs.
+    """Scores a subset the way older searches did, for comparison with their logs.
 
     Examples follow the original tag rules, unselected features are zeroed (not
     dropped), the masked rows get a fresh seeded random 70/30 row split, and

@@ -54,7 +54,7 @@ def test_generation_summary_and_weights(spark):
     assert sum(probs) == pytest.approx(1.0)
 
 
-def test_driver_side_weights_match_table_weights():
+def test_in_memory_weights_match_table_weights():
     fits = [0.5, 0.875, 0.5, 0.625]
     assert S.rank_weights(fits) == [1, 4, 2, 3]
     assert S.share_weights(fits) == [0, 1, 0, 1]
