@@ -66,9 +66,10 @@ def _fields() -> Column:
 
 # Whole-line shape of a valid line: 17 free fields, then 31 integer fields,
 # then optionally more fields. Possessive quantifiers keep the match linear.
-_VALID_SHAPE = r"^(?:[^,]*+,){17}(?:-?[0-9]++,){30}-?[0-9]++(?:,.*)?$"
-# Only a run of 19 or more digits can fall outside the bigint range.
-_LONG_DIGITS = r"[0-9]{19}"
+# Up to 18 digits always fit a bigint, so a line matching the first pattern
+# is valid; only a line with a longer digit run needs the per-field range check.
+_VALID_SHAPE = r"^(?:[^,]*+,){17}(?:-?[0-9]{1,18}+,){30}-?[0-9]{1,18}+(?:,.*)?$"
+_LOOSE_SHAPE = r"^(?:[^,]*+,){17}(?:-?[0-9]++,){30}-?[0-9]++(?:,.*)?$"
 
 
 def _n_fields(line: Column) -> Column:
@@ -81,8 +82,9 @@ def validation_reason(line: Column) -> Column:
 
     ``empty`` for the empty line, ``short`` for fewer than 48 fields,
     ``bad_feature`` when a feature field is not a plain bigint (header lines
-    included). One regular expression checks the layout; only lines with a
-    19-digit run (rare) are split and range-checked field by field.
+    included). A valid line costs one regular-expression match; the split and
+    the per-field range check run only for lines with a digit run too long to
+    be sure of.
     """
     f = F.split(line, ",", -1)
     in_range = F.lit(True)
@@ -91,8 +93,9 @@ def validation_reason(line: Column) -> Column:
     return (
         F.when(line == "", F.lit(REASON_EMPTY))
         .when(_n_fields(line) < MIN_FIELDS, F.lit(REASON_SHORT))
-        .when(~line.rlike(_VALID_SHAPE), F.lit(REASON_BAD_FEATURE))
-        .when(line.rlike(_LONG_DIGITS) & ~in_range, F.lit(REASON_BAD_FEATURE))
+        .when(line.rlike(_VALID_SHAPE), F.lit(None).cast("string"))
+        .when(line.rlike(_LOOSE_SHAPE) & in_range, F.lit(None).cast("string"))
+        .otherwise(F.lit(REASON_BAD_FEATURE))
     )
 
 

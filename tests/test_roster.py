@@ -38,3 +38,17 @@ def test_reasons(spark):
     assert bad == {1: "empty", 2: "short", 3: "bad_feature", 4: "bad_feature", 5: "bad_feature", 6: "bad_feature",
                    7: "bad_feature", 9: "bad_feature"}
     assert typed[0]["positions"] == "ST" and typed[0]["name"] == "A B"
+
+
+def test_long_digit_runs_are_range_checked(spark):
+    good = list(range(31))
+    lines = [
+        line(["9223372036854775807"] + good[1:]),
+        line(["-9223372036854775808"] + good[1:]),
+        line(["9223372036854775808"] + good[1:]),
+        line(["0000000000000000001"] + good[1:]),
+    ]
+    typed, bad = run(spark, lines)
+    assert typed[0]["f0"] == 9223372036854775807 and typed[1]["f0"] == -9223372036854775808
+    assert typed[3]["f0"] == 1
+    assert bad == {2: "bad_feature"}
