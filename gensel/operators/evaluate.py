@@ -58,7 +58,10 @@ class SubsetEvaluator:
             split_column = "train"
         prepared = examples.select(*self.keep, F.col(label).cast("int").alias(label), *features,
                                    F.col(split_column).alias("_train"))
-        # One pass gives the class counts of both sides and the total size.
+        # Cut the lineage first, so the examples are computed once; the class
+        # counts of both sides then come from the checkpoint files.
+        if checkpoint:
+            prepared = prepared.checkpoint(eager=True)
         counts = {
             (r["_train"], r[label]): r["n"]
             for r in prepared.groupBy("_train", label).agg(F.count(F.lit(1)).alias("n")).collect()
@@ -76,8 +79,6 @@ class SubsetEvaluator:
             prepared = prepared.repartition(target)
         elif target < current:
             prepared = prepared.coalesce(target)
-        if checkpoint:
-            prepared = prepared.checkpoint(eager=True)
         self._prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self._prepared.where(F.col("_train")).drop("_train")
         self.test = self._prepared.where(~F.col("_train")).drop("_train")
