@@ -94,8 +94,10 @@ def model_coefficients(spark: SparkSession, base_dir: str, subset=None) -> DataF
 
 
 def _test_examples(spark, base_dir, keep=()):
+    """Test-side examples, checkpointed: the sizing pass and the curve then read stored rows."""
     ex, cat = examples(spark, base_dir, keep=keep)
-    return with_split(ex).where(~F.col("train")), cat
+    test = with_split(ex).where(~F.col("train")).select("label", *keep, *cat.model_features)
+    return test.checkpoint(eager=True), cat
 
 
 def area_under_roc(spark: SparkSession, base_dir: str, feature: str = DEFAULT_SCORE_FEATURE) -> DataFrame:
