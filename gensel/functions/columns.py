@@ -6,8 +6,6 @@ the work stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -114,11 +112,6 @@ def mask_order_key(mask: Column) -> Column:
     return F.concat(neg, F.array(F.lit(9223372036854775807)))
 
 
-def glob_to_regex(glob: str) -> str:
-    """Whole-string regex for a glob where '*' is any run and all else is literal."""
-    return "^" + ".*".join(re.escape(part) for part in glob.split("*")) + "$"
-
-
 def glob_like_pattern(glob: Column) -> Column:
     """SQL LIKE pattern (escape character '\\') for a glob held in a table.
 

@@ -53,12 +53,6 @@ class FeatureCatalog:
     def slot_of(self, feature: str) -> int:
         return self.model_features.index(feature)
 
-    def as_table(self, spark) -> DataFrame:
-        """(slot, feature) for slots 0..30, feature NULL where unnamed."""
-        return spark.createDataFrame(
-            [(s, self.names[s]) for s in range(N_SLOTS)], "slot int, feature string"
-        )
-
 
 def _fields() -> Column:
     return F.split(F.col("line"), ",", -1)
