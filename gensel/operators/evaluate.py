@@ -17,13 +17,14 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gensel.operators import metrics as M
 from gensel.operators.examples import ordered_subset, with_split
 from gensel.operators.model import FittedSubset, ModelParams, fit_subset, score_rows
-from gensel.sources.roster import FeatureCatalog
+from gensel.sources.roster import FeatureCatalog, TableFeatures
 
 SCORE_CHUNK = 48  # candidates scored per job; bounds the size of generated code
 ROWS_PER_TASK = 1_000_000  # examples per partition of the prepared split
@@ -39,22 +40,25 @@ class SubsetEvaluator:
     def __init__(
         self,
         examples: DataFrame,
-        catalog: FeatureCatalog,
+        catalog: FeatureCatalog | TableFeatures,
         label: str = "label",
         params: ModelParams | None = None,
         parallelism: int = 8,
         keep: Sequence[str] = (),
         split_column: str | None = None,
         checkpoint: bool = True,
+        features: Sequence[str] | None = None,
+        key: str = "name",
     ):
+        """``features`` names those that will be fitted (default: all); no other is stored."""
         self.catalog = catalog
         self.label = label
         self.params = params or ModelParams()
         self.parallelism = max(1, parallelism)
         self.keep = list(keep)
-        features = catalog.model_features
+        features = ordered_subset(catalog, catalog.model_features if features is None else features)
         if split_column is None:
-            examples = with_split(examples)
+            examples = with_split(examples, key)
             split_column = "train"
         prepared = examples.select(*self.keep, F.col(label).cast("int").alias(label), *features,
                                    F.col(split_column).alias("_train"))
@@ -73,8 +77,10 @@ class SubsetEvaluator:
         # Size the partitions once for the many fits that follow: about
         # ROWS_PER_TASK rows per task, so small tables are not cut into tiny
         # tasks whose scheduling dominates, and large ones use the cluster.
-        target = max(1, -(-(self.n_train + self.n_test) // ROWS_PER_TASK))
         current = prepared.rdd.getNumPartitions()
+        parallel = prepared.sparkSession.sparkContext.defaultParallelism
+        rows = self.n_train + self.n_test
+        target = max(-(-rows // ROWS_PER_TASK), min(current, parallel) if rows > ROWS_PER_TASK else 1)
         if target > current:
             prepared = prepared.repartition(target)
         elif target < current:
@@ -83,7 +89,10 @@ class SubsetEvaluator:
         self.train = self._prepared.where(F.col("_train")).drop("_train")
         self.test = self._prepared.where(~F.col("_train")).drop("_train")
         self._memo: dict[tuple, FittedSubset] = {}
-        self._scores: dict[tuple, dict] = {"aupr": {}, "rmse": {}}
+        self._stored = features
+        self._optima: list[tuple[FittedSubset, dict[str, float]]] = []
+        self._spread: dict[str, float] | None = None
+        self._scores: dict[str, dict] = {"aupr": {}, "auroc": {}, "rmse": {}}
         self._lock = threading.Lock()
 
     def check_classes(self) -> None:
@@ -114,11 +123,44 @@ class SubsetEvaluator:
         if hit is not None:
             return hit
         self.check_classes()
-        fitted = fit_subset(self.train, key, self.label, self.params, self.train_counts)
+        fitted = self._known_optimum(key)
+        if fitted is None:
+            fitted = fit_subset(self.train, key, self.label, self.params, self.train_counts)
+            self._remember_optimum(fitted)
         with self._lock:
             self._memo.setdefault(key, fitted)
         return fitted
 
+    def _known_optimum(self, key: tuple) -> FittedSubset | None:
+        """An earlier model that is this subset's optimum too.
+
+        The penalty keeps a weight at zero while its gradient stays below the
+        L1 part of the penalty. So a model solves every subset that holds all
+        its nonzero features and, beside them, only features whose gradient is
+        clearly below that bound.
+        """
+        bound = 0.98 * self.params.reg_param * self.params.elastic_net_param
+        with self._lock:
+            optima = list(self._optima)
+        for model, gradient in optima:
+            weights = {f: w for f, w in zip(model.features, model.coefficients) if w != 0.0}
+            if weights.keys() <= set(key) and all(gradient[f] < bound for f in key if f not in weights):
+                return FittedSubset(key, model.intercept, tuple(weights.get(f, 0.0) for f in key))
+        return None
+
+    def _remember_optimum(self, fitted: FittedSubset) -> None:
+        """Stores the loss gradient at the model for all scaled features, from one pass over the training rows."""
+        features = self._stored
+        if self._spread is None:
+            row = self.train.agg(*[F.stddev_samp(f).alias(f) for f in features]).first() if features else {}
+            self._spread = {f: row[f] or 0.0 for f in features}
+        error = 1 / (1 + F.exp(-F.col("_m"))) - F.col(self.label)
+        rows = self.train.select(self.label, fitted.margin().alias("_m"), *features)
+        sums = rows.agg(*[F.avg(error * F.col(f)).alias(f) for f in features]).first() if features else {}
+        gradient = {f: abs(sums[f]) / self._spread[f] if self._spread[f] else 0.0 for f in features}
+        with self._lock:
+            self._optima.append((fitted, gradient))
+
     def fit_many(self, subsets: Sequence[Iterable[str]]) -> list[FittedSubset]:
         """Fits every distinct subset once, up to ``parallelism`` at a time."""
         keys = [self.subset_key(s) for s in subsets]
@@ -131,7 +173,8 @@ class SubsetEvaluator:
 
     @property
     def n_fits(self) -> int:
-        return len(self._memo)
+        """Models that were fitted, not taken from another subset."""
+        return len(self._optima)
 
     # -- scoring -----------------------------------------------------------
 
@@ -146,29 +189,51 @@ class SubsetEvaluator:
 
     def aupr_many(self, subsets: Sequence[Iterable[str]], by: Sequence[str] = ()) -> list:
         """Exact test AUPR of each subset, in input order (one value or a per-group dict)."""
+        return self._ranking_many(subsets, "aupr", by)
+
+    def auroc_many(self, subsets: Sequence[Iterable[str]], by: Sequence[str] = ()) -> list:
+        """Exact test AUROC of each subset, in input order (one value or a per-group dict)."""
+        return self._ranking_many(subsets, "auroc", by)
+
+    def evaluate_many(self, subsets: Sequence[Iterable[str]], evaluator: Evaluator) -> list:
+        """A caller's MLlib metric of each subset's test rows: ``rawPrediction`` (the margin), ``prediction``, label."""
+        fitted = self.fit_many(subsets)
+        values = self._scores.setdefault(f"evaluator {evaluator.uid}", {})
+
+        def score(model: FittedSubset) -> float:
+            rows = score_rows(self.test, model, [self.label]).withColumnRenamed("margin", "rawPrediction")
+            return evaluator.evaluate(rows.withColumn("prediction", F.col("prediction").cast("double")))
+
+        todo = {f.signature: f for f in fitted if f.signature not in values}
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            values.update(zip(todo, pool.map(score, todo.values()), strict=True))
+        return [values[f.signature] for f in fitted]
+
+    def _ranking_many(self, subsets: Sequence[Iterable[str]], metric: str, by: Sequence[str]) -> list:
+        area = M.area_under_pr if metric == "aupr" else M.area_under_roc
         fitted = self.fit_many(subsets)
-        values: dict[tuple, object] = {} if by else self._scores["aupr"]
-        uniq = [k for k in dict.fromkeys(f.features for f in fitted) if k not in values]
-        by_key = {f.features: f for f in fitted}
+        values: dict[tuple, object] = {} if by else self._scores[metric]
+        uniq = [k for k in dict.fromkeys(f.signature for f in fitted) if k not in values]
+        by_key = {f.signature: f for f in fitted}
         for start in range(0, len(uniq), SCORE_CHUNK):
             chunk = uniq[start:start + SCORE_CHUNK]
             long = self._exploded_margins([by_key[k] for k in chunk], by)
             buckets = M.auto_buckets(self.n_test * len(chunk))
-            res = M.area_under_pr(long, "_margin", self.label, ["_candidate", *by], buckets).collect()
+            res = area(long, "_margin", self.label, ["_candidate", *by], buckets).collect()
             for r in res:
                 k = chunk[r["_candidate"]]
                 if by:
-                    values.setdefault(k, {})[tuple(r[b] for b in by)] = r["aupr"]
+                    values.setdefault(k, {})[tuple(r[b] for b in by)] = r[metric]
                 else:
-                    values[k] = r["aupr"]
-        return [values.get(f.features) for f in fitted]
+                    values[k] = r[metric]
+        return [values.get(f.signature) for f in fitted]
 
     def rmse_many(self, subsets: Sequence[Iterable[str]]) -> list:
         """Test RMSE of the hard 0/1 predictions of each subset, in input order."""
         fitted = self.fit_many(subsets)
         values = self._scores["rmse"]
-        uniq = [k for k in dict.fromkeys(f.features for f in fitted) if k not in values]
-        by_key = {f.features: f for f in fitted}
+        uniq = [k for k in dict.fromkeys(f.signature for f in fitted) if k not in values]
+        by_key = {f.signature: f for f in fitted}
         for start in range(0, len(uniq), SCORE_CHUNK):
             chunk = uniq[start:start + SCORE_CHUNK]
             long = self._exploded_margins([by_key[k] for k in chunk], ()).withColumn(
@@ -176,7 +241,7 @@ class SubsetEvaluator:
             )
             for r in M.hard_prediction_metrics(long, "_prediction", self.label, ["_candidate"]).collect():
                 values[chunk[r["_candidate"]]] = r["rmse"]
-        return [values.get(f.features) for f in fitted]
+        return [values.get(f.signature) for f in fitted]
 
     def aupr(self, subset: Iterable[str]) -> float:
         return self.aupr_many([subset])[0]

@@ -60,9 +60,9 @@ def valid_and_examples_per_feed(records: DataFrame) -> DataFrame:
     )
 
 
-def with_split(examples: DataFrame) -> DataFrame:
-    """Adds the boolean ``train`` column of the name-hash hold-out split."""
-    return examples.withColumn("train", C.is_train(F.col("name")))
+def with_split(examples: DataFrame, key: str = "name") -> DataFrame:
+    """Adds the boolean ``train`` column of the hold-out split by the key's hash."""
+    return examples.withColumn("train", C.is_train(F.col(key).cast("string")))
 
 
 def mask_features_zero(examples: DataFrame, catalog: FeatureCatalog, mask: Sequence[int]) -> DataFrame:
@@ -95,8 +95,8 @@ def ordered_subset(catalog: FeatureCatalog, subset: Sequence[str]) -> list[str]:
 
 
 def mask_to_subset(catalog: FeatureCatalog, mask: Sequence[int]) -> list[str]:
-    """Named features whose bit is 1; bits beyond slot 29 are ignored."""
-    return [catalog.model_features[s] for s, b in enumerate(mask[:MODEL_SLOTS]) if b == 1]
+    """Features whose bit is 1; bits beyond the last feature are ignored."""
+    return [name for name, bit in zip(catalog.model_features, mask, strict=False) if bit == 1]
 
 
 def filter_by_tag_count(lines: DataFrame, lo: int = 2, hi: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gensel.functions import columns as C
+from gensel.sources.roster import FeatureCatalog
 
 GEN = ["run_id", "generation"]
 
@@ -81,10 +82,7 @@ def best_per_run(history: DataFrame, catalog: DataFrame, larger_is_better: bool
     best = scored.groupBy("run_id").agg(pick.alias("b")).select(
         "run_id", "b.generation", "b.candidate", "b.mask", "b.fitness", "b.n_selected"
     )
-    cat_rows = catalog.select(F.col("slot").cast("int").alias("slot"), "name").limit(1024).collect()
-    by_slot = {r["slot"]: r["name"] for r in cat_rows}
-    width = max(by_slot) + 1 if by_slot else 0
-    names = F.array(*[F.lit(by_slot.get(s)).cast("string") for s in range(width)])
+    names = F.array(*[F.lit(n).cast("string") for n in FeatureCatalog.from_table(catalog).names])
     slots = C.selected_slots(F.col("mask"))
     return best.select(
         "run_id",
@@ -178,7 +176,7 @@ def repeated_mask_reuse(history: DataFrame) -> DataFrame:
         F.sum("k").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_masks"),
         (F.sum("k") - F.count(F.lit(1))).alias("repeat_fits"),
-        F.sum(((F.col("k") > 1) & (F.col("spread") > 1e-9)).cast("long")).alias("n_inconsistent"),
+        F.count(F.when((F.col("k") > 1) & (F.col("spread") > 1e-9), 1)).alias("n_inconsistent"),
         F.coalesce(F.max(F.when((F.col("k") > 1) & (F.col("spread") > 1e-9), F.col("spread"))), F.lit(0.0)).alias("max_spread"),
     )
 
@@ -282,3 +280,34 @@ def best_subset_stability(best: DataFrame, catalog: DataFrame) -> DataFrame:
         n_selected.alias("n_selected"),
         (n_selected / F.lit(n_runs) if n_runs > 0 else F.lit(None).cast("double")).alias("share"),
     )
+
+
+def search_cost(history: DataFrame, runs: DataFrame, times: DataFrame) -> DataFrame:
+    """Model fits, memo hits and wall time per generation, with the run's totals.
+
+    A mask costs a fit where the run scores it first and is a memo hit ever
+    after, so a generation's fits are the masks whose first generation it is.
+    """
+    first = history.groupBy("run_id", "mask").agg(F.min("generation").alias("generation"))
+    fits = first.groupBy(*GEN).agg(F.count("*").alias("n_fits"))
+    sizes = history.groupBy(*GEN).agg(F.count("*").alias("n_candidates"))
+    per_gen = sizes.join(fits, GEN, "left").withColumn("n_fits", F.coalesce("n_fits", F.lit(0)))
+    per_run = per_gen.groupBy("run_id").agg(F.sum("n_fits").alias("run_fits"), F.sum("n_candidates").alias("_rows"))
+    seconds = F.unix_micros("finished_at") - F.unix_micros("started_at")
+    wall = times.select(*GEN, (seconds / 1e6).alias("wall_seconds"))
+    hit_rate = lambda fits, rows: 1 - F.col(fits) / F.col(rows)
+    return (
+        per_gen.join(per_run, "run_id")
+        .join(runs.select("run_id", "population"), "run_id", "left")
+        .join(wall, GEN, "left")
+        .select(
+            *GEN,
+            "population",
+            "n_candidates",
+            "n_fits",
+            hit_rate("n_fits", "n_candidates").alias("hit_rate"),
+            "wall_seconds",
+            "run_fits",
+            hit_rate("run_fits", "_rows").alias("run_hit_rate"),
+        )
+    )

@@ -19,35 +19,31 @@ running sums and ``P``/``N`` the totals:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = None  # chosen from the row count
-ROWS_PER_BUCKET = 2_000_000  # distinct scores one window task may sort
-MAX_BUCKETS = 4096
+ROWS_PER_BUCKET = 2_000_000  # distinct scores one window task sorts
 
 
-def auto_buckets(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets needed so that no window task sorts more than ``rows_per_bucket`` rows."""
-    return int(min(MAX_BUCKETS, max(1, -(-n_rows // rows_per_bucket))))
+def auto_buckets(n_rows: int) -> int:
+    """Buckets needed so that a window task sorts about ``ROWS_PER_BUCKET`` rows."""
+    return int(max(1, -(-n_rows // ROWS_PER_BUCKET)))
 
 
-def _score_buckets(grouped: DataFrame, score: str, buckets: int) -> Column:
-    """Ordered bucket index of each distinct score, from approximate quantiles."""
-    if buckets <= 1:
-        return F.lit(0)
+def _with_bucket(grouped: DataFrame, score: str, buckets: int) -> DataFrame:
+    """Adds the ordered bucket index of each distinct score, found by binary search over approximate quantiles."""
     probs = [i / buckets for i in range(1, buckets)]
-    row = grouped.agg(F.percentile_approx(F.col(score).cast("double"), probs, 10000).alias("q")).first()
-    edges = sorted({float(v) for v in (row["q"] or []) if v is not None})
+    edges = grouped.approxQuantile(score, probs, 0.25 / buckets) if probs else []
+    edges = sorted({float(e) for e in edges if math.isfinite(e)})
     if not edges:
-        return F.lit(0)
-    s = F.col(score).cast("double")
-    bucket = F.lit(0)
-    for e in edges:
-        bucket = bucket + (s >= F.lit(e)).cast("int")
-    return bucket
+        return grouped.withColumn("bucket", F.lit(0.0))
+    splits = [-math.inf, *edges, math.inf]
+    return Bucketizer(splits=splits, inputCol=score, outputCol="bucket", handleInvalid="keep").transform(grouped)
 
 
 def curve_points(
@@ -72,9 +68,7 @@ def curve_points(
             (F.count(F.lit(1)) - F.sum(F.col(label).cast("long"))).alias("n"),
         )
     )
-    if buckets <= 1:
-        return _curve_points_single(grouped, score, by)
-    grouped = grouped.withColumn("bucket", _score_buckets(grouped, score, buckets))
+    grouped = _with_bucket(grouped, score, buckets)
 
     desc = F.col(score).desc()
     in_bucket = Window.partitionBy(*by, "bucket").orderBy(desc)
@@ -129,25 +123,6 @@ def curve_points(
     )
 
 
-def _curve_points_single(grouped: DataFrame, score: str, by: list) -> DataFrame:
-    """The curve when each group's distinct scores fit one window task."""
-    desc = F.col(score).desc()
-    ordered = Window.partitionBy(*by).orderBy(desc)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*by)
-    pts = grouped.select(
-        *by,
-        score,
-        "p",
-        "n",
-        F.sum("p").over(running).alias("tp"),
-        F.sum("n").over(running).alias("fp"),
-        F.sum("p").over(whole).alias("p_total"),
-        F.sum("n").over(whole).alias("n_total"),
-    ).withColumn("precision", F.col("tp") / (F.col("tp") + F.col("fp")))
-    return pts.withColumn("previous", F.coalesce(F.lag("precision").over(ordered), F.col("precision")))
-
-
 def area_under_pr(
     df: DataFrame, score: str, label: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
@@ -230,10 +205,9 @@ def area_under_pr_binned(
         probs = [i / max_points for i in range(1, max_points)]
         q = base.agg(F.percentile_approx(F.col(score).cast("double"), probs, 100000).alias("q")).first()["q"]
         edges = sorted({float(v) for v in q})
-        edges_col = F.array(*[F.lit(e) for e in edges])
-        # Bin index = number of edges <= score; the bin's score is its index (order kept).
-        idx = F.size(F.filter(edges_col, lambda e: e <= F.col(score).cast("double")))
-        binned = base.withColumn("_bin_score", idx.cast("double"))
+        # The bin's index serves as its score, which keeps the order.
+        splits = [-math.inf, *edges, math.inf]
+        binned = Bucketizer(splits=splits, inputCol=score, outputCol="_bin_score", handleInvalid="keep").transform(base)
     return area_under_pr(binned, "_bin_score", label, (), buckets).select("aupr", "n_points")
 
 

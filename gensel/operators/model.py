@@ -38,6 +38,11 @@ class FittedSubset:
     def n_nonzero(self) -> int:
         return sum(1 for w in self.coefficients if w != 0.0)
 
+    @property
+    def signature(self) -> tuple:
+        """Equal for models that score every row alike."""
+        return self.intercept, *((f, w) for f, w in zip(self.features, self.coefficients) if w != 0.0)
+
     def margin(self) -> Column:
         """intercept + sum(w_j * x_j) as a JVM-side column expression."""
         expr = F.lit(float(self.intercept))

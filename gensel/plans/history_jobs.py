@@ -118,3 +118,9 @@ def best_subset_stability(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog_df = read_table(spark, base_dir, "feature_catalog")
     best = H.best_per_run(_history(spark, base_dir), catalog_df)
     return H.best_subset_stability(best, catalog_df)
+
+
+def search_cost_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model fits, memo hits and wall time of every generation, to size searches before launching them."""
+    runs, times = (read_table(spark, base_dir, name) for name in ("search_runs", "generation_times"))
+    return H.search_cost(_history(spark, base_dir), runs, times)

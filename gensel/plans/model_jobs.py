@@ -15,6 +15,7 @@ from gensel.operators import metrics as M
 from gensel.operators.evaluate import SubsetEvaluator
 from gensel.operators.examples import mask_features_zero as zero_mask
 from gensel.operators.examples import ordered_subset, with_split
+from gensel.operators.model import ModelParams
 from gensel.plans.common import DEFAULT_SCORE_FEATURE, DEFAULT_SUBSET, dataset_path, examples, read_table
 from gensel.sources.requests import resolve_requests
 from gensel.sources.roster import MODEL_SLOTS
@@ -32,14 +33,14 @@ def _subset_row(spark, ev: SubsetEvaluator, subset) -> DataFrame:
 def evaluate_feature_subset(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """Test AUPR of the model fitted on one subset (default Marking and Finishing)."""
     ex, cat = examples(spark, base_dir)
-    with SubsetEvaluator(ex, cat) as ev:
+    with SubsetEvaluator(ex, cat, features=subset) as ev:
         return _subset_row(spark, ev, subset)
 
 
 def evaluate_feature_subset_compat(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """As :func:`evaluate_feature_subset`, on examples built with the original tag rules."""
     ex, cat = examples(spark, base_dir, compat=True)
-    with SubsetEvaluator(ex, cat) as ev:
+    with SubsetEvaluator(ex, cat, features=subset) as ev:
         return _subset_row(spark, ev, subset)
 
 
@@ -76,7 +77,7 @@ def evaluate_subset_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_holdout_rows(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """Margin, probability and prediction of every test example under one subset's model."""
     ex, cat = examples(spark, base_dir)
-    with SubsetEvaluator(ex, cat, keep=("feed", "line_no", "slot")) as ev:
+    with SubsetEvaluator(ex, cat, keep=("feed", "line_no", "slot"), features=subset) as ev:
         return ev.scored_test_rows(subset, keep=("feed", "line_no", "slot")).select(
             "feed", "line_no", "slot", "label", "margin", "probability", "prediction"
         )
@@ -93,41 +94,41 @@ def model_coefficients(spark: SparkSession, base_dir: str, subset=None) -> DataF
         return spark.createDataFrame(rows, "term string, coefficient double, is_zero boolean")
 
 
-def _test_examples(spark, base_dir, keep=()):
-    """Test-side examples, checkpointed: the sizing pass and the curve then read stored rows."""
+def _test_examples(spark, base_dir, features=None, keep=()):
+    """Test-side examples with ``features`` (default: all), checkpointed for the passes that follow."""
     ex, cat = examples(spark, base_dir, keep=keep)
-    test = with_split(ex).where(~F.col("train")).select("label", *keep, *cat.model_features)
+    test = with_split(ex).where(~F.col("train")).select("label", *keep, *(features or cat.model_features))
     return test.checkpoint(eager=True), cat
 
 
 def area_under_roc(spark: SparkSession, base_dir: str, feature: str = DEFAULT_SCORE_FEATURE) -> DataFrame:
     """AUROC and AUPR of one raw feature used as the score on the test examples."""
-    test, _ = _test_examples(spark, base_dir)
+    test, _ = _test_examples(spark, base_dir, [feature])
     res = M.ranking_metrics(test, feature, "label")
     return res.select(F.lit(feature).alias("score_feature"), "n_pos", "n_neg", "auroc", "aupr")
 
 
 def area_under_pr_by_group(spark: SparkSession, base_dir: str, feature: str = DEFAULT_SCORE_FEATURE) -> DataFrame:
     """AUPR of one raw feature score within each nationality."""
-    test, _ = _test_examples(spark, base_dir, keep=("nationality",))
+    test, _ = _test_examples(spark, base_dir, [feature], ("nationality",))
     return M.area_under_pr(test, feature, "label", ["nationality"]).select("nationality", "n_pos", "n_neg", "aupr")
 
 
 def area_under_roc_by_group(spark: SparkSession, base_dir: str, feature: str = DEFAULT_SCORE_FEATURE) -> DataFrame:
     """AUROC of one raw feature score within each nationality."""
-    test, _ = _test_examples(spark, base_dir, keep=("nationality",))
+    test, _ = _test_examples(spark, base_dir, [feature], ("nationality",))
     return M.area_under_roc(test, feature, "label", ["nationality"]).select("nationality", "n_pos", "n_neg", "auroc")
 
 
 def score_curve_points(spark: SparkSession, base_dir: str, feature: str = DEFAULT_SCORE_FEATURE) -> DataFrame:
     """Exact PR and ROC curve points of one raw feature score."""
-    test, _ = _test_examples(spark, base_dir)
+    test, _ = _test_examples(spark, base_dir, [feature])
     return M.score_curve(test, feature, "label")
 
 
 def area_under_pr_binned(spark: SparkSession, base_dir: str, feature: str = DEFAULT_SCORE_FEATURE) -> DataFrame:
     """AUPR of one raw feature score from a curve of at most 1000 points."""
-    test, _ = _test_examples(spark, base_dir)
+    test, _ = _test_examples(spark, base_dir, [feature])
     return M.area_under_pr_binned(test, feature, "label", 1000)
 
 
@@ -152,7 +153,7 @@ def single_feature_score_aupr(spark: SparkSession, base_dir: str) -> DataFrame:
 def rmse_hard_prediction(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """RMSE and error rate of one subset's hard predictions on the test examples."""
     ex, cat = examples(spark, base_dir)
-    with SubsetEvaluator(ex, cat) as ev:
+    with SubsetEvaluator(ex, cat, features=subset) as ev:
         scored = ev.scored_test_rows(subset)
         return M.hard_prediction_metrics(scored, "prediction", "label").select("n_test", "error_rate", "rmse")
 
@@ -160,7 +161,7 @@ def rmse_hard_prediction(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBS
 def confusion_counts(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """tp, fp, tn, fn, precision and recall of one subset's model at margin 0."""
     ex, cat = examples(spark, base_dir)
-    with SubsetEvaluator(ex, cat) as ev:
+    with SubsetEvaluator(ex, cat, features=subset) as ev:
         scored = ev.scored_test_rows(subset)
         m = M.hard_prediction_metrics(scored, "prediction", "label")
         return m.select(
@@ -191,21 +192,31 @@ def holdout_metrics_report(spark: SparkSession, base_dir: str, subset=None) -> D
 def evaluate_subset_by_nationality(spark: SparkSession, base_dir: str, subset=DEFAULT_SUBSET) -> DataFrame:
     """AUPR of one model's test margins within each nationality."""
     ex, cat = examples(spark, base_dir, keep=("nationality",))
-    with SubsetEvaluator(ex, cat, keep=("nationality",)) as ev:
+    with SubsetEvaluator(ex, cat, keep=("nationality",), features=subset) as ev:
         scored = ev.scored_test_rows(subset, keep=("nationality",))
         res = M.area_under_pr(scored, "margin", "label", ["nationality"])
         return res.select("nationality", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "n_pos", "aupr")
 
 
 def single_feature_fitness(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fitness of each one-feature subset and whether its weight survives the penalty."""
+    """Fitness of each one-feature subset and whether its weight survives the penalty.
+
+    One feature needs no fit. Its weight is nonzero if the covariance with the
+    label, in units of the feature's spread, exceeds the L1 part of the penalty.
+    The model then ranks by the feature, in the covariance's direction;
+    otherwise all scores tie.
+    """
     ex, cat = examples(spark, base_dir)
-    subsets = [[n] for n in cat.model_features]
-    with SubsetEvaluator(ex, cat) as ev:
-        fitted = ev.fit_many(subsets)
-        auprs = ev.aupr_many(subsets)
-    rows = [(s, n, f.n_nonzero > 0, a) for s, (n, f, a) in enumerate(zip(cat.model_features, fitted, auprs))]
-    return spark.createDataFrame(rows, "slot int, feature string, nonzero boolean, aupr double")
+    names, params = cat.model_features, ModelParams()
+    rows = with_split(ex).select("train", "label", *names).checkpoint()
+    slope = [F.try_divide(F.covar_pop(n, "label"), F.stddev_samp(n)).alias(n) for n in names]
+    g = rows.where("train").agg(*slope).first()
+    kept = [abs(g[n] or 0.0) > params.reg_param * params.elastic_net_param for n in names]
+    sign = [(1 if g[n] > 0 else -1) if k else 0 for n, k in zip(names, kept, strict=True)]
+    score = F.posexplode(F.array(*[F.col(n) * s for n, s in zip(names, sign, strict=True)]))
+    area = M.area_under_pr(rows.where("not train").select("label", score.alias("slot", "score")), "score", "label", ["slot"])
+    named = spark.createDataFrame(list(zip(range(len(names)), names, kept, strict=True)), "slot int, feature string, nonzero boolean")
+    return named.join(area, "slot", "left").select("slot", "feature", "nonzero", "aupr")
 
 
 def pairwise_subset_fitness(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,9 +26,11 @@ def ingest_roster_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_labelled_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled examples under the corrected tag rules."""
+    """Labelled examples under the corrected tag rules, written as a table and returned."""
     df, _ = examples(spark, base_dir)
-    return df
+    path = dataset_path(spark, base_dir, "labelled_examples")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def build_labelled_examples_compat(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def unknown_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return tags.groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_tags"),
         F.count_distinct("feed", "line_no").alias("n_records"),
-    ).select("tag", "n_tags", "n_records", F.upper(F.trim("tag")).isin(list(C.STANDARD_TAGS)).alias("fixable"))
+    ).select("tag", "n_tags", "n_records", F.upper(F.regexp_replace("tag", r"^\s+|\s+$", "")).isin(list(C.STANDARD_TAGS)).alias("fixable"))
 
 
 def compat_vs_default_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,8 +156,8 @@ def label_rate_by_nationality(spark: SparkSession, base_dir: str) -> DataFrame:
     per = ex.groupBy("nationality").agg(
         F.count(F.lit(1)).alias("n_examples"), F.sum(F.col("label").cast("long")).alias("n_pos")
     )
-    total = F.sum("n_examples").over(Window.partitionBy())
-    return per.select(
+    total = F.col("total")
+    return per.crossJoin(per.agg(F.sum("n_examples").alias("total"))).select(
         "nationality", "n_examples", "n_pos", (F.col("n_pos") / F.col("n_examples")).alias("rate"), (F.col("n_examples") / total).alias("share")
     )
 

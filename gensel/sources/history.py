@@ -54,33 +54,46 @@ def merge_into_history(new_scores: DataFrame, history_path: str, spark, staging_
     Only the run partitions present in the new rows are rewritten. Their new
     state (existing rows plus the new ones, collapsed) is first written whole
     to ``staging_path``; then it replaces those partitions (dynamic partition
-    overwrite) and a ``_COPIED`` marker records that the load finished. A
-    rerun after a failure during the copy finds a complete stage without the
-    marker and only repeats the copy, so rows already in the table are never
-    lost. Since collapsing is idempotent, loading the same input again leaves
-    the table unchanged.
+    overwrite) and a ``_COPIED`` marker records that the load finished. If an
+    earlier load stopped during its copy, its complete stage lacks the marker:
+    that copy is finished first, then the new rows are merged. Since collapsing
+    is idempotent, loading the same input again leaves the table unchanged.
     """
     from gensel import storage
 
-    staged_ok = storage.path_exists(spark, f"{staging_path}/_SUCCESS")
-    copied = storage.path_exists(spark, f"{staging_path}/_COPIED")
-    if not staged_ok or copied:
-        incoming = new_scores.select("run_id", "generation", "candidate", "mask", "fitness", "logged_at")
-        if storage.path_exists(spark, history_path):
-            runs = incoming.select("run_id").distinct()
-            existing = (
-                spark.read.parquet(history_path)
-                .join(runs, "run_id", "left_semi")
-                .select("run_id", "generation", "candidate", "mask", "fitness", "logged_at")
-            )
-            incoming = existing.unionByName(incoming)
-        collapse_history(incoming).write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path).select(*HISTORY_COLUMNS)
+    def copy() -> None:
+        copy_stage(spark, staging_path, history_path)
+        storage.touch(spark, f"{staging_path}/_COPIED")
+
+    if storage.path_exists(spark, f"{staging_path}/_SUCCESS") and not storage.path_exists(
+        spark, f"{staging_path}/_COPIED"
+    ):
+        copy()
+    stage_merge(new_scores, history_path, staging_path)
+    copy()
+    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+
+
+def stage_merge(new_scores: DataFrame, history_path: str, staging_path: str) -> None:
+    """Writes the new state of every run in ``new_scores``: its existing rows and the new ones, collapsed."""
+    from gensel import storage
+
+    spark = new_scores.sparkSession
+    logged = ["run_id", "generation", "candidate", "mask", "fitness", "logged_at"]
+    incoming = new_scores.select(*logged)
+    if storage.path_exists(spark, history_path):
+        runs = incoming.select("run_id").distinct()
+        existing = spark.read.parquet(history_path).join(runs, "run_id", "left_semi").select(*logged)
+        incoming = existing.unionByName(incoming)
+    collapse_history(incoming).write.mode("overwrite").parquet(staging_path)
+
+
+def copy_stage(spark, staging_path: str, history_path: str) -> None:
+    """Replaces the staged runs' partitions; each run's rows are dealt to few tasks, which keeps its files few."""
+    staged = spark.read.parquet(staging_path).select(*HISTORY_COLUMNS).repartition("run_id")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
         history_path
     )
-    storage.touch(spark, f"{staging_path}/_COPIED")
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
 
 
 # -- old text logs -------------------------------------------------------------
@@ -98,7 +111,7 @@ def _classified_log_lines(lines: DataFrame) -> DataFrame:
         "log_name",
         "line_no",
         "text",
-        F.when(F.col("text").rlike(_HEADER), F.regexp_extract("text", _HEADER, 1).cast("int")).alias("header_n"),
+        F.when(F.col("text").rlike(_HEADER), F.regexp_extract("text", _HEADER, 1).try_cast("int")).alias("header_n"),
         F.col("text").rlike(_CANDIDATE).alias("is_candidate"),
     )
 

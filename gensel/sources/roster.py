@@ -31,8 +31,11 @@ class FeatureCatalog:
 
     @classmethod
     def from_table(cls, catalog: DataFrame) -> "FeatureCatalog":
-        # The catalogue is a fixed, tiny table (one row per slot); bound it before collecting.
-        rows = catalog.select("slot", "name").limit(1024).collect()
+        """One name per slot; a slot listed twice is an error."""
+        named = catalog.where(F.col("slot").between(0, N_SLOTS - 1)).groupBy("slot")
+        rows = named.agg(F.first("name").alias("name"), F.count("*").alias("n")).collect()
+        if repeated := [r["slot"] for r in rows if r["n"] > 1]:
+            raise ValueError(f"feature_catalog lists slots more than once: {repeated}")
         by_slot = {int(r["slot"]): r["name"] for r in rows}
         return cls(tuple(by_slot.get(s) for s in range(N_SLOTS)))
 
@@ -54,6 +57,13 @@ class FeatureCatalog:
         return self.model_features.index(feature)
 
 
+@dataclass(frozen=True)
+class TableFeatures:
+    """The feature columns of any table, in mask order."""
+
+    model_features: tuple
+
+
 def _fields() -> Column:
     return F.split(F.col("line"), ",", -1)
 
@@ -62,8 +72,8 @@ def _fields() -> Column:
 # then optionally more fields. Possessive quantifiers keep the match linear.
 # Up to 18 digits always fit a bigint, so a line matching the first pattern
 # is valid; only a line with a longer digit run needs the per-field range check.
-_VALID_SHAPE = r"^(?:[^,]*+,){17}(?:-?[0-9]{1,18}+,){30}-?[0-9]{1,18}+(?:,.*)?$"
-_LOOSE_SHAPE = r"^(?:[^,]*+,){17}(?:-?[0-9]++,){30}-?[0-9]++(?:,.*)?$"
+_VALID_SHAPE = r"(?s)\A(?:[^,]*+,){17}(?:-?[0-9]{1,18}+,){30}-?[0-9]{1,18}+(?:,.*)?\z"
+_LOOSE_SHAPE = r"(?s)\A(?:[^,]*+,){17}(?:-?[0-9]++,){30}-?[0-9]++(?:,.*)?\z"
 
 
 def _n_fields(line: Column) -> Column:

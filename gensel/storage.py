@@ -8,7 +8,7 @@ every executor and survive the loss of any of them.
 from __future__ import annotations
 
 import logging
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 def work_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    When the session names none (a local run or a test), a fresh private
-    folder is created and set as the checkpoint folder, so later stages agree.
+    When the session names none, a fresh folder in the warehouse, which all
+    executors share, is set as the checkpoint folder, so later stages agree.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -27,10 +27,10 @@ def work_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="gensel-work-")
-    log.warning("spark.checkpoint.dir is not set; using local folder %s", local)
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else local
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_gensel-work-{uuid.uuid4().hex}"
+    log.warning("spark.checkpoint.dir is not set; using %s", root)
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -50,3 +50,10 @@ def touch(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller made itself."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -33,7 +33,7 @@ def _stream_dir(spark: SparkSession, name: str, base_dir: str) -> str:
     return storage.work_path(spark, "streams", name, tag)
 
 
-def _source(spark: SparkSession, base_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def _source(spark: SparkSession, base_dir: str, table: str, bytes_per_trigger: int = 8 * 2**30) -> DataFrame:
     """A file stream over the table; new files matching it are new input.
 
     The path is given as a glob (the last letter as a one-letter class) so the
@@ -41,7 +41,7 @@ def _source(spark: SparkSession, base_dir: str, table: str, files_per_trigger: i
     """
     path = f"{base_dir.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path[:-1] + "[t]")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(path[:-1] + "[t]")
 
 
 # -- roster ingest -----------------------------------------------------------------
@@ -84,30 +84,23 @@ def start_history_append(scores: DataFrame, history_path: str, staging_root: str
     """Starts the streaming upsert of logged scores into the history table.
 
     For each micro-batch, the new state of the runs it touches (their existing
-    rows plus the batch, collapsed) is first staged under ``batch_id=<n>``;
-    only a complete stage is copied over those run partitions. A replayed batch
-    reuses its complete stage, so a failure between the two steps can never
-    lose rows that were already in the table.
+    rows plus the batch, collapsed) is first staged; only a complete stage is
+    copied over those run partitions. A replayed batch reuses its complete
+    stage, so a failure between the two steps never loses rows that were
+    already in the table. Stages belong to the stream's own id, which a new
+    checkpoint changes, and are removed once copied.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage = f"{staging_root}/batch_id={batch_id}"
-        if not storage.path_exists(spark, f"{stage}/_SUCCESS"):
-            incoming = batch.select("run_id", "generation", "candidate", "mask", "fitness", "logged_at")
-            if storage.path_exists(spark, history_path):
-                runs = incoming.select("run_id").distinct()
-                existing = (
-                    spark.read.parquet(history_path)
-                    .join(runs, "run_id", "left_semi")
-                    .select("run_id", "generation", "candidate", "mask", "fitness", "logged_at")
-                )
-                incoming = existing.unionByName(incoming)
-            H.collapse_history(incoming).write.mode("overwrite").parquet(stage)
-        staged = spark.read.parquet(stage).select(*H.HISTORY_COLUMNS)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
-            history_path
-        )
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stage = f"{staging_root}/{query}/batch_id={batch_id}"
+        fresh = not storage.path_exists(spark, f"{stage}/_SUCCESS")
+        if fresh:
+            H.stage_merge(batch, history_path, stage)
+        H.copy_stage(spark, stage, history_path)
+        if fresh:
+            storage.remove(spark, stage)
 
     writer = scores.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -142,3 +142,52 @@ def test_fit_meets_elastic_net_optimality(ev):
             assert abs(g + 0.06 * ws + 0.24 * (1 if ws > 0 else -1)) < 2e-3
         else:
             assert abs(g) <= 0.24 + 2e-3
+
+
+def test_reused_optima_equal_fresh_fits(ev):
+    from gensel.operators.model import fit_subset
+
+    names = ev.catalog.model_features
+    subsets = [names, names[3:26], names[:12], names[10:], names[::2], names[1::2]]
+    for shared in ev.fit_many(subsets):
+        fresh = fit_subset(ev.train, shared.features, "label", ev.params, ev.train_counts)
+        assert shared.coefficients == pytest.approx(fresh.coefficients, abs=2e-4)
+        assert shared.intercept == pytest.approx(fresh.intercept, abs=2e-2)
+
+
+def test_only_the_named_features_are_stored(spark, data_root):
+    ex, cat = examples(spark, f"{data_root}/sf0.001")
+    with SubsetEvaluator(ex, cat, features=["Marking", "Finishing"]) as small:
+        assert set(small.train.columns) == {"label", "Marking", "Finishing"}
+
+
+def test_search_over_another_table_with_the_callers_functions(spark, tmp_path):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from gensel.operators.model import ModelParams
+    from gensel.operators.selector import SearchFunctions
+    from gensel.sources.roster import TableFeatures
+
+    noise = [F.rand(s).alias(n) for s, n in enumerate("abc")]
+    table = spark.range(2000).select("id", (F.col("id") % 2).cast("int").alias("won"), *noise)
+    table = table.withColumn("b", F.col("b") + F.col("won"))
+    functions = SearchFunctions(
+        initializer=lambda n, rng: [int(rng.random() < 0.6) for _ in range(n)],
+        crossover=lambda a, b, rng: [rng.choice(p) for p in zip(a, b, strict=True)],
+        mutation=lambda mask, rng: [1 - mask[0], *mask[1:]],
+        fitness=BinaryClassificationEvaluator(labelCol="won", metricName="areaUnderROC"),
+    )
+    selector = GeneticSelector(
+        TableFeatures(("a", "b", "c")),
+        SearchSettings(population=5, generations=3, n_bits=3, seed=1),
+        history_path=str(tmp_path / "h"),
+        runs_path=str(tmp_path / "r"),
+        keep=("id",),
+        label="won",
+        key="id",
+        params=ModelParams(reg_param=0.01),
+        functions=functions,
+    )
+    model = selector.fit(table)
+    assert "b" in model.selected
+    assert model.transform(table).columns == ["id", *model.selected]

@@ -126,3 +126,73 @@ def test_parse_quarantines_and_segments(spark):
     got = sorted((r["segment"], r["generation"], r["candidate"], r["fitness"], r["complete"]) for r in parsed.collect())
     assert got == [(1, 1, 0, 0.5, True), (1, 1, 1, 0.25, True), (2, 1, 0, 0.75, False)]
     assert sorted(r["line_no"] for r in bad.collect()) == [1, 8]
+
+
+SCORE = "run_id long, generation int, candidate int, mask array<int>, fitness double, logged_at timestamp"
+
+
+def scores(spark, runs):
+    from datetime import datetime
+
+    return spark.createDataFrame([(r, 1, c, [0, 1], 0.5, datetime(2025, 1, 1)) for r in runs for c in range(2)], SCORE)
+
+
+def test_load_after_a_stopped_copy_keeps_both_inputs(spark, tmp_path, monkeypatch):
+    from gensel.sources import history as H
+
+    table, stage = str(tmp_path / "table"), str(tmp_path / "stage")
+    H.merge_into_history(scores(spark, [1]), table, spark, stage)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(H, "copy_stage", stop)
+        with pytest.raises(OSError):
+            H.merge_into_history(scores(spark, [1, 2]), table, spark, stage)
+    merged = H.merge_into_history(scores(spark, [3]), table, spark, stage)
+    assert sorted(r["run_id"] for r in merged.collect()) == [1, 1, 2, 2, 3, 3]
+
+
+def test_stream_restarts_from_its_checkpoint_and_after_a_reset(spark, tmp_path):
+    from gensel.streaming import jobs
+
+    source, table = str(tmp_path / "in"), str(tmp_path / "table")
+
+    def load(checkpoint):
+        stream = spark.readStream.schema(SCORE).parquet(source)
+        jobs.start_history_append(stream, table, str(tmp_path / "stage"), str(tmp_path / checkpoint)).awaitTermination()
+        return sorted({r["run_id"] for r in spark.read.parquet(table).select("run_id").collect()})
+
+    scores(spark, [1]).write.parquet(source)
+    assert load("a") == [1]
+    scores(spark, [2]).write.mode("append").parquet(source)
+    assert load("a") == [1, 2]
+    scores(spark, [3]).write.mode("append").parquet(source)
+    assert load("b") == [1, 2, 3]
+
+
+def test_search_cost_counts_first_uses_as_fits(spark):
+    from gensel.operators.history_reports import search_cost
+
+    masks = [(1, 0, [0, 1]), (1, 1, [0, 1]), (2, 0, [1, 1]), (2, 1, [0, 1]), (3, 0, [1, 1])]
+    history = spark.createDataFrame([(7, *m) for m in masks], "run_id long, generation int, candidate int, mask array<int>")
+    runs = spark.createDataFrame([(7, 2)], "run_id long, population int")
+    times = spark.sql(
+        "SELECT 7L run_id, 1 generation, TIMESTAMP '2025-01-01 00:00:00' started_at, TIMESTAMP '2025-01-01 00:00:01.5' finished_at"
+        " UNION ALL SELECT 7L, 2, TIMESTAMP '2025-01-01 00:00:02', NULL"
+    )
+    rows = search_cost(history, runs, times).orderBy("generation").collect()
+    assert [tuple(r)[1:] for r in rows] == [
+        (1, 2, 2, 1, 0.5, 1.5, 2, 0.6),
+        (2, 2, 2, 1, 0.5, None, 2, 0.6),
+        (3, 2, 1, 0, 1.0, None, 2, 0.6),
+    ]
+
+
+def test_repeats_without_scores_are_consistent(spark):
+    from gensel.operators.history_reports import repeated_mask_reuse
+
+    rows = [(1, [0, 1], None), (1, [0, 1], None)]
+    found = repeated_mask_reuse(spark.createDataFrame(rows, "run_id long, mask array<int>, fitness double")).first()
+    assert (found["repeat_fits"], found["n_inconsistent"]) == (1, 0)

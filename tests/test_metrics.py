@@ -84,3 +84,27 @@ def test_binned_is_exact_with_few_scores_and_close_with_many(spark):
     r2 = M.area_under_pr_binned(df2, "score", "label", 100).first()
     assert r2["n_points"] <= 100
     assert r2["aupr"] == pytest.approx(brute_force(many)[0], abs=0.01)
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_thousands_of_buckets_match_brute_force(spark, monkeypatch, by):
+    monkeypatch.setattr(M, "ROWS_PER_BUCKET", 2)
+    rng = random.Random(9)
+    rows = [(n % 2, rng.randrange(20_000) / 7, rng.randint(0, 1)) for n in range(10_000)]
+    assert M.auto_buckets(len(rows)) == 5000
+    df = spark.createDataFrame(rows, "g int, score double, label int")
+    for r in M.ranking_metrics(df, "score", "label", by).collect():
+        own = sorted(((s, y) for g, s, y in rows if not by or g == r["g"]), reverse=True)
+        counts = {}
+        for s, y in own:
+            counts.setdefault(s, [0, 0])[1 - y] += 1
+        total_p, total_n = (sum(c[i] for c in counts.values()) for i in (0, 1))
+        tp = fp = aupr = auroc = 0
+        before = None
+        for p, n in counts.values():
+            tp, fp = tp + p, fp + n
+            precision = tp / (tp + fp)
+            aupr += p / total_p * (precision + (precision if before is None else before)) / 2
+            auroc += n / total_n * (2 * tp - p) / (2 * total_p)
+            before = precision
+        assert (r["aupr"], r["auroc"]) == (pytest.approx(aupr), pytest.approx(auroc))

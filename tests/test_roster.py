@@ -1,5 +1,6 @@
 """Strict validation of raw roster lines."""
 
+import pytest
 from gensel.sources.roster import FeatureCatalog, parse_roster
 
 CATALOG = FeatureCatalog(tuple(f"f{s}" for s in range(30)) + (None,))
@@ -52,3 +53,16 @@ def test_long_digit_runs_are_range_checked(spark):
     assert typed[0]["f0"] == 9223372036854775807 and typed[1]["f0"] == -9223372036854775808
     assert typed[3]["f0"] == 1
     assert bad == {2: "bad_feature"}
+
+
+@pytest.mark.parametrize("end", ["\r", "\n", "\u0085", " "])
+def test_line_terminators_inside_a_line(spark, end):
+    from gensel.sources.roster import FeatureCatalog, parse_roster
+
+    plain = line([5] * 31)
+    texts = [plain + end, plain + f",more{end}text", plain + f",more{end}", plain]
+    df = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "line_no long, line string")
+    df = df.selectExpr("'f' AS feed", "line_no", "TIMESTAMP '2025-01-01' AS received_at", "line")
+    typed, quarantine = parse_roster(df, FeatureCatalog(tuple(f"f{s}" for s in range(31))))
+    assert sorted(r["line_no"] for r in typed.collect()) == [1, 2, 3]
+    assert [(r["line_no"], r["reason"]) for r in quarantine.collect()] == [(0, "bad_feature")]
