@@ -136,7 +136,7 @@ def nearest_neighbours(
     vector: str = "embedding",
     k: int = 5,
     shard_rows: int = 8192,
-    width: int = 64,
+    width: int = 160,
 ) -> DataFrame:
     """``query_id, rank, key, score`` of each query's ``k`` nearest other rows; ties go to the smaller key.
 
