@@ -8,6 +8,7 @@ only around them does bounded-error matching verify the edits.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -74,11 +75,18 @@ class NoticeSearch:
         words = (text or "").encode("utf-8", "replace").translate(_FOLD).split()
         line = f" {b' '.join(words).decode('utf-8')} " if words else " "
         found: list[Match] = []
+        spaces: list[int] = []
+
+        def words_before(at: int) -> int:
+            if not spaces:
+                spaces.extend(m.start() for m in re.finditer(" ", line))
+            return bisect_left(spaces, at)
+
         for notice, parts, pattern in self.notices:
             places, at = set(), line.find(f" {notice.phrase} ")
             size = notice.phrase.count(" ") + 1
             while at >= 0:
-                first = line.count(" ", 0, at)
+                first = words_before(at)
                 places.add(first)
                 found.append(Match(notice.label, notice.phrase, first, first + size, 0))
                 at = line.find(f" {notice.phrase} ", at + 1)
@@ -95,9 +103,9 @@ class NoticeSearch:
                 m = pattern.search(line, start, min(end, len(line)))
                 if m and sum(m.fuzzy_counts):
                     begin = m.end() - len(m.group().lstrip())
-                    first = line.count(" ", 0, begin) - 1
+                    first = words_before(begin) - 1
                     last = first + m.group().strip().count(" ") + 1
-                    if not any(first < p + size and p < last for p in places):
+                    if not any(p in places for p in range(first - size + 1, last)):
                         places.add(first)
                         found.append(Match(notice.label, notice.phrase, first, last, sum(m.fuzzy_counts)))
         return len(words), sorted(found, key=lambda m: (m.first, m.end, m.phrase))

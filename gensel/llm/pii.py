@@ -20,8 +20,10 @@ from pyspark.sql.functions import pandas_udf
 
 KINDS = ("email", "ip", "card", "phone", "number", "secret")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An address is a run of these characters, an at sign and a host.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+HOST = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -40,11 +42,21 @@ def _luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def emails(text: str) -> list[tuple[str, int, int]]:
+    """Leftmost addresses, found from their at signs so that long runs of letters are read once."""
+    spans, low, at = [], 0, text.find("@")
+    while at >= 0:
+        start, host = low + len(text[low:at].rstrip(MAILBOX)), HOST.match(text, at + 1)
+        found = host and start < at
+        if found:
+            spans.append(("email", start, host.end()))
+        low, at = host.end() if found else at + 1, text.find("@", at + 1)
+    return spans
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Validated spans: leftmost matches of each kind that do not overlap within the kind, by kind and start."""
-    spans = []
-    if "@" in text:
-        spans += [("email", *m.span()) for m in EMAIL.finditer(text)]
+    spans = emails(text)
     for m in IP.finditer(text):
         parts = [p.lstrip("0") for p in m.group().split(".")]
         if all(len(p) < 4 and int(p or 0) <= 255 for p in parts):
@@ -60,6 +72,14 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _covered(text: str, spans: list[tuple[str, int, int]]) -> bytearray:
+    """One byte per character, 1 where a span covers it."""
+    mask = bytearray(len(text))
+    for _, start, end in spans:
+        mask[start:end] = b"\1" * (end - start)
+    return mask
+
+
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """What might be personal data; spans may overlap."""
     spans = [("number", *m.span()) for m in NUMBERS.finditer(text)]
@@ -142,12 +162,14 @@ class PiiModel:
         if not text:
             return []
         spans = base_spans(text)
-        taken, added = [(a, b) for _, a, b in spans], []
+        added = []
         if self.trees:
+            taken = _covered(text, spans)
             judged = sorted((-self.score(features(text, s)), s) for s in candidates(text))
             for score, span in judged:
-                if -score >= self.threshold and all(span[2] <= a or span[1] >= b for a, b in taken):
-                    taken.append(span[1:])
+                _, start, end = span
+                if -score >= self.threshold and taken.find(1, start, end) < 0:
+                    taken[start:end] = b"\1" * (end - start)
                     added.append(span)
         return spans + sorted(added)
 
@@ -157,10 +179,10 @@ def fit_pii(texts: list[str], precision: float = 0.98) -> PiiModel:
     rows: list[list[list[float]]] = [[], []]
     labels: list[list[bool]] = [[], []]
     for n, text in enumerate(texts):
-        known = base_spans(text)
+        known = _covered(text, base_spans(text))
         for span in candidates(text):
             value = text[span[1] : span[2]]
-            sure = any(span[1] < b and a < span[2] for _, a, b in known) or bool(KNOWN_SECRET.search(value))
+            sure = known.find(1, span[1], span[2]) >= 0 or bool(KNOWN_SECRET.search(value))
             rows[n % 2].append(features(text, span))
             labels[n % 2].append(sure or bool(NAMED_SECRET.search(text[max(0, span[1] - 24) : span[1]])))
     x, y = np.array(rows[0], float), np.array(labels[0], float)

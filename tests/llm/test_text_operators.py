@@ -190,6 +190,27 @@ def test_base_spans_and_redaction(spark):
     ]
 
 
+def test_addresses_equal_the_plain_pattern():
+    rng = np.random.default_rng(6)
+    for _ in range(3000):
+        text = "".join(rng.choice(list("ab.%@@- 1"), rng.integers(0, 22)))
+        plain = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        assert [s[1:] for s in pii.emails(text)] == plain, text
+        digits = "".join(rng.choice(list("12..a"), rng.integers(0, 22)))
+        plain = [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", digits)]
+        assert [m.span() for m in pii.IP.finditer(digits)] == plain, digits
+
+
+def test_very_long_texts_take_time_in_proportion():
+    """Each of these would take hours if the time grew with the square of the length."""
+    assert pii.base_spans("1" * 1_000_000 + " x@") == []
+    assert pii.base_spans("a" * 1_000_000 + " x@") == []
+    assert len(pii.base_spans("a1@b.cd 10.0.0.1 " * 50_000)) == 100_000
+    n_words, found = licenses.NoticeSearch().find("mit license mit licence " * 20_000)
+    assert (n_words, len(found)) == (80_000, 40_000)
+    assert [m.first for m in found] == list(range(0, 80_000, 2))
+
+
 def test_boosted_trees_learn_unseen_keys():
     rng = np.random.default_rng(4)
     key = lambda: "".join(rng.choice(list("0123456789abcdef"), 32))
