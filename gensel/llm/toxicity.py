@@ -105,9 +105,11 @@ def _evidence(ordinary: bytes, toxic: bytes) -> Callable[[str | None], np.ndarra
     return of
 
 
-def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
+def fit_toxicity(texts: Sequence[str], toxic: Sequence[int], share: float | None = None) -> ToxicityModel:
     """Learns from labelled texts: every second one trains the dictionaries, the others calibrate.
 
+    ``share`` is the toxic share of the texts to score. A balanced sample would
+    otherwise overstate every score; by default the sample's own share counts.
     With fewer than 20 texts of either label there is nothing to learn from,
     and every text scores the toxic share (0 without any text).
     """
@@ -115,7 +117,7 @@ def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     bad = [t for t, y in zip(texts, labels, strict=True) if y]
     good = [t for t, y in zip(texts, labels, strict=True) if not y]
     if min(len(bad), len(good)) < 20:
-        share = np.clip(labels.mean() if len(labels) else 0.0, 1e-9, 1 - 1e-9)
+        share = np.clip(labels.mean() if share is None and len(labels) else share or 0.0, 1e-9, 1 - 1e-9)
         size = 5 + 2 * len(THRESHOLDS)
         weights = np.append(np.zeros(size), np.log(share / (1 - share)))
         return ToxicityModel(b" " * 8, b" " * 8, np.zeros(size), np.ones(size), weights)
@@ -135,15 +137,18 @@ def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - y) + weights
         weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(weights)), slope)
+    if share is not None:
+        weights[-1] += np.log(share / (1 - share)) - np.log(y.mean() / (1 - y.mean()))
     return ToxicityModel(ordinary, marked, mean, spread, weights)
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, learn: Column, rows: int = 6000, key: str = "doc_id", text: str = "text"
-) -> tuple[list[str], list[int]]:
+) -> tuple[list[str], list[int], float]:
     """At most ``rows`` texts of each label from the rows that ``learn`` admits, chosen by a hash of the key.
 
-    Only this bounded sample reaches the driver. Null labels are left out.
+    Returns texts, labels and the toxic share of all admitted rows. Only this
+    bounded sample reaches the driver. Null labels are left out.
     """
     known = labels.where(learn & F.col("toxic").isin(0, 1)).select(F.col(key).alias("_id"), "toxic")
     chosen = known.where("toxic = 1").orderBy(F.xxhash64("_id"), "_id").limit(rows)
@@ -151,7 +156,8 @@ def labelled_sample(
     found = docs.join(F.broadcast(chosen), F.col(key) == F.col("_id"))
     table = found.select(F.col("_id"), F.col(text).alias("t"), "toxic").toArrow().to_pylist()
     table.sort(key=lambda r: (r["_id"], r["t"] or ""))
-    return [r["t"] or "" for r in table], [r["toxic"] for r in table]
+    share = known.agg(F.avg("toxic")).first()[0] or 0.0
+    return [r["t"] or "" for r in table], [r["toxic"] for r in table], share
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

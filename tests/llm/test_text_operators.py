@@ -234,6 +234,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit_toxicity([], []).scorer()("any") < 0.01
 
 
+def test_toxicity_scores_follow_the_share_of_toxic_texts():
+    texts = [f"word{n} grumblefuss zorkhead" if n % 4 < 2 else f"word{n} plain talk here" for n in range(200)]
+    labels = [n % 4 < 2 for n in range(200)]
+    even, rare = (toxicity.fit_toxicity(texts, labels, share).weights for share in (None, 0.01))
+    assert np.allclose((rare - even)[:-1], 0)
+    assert np.isclose((rare - even)[-1], np.log(0.01 / 0.99))
+
+
 def test_language_model_base_score_and_normalisation(spark):
     texts = [None, "", "The cat sat", "the the dog", "cat\tdog new", "the cat sat"] * 3
     docs = documents(spark, texts)
