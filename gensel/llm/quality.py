@@ -41,7 +41,7 @@ RULES = BASE_RULES + (
     Rule("word_length", "mean_word_length", least=2, most=12),
     Rule("symbols", "symbol_ratio", most=0.1),
     Rule("stop_words", "stop_word_ratio", least=0.02),
-    Rule("repeated_lines", "dup_line_ratio", most=0.3),
+    Rule("repeated_lines", "dup_line_ratio", most=0.5),
 )
 
 
