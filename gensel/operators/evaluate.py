@@ -15,6 +15,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import Evaluator
@@ -26,6 +27,7 @@ from gensel.operators.examples import ordered_subset, with_split
 from gensel.operators.model import FittedSubset, ModelParams, fit_subset, score_rows
 from gensel.sources.roster import FeatureCatalog, TableFeatures
 
+SUBSET_BATCH = 1000  # subsets on the driver at a time when a table of them is scored
 SCORE_CHUNK = 48  # candidates scored per job; bounds the size of generated code
 ROWS_PER_TASK = 1_000_000  # examples per partition of the prepared split
 
@@ -191,6 +193,21 @@ class SubsetEvaluator:
         """Exact test AUPR of each subset, in input order (one value or a per-group dict)."""
         return self._ranking_many(subsets, "aupr", by)
 
+    def score_table(self, subsets: DataFrame, path: str) -> DataFrame:
+        """``features, aupr`` of every distinct array ``features`` in ``subsets``, written to ``path``.
+
+        The subsets are read, scored and appended in batches, so a table of any
+        length passes the driver in bounded pieces.
+        """
+        spark, schema = subsets.sparkSession, "features array<string>, aupr double"
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        distinct = subsets.where("features is not null").select("features").distinct()
+        rows = (list(r["features"]) for r in distinct.toLocalIterator())
+        while batch := list(islice(rows, SUBSET_BATCH)):
+            scores = list(zip(batch, self.aupr_many(batch), strict=True))
+            spark.createDataFrame(scores, schema).coalesce(1).write.mode("append").parquet(path)
+        return spark.read.schema(schema).parquet(path)
+
     def auroc_many(self, subsets: Sequence[Iterable[str]], by: Sequence[str] = ()) -> list:
         """Exact test AUROC of each subset, in input order (one value or a per-group dict)."""
         return self._ranking_many(subsets, "auroc", by)

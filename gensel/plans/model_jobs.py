@@ -47,21 +47,16 @@ def evaluate_feature_subset_compat(spark: SparkSession, base_dir: str, subset=DE
 def evaluate_subset_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores every requested subset after resolving its loosely written names.
 
-    Resolution runs on Spark; the distinct resolved subsets (at most one per
-    request, usually far fewer) are fitted concurrently and scored together.
-    Scores are written keyed by request_id.
+    Resolution runs on Spark; the distinct resolved subsets are fitted
+    concurrently and scored in batches. Scores are written keyed by request_id.
     """
     ex, cat = examples(spark, base_dir)
     requests = read_table(spark, base_dir, "subset_requests")
     catalog_df = read_table(spark, base_dir, "feature_catalog")
-    resolved = resolve_requests(requests, catalog_df).persist()
-    distinct = [tuple(r["features"]) for r in resolved.where("valid").select("features").distinct().collect()]
+    resolved = resolve_requests(requests, catalog_df)
     with SubsetEvaluator(ex, cat) as ev:
-        auprs = ev.aupr_many(distinct)
-    scores = spark.createDataFrame(
-        [(list(s), a) for s, a in zip(distinct, auprs)], "features array<string>, aupr double"
-    )
-    out = resolved.join(F.broadcast(scores), "features", "left").select(
+        scores = ev.score_table(resolved.where("valid"), dataset_path(spark, base_dir, "requested_subsets"))
+    out = resolved.join(scores, "features", "left").select(
         "request_id",
         "valid",
         "features",
@@ -70,7 +65,6 @@ def evaluate_subset_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     path = dataset_path(spark, base_dir, "request_scores")
     out.write.mode("overwrite").parquet(path)
-    resolved.unpersist()
     return spark.read.parquet(path)
 
 

@@ -51,16 +51,18 @@ def feed_volume_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed: lines, valid lines, examples, first/last arrival and late lines."""
     lines = read_table(spark, base_dir, "roster_lines")
     typed, _, cat = roster(spark, base_dir)
-    per_line = lines.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("n_lines"),
+    # One row per feed and arrival time, so that a large feed is small before the join.
+    arrivals = lines.groupBy("feed", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    per_line = arrivals.groupBy("feed").agg(
+        F.sum("n").alias("n_lines"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
     late = (
-        lines.join(per_line.select("feed", "first_received"), "feed")
+        arrivals.join(per_line.select("feed", "first_received"), "feed")
         .where(F.col("received_at") > F.col("first_received") + F.expr("INTERVAL 24 HOURS"))
         .groupBy("feed")
-        .agg(F.count(F.lit(1)).alias("n_late"))
+        .agg(F.sum("n").alias("n_late"))
     )
     counts = E.valid_and_examples_per_feed(typed)
     out = per_line.join(counts, "feed", "left").join(late, "feed", "left")
