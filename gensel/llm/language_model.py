@@ -1,25 +1,27 @@
 """Scores texts with a hierarchical Pitman-Yor language model.
 
-Words fall into 256 classes by last letter and length. The model predicts a
-word's class from those of the two words before it, then the word within its
-class. Each context is a restaurant whose parent is the context without its
-oldest word, and its customers are the classes seen there. Gibbs sampling
-re-seats them, and the predictive probabilities of several seatings are
-averaged. Within a class every word has one table, and what the discount sets
-aside is the chance of a word never seen before.
-
-Spark counts words and class runs over the whole corpus. There are 2**24
-possible runs, which bounds the seating problem however large the corpus is.
-The word counts also give an add-one unigram score as a base to compare with.
+A restaurant stands for the two words before a word; its customers are the
+words seen there. Its parent is the restaurant of the nearer word alone, whose
+parent in turn is the root that all share. Gibbs sampling seats the customers,
+and the probabilities of several seatings are averaged.
+
+Every task holds the restaurants of some nearer words, with all that stands
+before these, and both seats and scores there. A word that makes up more than
+a task's share of the text has its restaurants split by the word that follows.
+What crosses tasks travels as sums: each word's tables on their way to the
+root, and the customers and tables of split restaurants.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,75 +29,78 @@ from gensel.llm.common import stored
 
 #: The end of a text; no word holds it.
 END = b"\n"
+_END_CODE = np.uint64(xxhash.xxh64_intdigest(END))
 
-CLASSES = 256
-RUNS = CLASSES**3
-
-#: Words with more than one in so many tokens are looked up in a shared table, which this bounds.
-FREQUENT = 1_000_000
+#: Tokens that are dealt out together.
+CHUNK = 2_000_000
 
 DISCOUNT, STRENGTH = 0.5, 1.0
 
-_LAST = np.array([b - 97 if 97 <= b <= 122 else 26 + b % 6 for b in range(256)], np.uint64)
-_LENGTH = np.array([0, 0, 1, 2, 3, 4, 4, 5, 5, 6, 6, 6, 7], np.uint64)
-
 
 def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Word codes of a batch with an end after every text, and the place where each text starts.
-
-    A code is a 56-bit hash of the lower-cased word followed by its class.
-    """
-    tokens, starts = [], [0]
+    """Hashes of the lower-cased words with an end after every text, and the length of each text."""
+    codes, lengths = [], []
     for text in texts:
-        tokens += (text or "").encode("utf-8", "replace").lower().split()
-        tokens.append(END)
-        starts.append(len(tokens))
-    letters = np.frombuffer(b" ".join(tokens) + b" ", np.uint8)
-    ends = np.flatnonzero(letters == 32)
-    length = np.diff(ends, prepend=-1) - 1
-    kind = _LAST[letters[ends - 1]] * np.uint64(8) + _LENGTH[np.minimum(length, 12)]
-    hashes = np.array(list(map(xxhash.xxh64_intdigest, tokens)), np.uint64)
-    return (hashes & ~np.uint64(255) | kind).view(np.int64), np.array(starts)
-
-
-_END_CODE = _tokens(pd.Series([""]))[0]
-
-
-def _runs(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each word's class after those of the two words before it; texts begin after two ends."""
-    kind = np.concatenate([_END_CODE, _END_CODE, codes]) & 255
-    kind = np.stack([kind[:-2], kind[1:-1], kind[2:]])
-    kind[0, starts[:-1]] = _END_CODE & 255
-    return kind[0] * CLASSES**2 + kind[1] * CLASSES + kind[2]
-
-
-def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(kind, code, n)``: how often each word (w) and each run of three classes (r) occurs."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs, words, held = np.zeros(RUNS, np.uint32), [], 0
-
-        def table(kind: str, codes: np.ndarray, n: np.ndarray) -> Iterator[pd.DataFrame]:
-            for at in range(0, len(codes), 100_000):
-                part = slice(at, at + 100_000)
-                yield pd.DataFrame({"kind": kind, "code": codes[part].astype(np.int64), "n": n[part].astype(np.int64)})
-
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                codes, starts = _tokens(batch["t"].iloc[at : at + 1000])
-                np.add.at(runs, _runs(codes, starts), np.uint32(1))
-                words.append(codes)
-                held += len(codes)
-                if held > 4_000_000:
-                    yield from table("w", *np.unique(np.concatenate(words), return_counts=True))
-                    words, held = [], 0
-        if words:
-            yield from table("w", *np.unique(np.concatenate(words), return_counts=True))
-        seen = np.flatnonzero(runs)
-        yield from table("r", seen, runs[seen])
-
-    rows = docs.select(F.col(text).alias("t")).mapInPandas(count, "kind string, code long, n long")
-    return rows.groupBy("kind", "code").agg(F.sum("n").alias("n"))
+        words = (text or "").encode("utf-8", "replace").lower().split()
+        words.append(END)
+        codes += map(xxhash.xxh64_intdigest, words)
+        lengths.append(len(words))
+    return np.array(codes, np.uint64), np.array(lengths, np.int64)
+
+
+def _mix(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+    """One hash of two."""
+    x = (a ^ (a >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(b, np.uint64)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _packed(*arrays: np.ndarray) -> bytes:
+    """Compressed arrays; bytes of equal weight stand together."""
+    planes = [(a.dtype.str, a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes()) for a in arrays]
+    return zstandard.ZstdCompressor(level=3).compress(pickle.dumps(planes))
+
+
+def _unpacked(data: bytes) -> list[np.ndarray]:
+    planes = pickle.loads(zstandard.ZstdDecompressor().decompress(data))
+    return [
+        np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+        for kind, p in planes
+    ]
+
+
+def _task_of(near: np.ndarray, last: np.ndarray, tasks: int, split: dict[int, int]) -> np.ndarray:
+    """The task that holds each word's restaurants."""
+    place = _mix(near, 0)
+    for word, parts in split.items():
+        at = np.flatnonzero(near == np.uint64(word))
+        place[at] = _mix(near[at], 1 + _mix(last[at], 7) % np.uint64(parts))
+    return (place % np.uint64(tasks)).astype(np.int64)
+
+
+def _deal(codes: np.ndarray, lengths: np.ndarray, learn: np.ndarray, tasks: int, split: dict[int, int]):
+    """``(task, data)`` for every task that has words of these texts."""
+    near = np.concatenate([[_END_CODE], codes[:-1]])
+    row = np.repeat(np.arange(len(lengths), dtype=np.uint32) * 2 + learn.astype(np.uint32), lengths)
+    names, last = np.unique(codes, return_inverse=True)
+    seen = np.bincount(last, row & 1, len(names)).astype(np.uint32)
+    task = _task_of(near, codes, tasks, split)
+    words = (near >> np.uint64(42) << np.uint64(22)) | (codes >> np.uint64(42))
+    order = np.argsort((task.astype(np.uint64) << np.uint64(44)) | words)  # equal words together, for the compressor
+    ends = np.searchsorted(task[order], np.arange(tasks + 1))
+    last = last.astype(np.uint32)
+    first = last[-1]  # texts begin after two ends
+    near = np.append(first, last[:-1])
+    far = np.append(first, near[:-1])
+    far[np.cumsum(lengths) - lengths] = first
+    place = np.zeros(len(names), np.uint32)
+    total = np.array([seen.sum()], np.int64)
+    for t in np.flatnonzero(np.diff(ends)):
+        at = order[ends[t] : ends[t + 1]]
+        parts = [x[at] for x in (far, near, last)]
+        used = np.unique(np.concatenate(parts))
+        place[used] = np.arange(len(used))
+        yield t, _packed(names[used], seen[used], total, *[place[x] for x in parts], row[at])
 
 
 def seat(customers: np.ndarray, others: np.ndarray, chance: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -105,7 +110,7 @@ def seat(customers: np.ndarray, others: np.ndarray, chance: np.ndarray, rng: np.
     is the dish's probability in the parent. The first customers sit down one by
     one, later ones in groups of an eighth of those seated.
     """
-    tables, seated = np.ones(len(customers)), np.ones(len(customers), np.int64)
+    tables, seated = np.minimum(customers, 1).astype(float), np.ones(len(customers), np.int64)
     active = np.flatnonzero(customers > 1)
     while len(active):
         n, t = seated[active], tables[active]
@@ -117,114 +122,243 @@ def seat(customers: np.ndarray, others: np.ndarray, chance: np.ndarray, rng: np.
     return tables
 
 
-def fit_contexts(codes: np.ndarray, counts: np.ndarray, burn_in: int = 3, samples: int = 4, seed: int = 3) -> np.ndarray:
-    """Probability of every run's last class after the two before it, averaged over Gibbs samples of the seating."""
-    rng = np.random.default_rng(seed)
-    cells, parent = [np.asarray(codes, np.int64)], []
-    for longest in (2, 1):
-        own, inverse = np.unique(cells[-1] % CLASSES**longest, return_inverse=True)
-        cells.append(own)
-        parent.append(inverse)
-    tables = [np.ones(len(c)) for c in cells]
-    total = np.zeros(RUNS, np.float32)
-    for turn in range(burn_in + samples):
-        customers = [np.asarray(counts, np.int64)]
-        for level in (0, 1):  # a table is a customer of the parent
-            sums = np.bincount(parent[level], tables[level], len(cells[level + 1]))
-            customers.append(sums.astype(np.int64))
-        chance = np.full(CLASSES, 1 / CLASSES, np.float32)
-        for level in (2, 1, 0):  # from the root to the longest contexts
-            at, size = cells[level], CLASSES ** (2 - level)
-            place, base = at // CLASSES, chance[at % len(chance)]
-            others = np.bincount(place, tables[level], size)[place] - tables[level]
-            tables[level] = seat(customers[level], others, base, rng)
-            taken, guests = (np.bincount(place, x, size) for x in (tables[level], customers[level]))
-            back = ((STRENGTH + DISCOUNT * taken) / (STRENGTH + guests)).astype(np.float32)
-            chance = np.resize(chance, size * CLASSES).reshape(size, CLASSES) * back[:, None]
-            chance = chance.reshape(-1)
-            own = (customers[level] - DISCOUNT * tables[level]) / (STRENGTH + guests[place])
-            chance[at] += own.astype(np.float32)
-        if turn >= burn_in:
-            total += chance
-    return total / np.float32(samples)
-
-
-def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+class Level(NamedTuple):
+    """The dishes of one level: each one's restaurant, and for every restaurant its name and number of parts."""
+
+    place: np.ndarray
+    names: np.ndarray
+    parts: np.ndarray
+
+    def sums(self, x: np.ndarray) -> np.ndarray:
+        return np.bincount(self.place, x, len(self.names))
+
+    def chance(self, customers, tables, parent, totals=None) -> np.ndarray:
+        """Each dish's probability, given those in the parent; ``totals`` are customers and tables of split restaurants."""
+        guests, taken = self.sums(customers), self.sums(tables)
+        if totals is not None:
+            guests[self.parts > 1], taken[self.parts > 1] = totals
+        else:  # words are dealt out evenly, so one part stands for the others
+            guests, taken = guests * self.parts, taken * self.parts
+        back = (STRENGTH + DISCOUNT * taken) / (STRENGTH + guests)
+        return (customers - DISCOUNT * tables) / (STRENGTH + guests)[self.place] + back[self.place] * parent
+
+    def seat(self, customers, tables, parent, rng) -> np.ndarray:
+        return seat(customers, (self.sums(tables) * self.parts)[self.place] - tables, parent, rng)
+
+
+class Restaurants:
+    """All restaurants of one task, seated with each word's share of the text as its chance in the root."""
+
+    def __init__(self, task: int, data: list[bytes], split: dict[int, int], turns: int = 2):
+        names, seen, total, tokens, rows, size = [], [], 0, [], [], 0
+        for part in data:
+            own, n, all_seen, *places, row = _unpacked(part)
+            tokens.append(np.stack(places).astype(np.int64) + size)
+            names.append(own)
+            seen.append(n)
+            rows.append(row)
+            total, size = total + int(all_seen[0]), size + len(own)
+        words, same = np.unique(np.concatenate(names), return_inverse=True)
+        share = (np.bincount(same, np.concatenate(seen), len(words)) + 0.5) / (total + 0.5 * len(words) + 1)
+        far, near, last = same[np.concatenate(tokens, axis=1)]
+        self.rows, self.rng = rows, np.random.default_rng([3, task])
+        learn = np.concatenate(rows) & 1
+        size = np.int64(len(words))
+        # Pairs get numbers of their own, so three words fit into one integer.
+        pairs, pair = np.unique(near * size + last, return_inverse=True)
+        runs, self.run = np.unique(pair * size + far, return_inverse=True)
+        self.customers = np.bincount(self.run, learn, len(runs)).astype(np.int64)
+        self.up, before = runs // size, runs % size
+        after, self.word = pairs // size, pairs % size
+        parts = np.ones(len(words), np.int64)
+        for word, n in split.items():
+            parts[words == np.uint64(word)] = n
+        contexts, place = np.unique(after[self.up] * size + before, return_inverse=True)
+        self.long = Level(place, _mix(words[contexts // size], words[contexts % size]), parts[contexts // size])
+        contexts, place = np.unique(after, return_inverse=True)
+        self.short = Level(place, _mix(words[contexts], 5), parts[contexts])
+        used, self.word = np.unique(self.word, return_inverse=True)
+        self.words = words[used]
+        self.tables = np.minimum(self.customers, 1).astype(float)
+        self.guests = np.bincount(self.up, self.tables, len(pairs)).astype(np.int64)
+        self.taken = np.minimum(self.guests, 1).astype(float)
+        for _ in range(turns):
+            self.turn(share[used][self.word])
+
+    def turn(self, root: np.ndarray, whole_only: bool = False) -> None:
+        """Seats everybody once more, or only those in restaurants that are not split."""
+        parent = self.short.chance(self.guests, self.taken, root)
+        new = self.long.seat(self.customers, self.tables, parent[self.up], self.rng)
+        keep = whole_only & (self.long.parts > 1)[self.long.place]
+        self.tables = np.where(keep, self.tables, new)
+        self.guests = np.bincount(self.up, self.tables, len(self.guests)).astype(np.int64)
+        new = self.short.seat(self.guests, self.taken, root, self.rng)
+        keep = whole_only & (self.short.parts > 1)[self.short.place]
+        self.taken = np.where(keep, self.taken, new)
+
+    def sums(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """(word, times seen, tables) and (split restaurant, customers, tables)."""
+        seen = np.bincount(self.word, np.bincount(self.up, self.customers, len(self.word)), len(self.words))
+        words = [self.words, seen, np.bincount(self.word, self.taken, len(self.words))]
+        split = []
+        for level, n, t in ((self.long, self.customers, self.tables), (self.short, self.guests, self.taken)):
+            at = level.parts > 1
+            split.append((level.names[at], level.sums(n)[at], level.sums(t)[at]))
+        return words, [np.concatenate(x) for x in zip(*split, strict=True)]
+
+    def chances(self, root: np.ndarray, split: np.ndarray, samples: int = 3) -> np.ndarray:
+        """Probability of each run's last word, averaged over seatings; ``root`` has a chance for each word."""
+        root, total = root[self.word], np.zeros(len(self.customers))
+        at = int((self.long.parts > 1).sum())
+        for _ in range(samples):
+            self.turn(root, whole_only=True)
+            parent = self.short.chance(self.guests, self.taken, root, split[:, at:])
+            total += self.long.chance(self.customers, self.tables, parent[self.up], split[:, :at])
+        return total / samples
+
+
+def _frequent(docs: DataFrame, tasks: int) -> dict[int, int]:
+    """Words that make up more than one task's share of a sample of the texts, and the parts to split them into."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words, n = np.unique(_tokens(batch["t"])[0], return_counts=True)
+            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
+
+    if tasks == 1:
+        return {}
+    sample = docs.select("t").sample(0.02 if tasks > 20 else 0.2, seed=1)
+    found = stored(sample.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "frequent")
+    total = found.agg(F.sum("n")).first()[0] or 0
+    large = found.where(F.col("n") > F.lit(total / tasks)).collect()
+    return {r["word"] % 2**64: int(2 * r["n"] * tasks / total) for r in large}
+
+
+def score_texts(
+    docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", task_bytes: int = 8_000_000
+) -> DataFrame:
     """Learns from the rows that ``learn`` admits and scores all rows.
 
     ``key`` is an integer column. Returns ``key, n_tokens, n_known,
     train_tokens, base_score, score``; scores are log10 probabilities of the
-    whole text, in which all words never seen in a class count as one. A null
-    text counts as empty: it is its end alone. Rows that repeat a key are scored
-    one by one. Without any row to learn from all classes are equally likely.
+    whole text, in which all words never seen count as one. ``base_score`` is
+    that of an add-one unigram model. A null text counts as empty: it is its end
+    alone. Rows that repeat a key are scored one by one. ``task_bytes`` is the
+    text whose words one task seats and scores.
     """
-    spark = docs.sparkSession
-    counts = stored(count_tokens(docs.where(learn), text), "token-counts")
-    words = counts.where("kind = 'w'").select(F.col("code").alias("word"), F.col("n").alias("seen"))
-    kind = F.col("word").bitwiseAND(255)
-    size, types = np.zeros(CLASSES), np.zeros(CLASSES)
-    for k, tokens, distinct in words.groupBy(kind).agg(F.sum("seen"), F.count("*")).collect():
-        size[k], types[k] = tokens, distinct
-    n_train, n_types = int(size.sum()), int(types.sum())
-    new = np.log10(STRENGTH + DISCOUNT * types)
-
-    runs = counts.where("kind = 'r'").select("code", "n").toArrow()
-    chance = np.log10(fit_contexts(runs["code"].to_numpy(), runs["n"].to_numpy()))
-    top = words.where(F.col("seen") > F.lit(n_train / FREQUENT)).orderBy("word").toArrow()
-    shared = spark.sparkContext.broadcast(
-        (chance, np.log10(STRENGTH + size), top["word"].to_numpy(), top["seen"].to_numpy())
-    )
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        by_run, by_class, frequent, seen = shared.value
-        frequent = np.append(frequent, np.iinfo(np.int64).max)
-        seen = np.append(seen, 0)
-        base_weight, weight = np.log10(seen + 1.0), np.log10(np.maximum(seen - DISCOUNT, DISCOUNT))
+    admitted = F.coalesce(learn, F.lit(False)).alias("learn")
+    docs = docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t"), admitted)
+    tasks = int((docs.agg(F.sum(F.octet_length("t"))).first()[0] or 0) // task_bytes) + 1
+    split = _frequent(docs, tasks)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+
+        def dealt() -> Iterator[pd.DataFrame]:
+            codes, lengths, admitted, keys, nulls, rows = (np.concatenate(x) for x in zip(*held, strict=True))
+            head = _packed(keys, nulls, lengths)
+            yield pd.DataFrame({"task": [-1], "chunk": rows[:1], "data": [head]})
+            for task, data in _deal(codes, lengths, admitted, tasks, split):
+                yield pd.DataFrame({"task": [task], "chunk": rows[:1], "data": [data]})
+
         for whole in batches:
             for at in range(0, len(whole), 1000):
-                batch = whole.iloc[at : at + 1000]
-                codes, starts = _tokens(batch["t"])
-                n = len(batch)
-                row = np.repeat(np.arange(n), np.diff(starts))
-                place = np.searchsorted(frequent, codes)
-                known = frequent[place] == codes
-                gain = by_run[_runs(codes, starts)] - by_class[codes & 255] + np.where(known, weight[place], 0)
-                head = pd.DataFrame(
-                    {
-                        "row": batch["row"].to_numpy(),
-                        "word": batch["row"].to_numpy(),  # any value that spreads the texts
-                        "times": 0,
-                        "k": batch["k"].array,
-                        "n_tokens": np.diff(starts),
-                        "n_known": np.bincount(row[known], minlength=n),
-                        "base": np.bincount(row, np.where(known, base_weight[place], 0), n),
-                        "score": np.bincount(row, gain, n),
-                    }
-                )
-                rare = pd.DataFrame({"row": head["row"].to_numpy()[row[~known]], "word": codes[~known]})
-                yield head
-                yield rare.groupby(["row", "word"], sort=False).size().reset_index(name="times").reindex(columns=head.columns)
-
-    schema = "row long, word long, times long, k long, n_tokens long, n_known long, base double, score double"
-    numbered = docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t"))
-    parts = numbered.withColumn("row", F.monotonically_increasing_id()).mapInPandas(score, schema)
-    met = parts.join(words, "word", "left")
-    found = F.when(F.col("seen").isNotNull(), F.col("times")).otherwise(F.lit(0))
-    unseen = F.get(F.array(*[F.lit(float(x)) for x in new]), kind.cast("int"))
-    rare = F.when(F.col("seen").isNotNull(), F.log10(F.col("seen") - DISCOUNT)).otherwise(unseen)
-    sums = met.groupBy("row").agg(
-        F.max("k").alias(key),
-        F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + F.sum(found)).alias("n_known"),
-        (F.max("base") + F.sum(found * F.log10(F.coalesce("seen", F.lit(0)) + 1))).alias("known"),
-        (F.max("score") + F.sum(F.col("times") * rare)).alias("score"),
-    )
+                b = whole.iloc[at : at + 1000]
+                held.append((*_tokens(b["t"]), *(b[c].to_numpy() for c in ("learn", "k", "none", "row"))))
+                size += len(held[-1][0])
+                if size > CHUNK:
+                    yield from dealt()
+                    held, size = [], 0
+        if held:
+            yield from dealt()
+
+    def gather(frame: pd.DataFrame) -> Restaurants:
+        frame = frame[frame["chunk"] >= 0].sort_values("chunk")
+        return Restaurants(int(frame["task"].iloc[0]), list(frame["data"]), split)
+
+    def ask(frame: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for kind, (names, n, t) in enumerate(gather(frame).sums()):
+            part = (names % np.uint64(tasks)).astype(np.int64)
+            for p in np.unique(part):
+                at = part == p
+                data = _packed(names[at], n[at].astype(np.int64), t[at].astype(np.int64))
+                out.append((frame["task"].iloc[0], 2 * p + kind, data))
+        return pd.DataFrame(out, columns=["task", "part", "data"])
+
+    def answer(frame: pd.DataFrame) -> pd.DataFrame:
+        part = int(frame["part"].iloc[0])
+        asked = [_unpacked(d) for d in frame["data"]]
+        names, place = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
+        n, t = (np.bincount(place, np.concatenate([a[i] for a in asked]), len(names)).astype(np.int64) for i in (1, 2))
+        sums, ends = [n, t], np.cumsum([0] + [len(a[0]) for a in asked])
+        totals = [0, 0, 0, 0]
+        if part % 2 == 0:  # the root; words are dealt out evenly, so one part stands for the others
+            types = int((n > 0).sum())
+            tables, rng = np.minimum(t, 1).astype(float), np.random.default_rng([4, part])
+            for _ in range(3):
+                chance = np.full(len(t), 1 / (types * tasks + 1))
+                tables = seat(t, tables.sum() * tasks - tables, chance, rng)
+            sums.append(tables.astype(np.int64))
+            totals = [int(n.sum()), types, int(t.sum()), int(tables.sum())]
+        told = [_packed(*[s[place[a:b]] for s in sums]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        out = [(task, part, data, 0, 0, 0, 0) for task, data in zip(frame["task"], told, strict=True)]
+        out.append((-1, part, None, *totals))
+        return pd.DataFrame(out, columns=["task", "part", "data", "seen", "types", "guests", "tables"])
+
+    numbered = docs.select("t", "learn", F.coalesce("k", F.lit(0)).alias("k"), F.isnull("k").alias("none"))
+    numbered = numbered.withColumn("row", F.monotonically_increasing_id())
+    dealt = stored(numbered.mapInPandas(deal, "task long, chunk long, data binary"), "dealt-words")
+    words = dealt.where("task >= 0")
+    asked = stored(words.groupBy("task").applyInPandas(ask, "task long, part long, data binary"), "tables")
+    kinds = "task long, part long, data binary, seen long, types long, guests long, tables long"
+    answers = stored(asked.groupBy("part").applyInPandas(answer, kinds), "table-sums")
+    sums = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "types", "guests", "tables")]).first()
+    n_train, n_types, guests, tables = map(int, sums)
     rate = float(np.log10(n_train + n_types + 1))
-    return sums.select(
-        key,
-        "n_tokens",
-        "n_known",
-        F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("known") - F.col("n_tokens") * F.lit(rate)).alias("base_score"),
-        "score",
-    )
+
+    def score(frame: pd.DataFrame) -> pd.DataFrame:
+        own = gather(frame)
+        told = {-1 - c: _unpacked(d) for c, d in zip(frame["chunk"], frame["data"], strict=True) if c < 0}
+        found = []
+        for kind, (names, _, _) in enumerate(own.sums()):
+            sums, part = np.zeros((3 - kind, len(names))), (names % np.uint64(tasks)).astype(np.int64)
+            for p in np.unique(part):
+                sums[:, part == p] = told[2 * int(p) + kind]
+            found.append(sums)
+        (seen, n, t), split_sums = found
+        root = (n - DISCOUNT * t + (STRENGTH + DISCOUNT * tables) / (n_types + 1)) / (STRENGTH + guests)
+        chance = np.log10(own.chances(root, split_sums))[own.run]
+        seen = seen[own.word][own.up][own.run]
+        out, at = [], 0
+        for chunk, row in zip(sorted(c for c in frame["chunk"] if c >= 0), own.rows, strict=True):
+            rows, place = np.unique(row >> 1, return_inverse=True)
+            part = slice(at, at + len(row))
+            known = np.bincount(place, seen[part] > 0).astype(np.int32)
+            base, score = np.bincount(place, np.log10(seen[part] + 1)), np.bincount(place, chance[part])
+            out.append((chunk, _packed(rows, known, base, score)))
+            at += len(row)
+        return pd.DataFrame(out, columns=["chunk", "data"]).assign(head=False)
+
+    def total(frame: pd.DataFrame) -> pd.DataFrame:
+        keys, nulls, lengths = _unpacked(frame["data"][frame["head"]].iloc[0])
+        sums = np.zeros((3, len(keys)))
+        for data in frame["data"][~frame["head"]]:
+            rows, *values = _unpacked(data)
+            sums[:, rows] += values
+        return pd.DataFrame(
+            {
+                key: pd.Series(keys, dtype="Int64").mask(nulls),
+                "n_tokens": lengths,
+                "n_known": sums[0].astype(np.int64),
+                "train_tokens": n_train,
+                "base_score": sums[1] - lengths * rate,
+                "score": sums[2],
+            }
+        )
+
+    replies = answers.where("task >= 0").select("task", (-1 - F.col("part")).alias("chunk"), "data")
+    scored = words.unionAll(replies).groupBy("task").applyInPandas(score, "chunk long, data binary, head boolean")
+    heads = dealt.where("task = -1").select("chunk", "data", F.lit(True).alias("head"))
+    schema = f"`{key}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return scored.unionAll(heads).groupBy("chunk").applyInPandas(total, schema)

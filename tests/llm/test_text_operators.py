@@ -260,14 +260,49 @@ def test_language_model_base_score_and_normalisation(spark):
     assert len(empty) == len(texts) and all(np.isfinite(r["score"]) and r["n_known"] == 0 for r in empty)
 
 
-def test_context_probabilities_sum_to_one():
+@pytest.mark.parametrize("parts", [1, 2])
+def test_word_probabilities_sum_to_one_after_every_context(parts):
+    """Also where two tasks share the restaurants of a word."""
     rng = np.random.default_rng(6)
-    codes = np.unique(rng.integers(0, 2**24, 500))
-    chance = language_model.fit_contexts(codes, rng.integers(1, 10_000, len(codes)))
-    sums = chance.reshape(-1, 256).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-3) and (chance > 0).all()
-    seen = chance[codes]
-    assert seen.min() > np.median(chance)
+    texts = [" ".join(rng.choice(["a", "b", "c", "d"], 9, p=[0.6, 0.2, 0.1, 0.1])) for _ in range(60)]
+    words = ["a", "b", "c", "d", "\n", "never"]
+    asked = [f"{x} {y} {z}" for x in "abcd" for y in "abcd" for z in ["a", "b", "c", "d", "never", ""]]
+    codes, lengths = language_model._tokens(texts + asked)
+    split = {xxhash.xxh64_intdigest("a"): parts} if parts > 1 else {}
+    learn = np.arange(len(lengths)) < len(texts)
+    dealt = list(language_model._deal(codes, lengths, learn, 2 * parts, split))
+    tasks = [language_model.Restaurants(t, [data], split) for t, data in dealt]
+    sums = Counter()
+    for task in tasks:
+        names, n, t = task.sums()[1]
+        for name, *both in zip(names, n, t, strict=True):
+            sums[name, 0] += both[0]
+            sums[name, 1] += both[1]
+    root = {xxhash.xxh64_intdigest(w): p for w, p in zip(words, [0.4, 0.2, 0.1, 0.1, 0.1, 0.1], strict=True)}
+    found = {}
+    for task in tasks:
+        totals = np.array([[sums[name, i] for name in task.sums()[1][0]] for i in (0, 1)])
+        chances = task.chances(np.array([root[int(w)] for w in task.words]), totals)
+        last = task.words[task.word][task.up]
+        for place, word, p in zip(task.long.names[task.long.place], last, chances, strict=True):
+            found.setdefault(int(place), {})[int(word)] = p
+    whole = [sum(p.values()) for p in found.values() if len(p) == len(words)]
+    assert len(whole) == 16
+    assert np.allclose(whole, 1)
+
+
+@pytest.mark.parametrize("task_bytes", [8_000_000, 4000])
+def test_language_model_tells_likely_word_sequences_apart(spark, task_bytes):
+    """All eight words are equally frequent, of one length and end alike; only their order tells."""
+    rng = np.random.default_rng(7)
+    pairs = [("bat", "cat"), ("fat", "hat"), ("mat", "pat"), ("rat", "sat")]
+    texts = [" ".join(w for n in rng.integers(0, 4, 20) for w in pairs[n]) for _ in range(200)]
+    docs = documents(spark, [*texts, "bat cat fat hat mat pat", "bat hat fat pat mat cat"])
+    found = language_model.score_texts(docs, F.col("doc_id") < 200, task_bytes=task_bytes).orderBy("doc_id").collect()
+    assert [r["doc_id"] for r in found] == list(range(202))
+    likely, unlikely = found[200:]
+    assert likely["base_score"] == pytest.approx(unlikely["base_score"])
+    assert likely["score"] > unlikely["score"] + 3
 
 
 def test_checksum_folds_match_zlib(spark):
