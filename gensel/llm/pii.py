@@ -2,8 +2,10 @@
 
 Validated patterns give the base spans. Beyond them, broad generators propose
 further, overlapping candidates, and boosted trees judge each by its format and
-context. The trees learn from the corpus itself: validated spans and well-known
-key formats are the positive examples, all other candidates the negative ones.
+context. The trees learn from the corpus itself: validated spans, well-known key
+formats, national phone and identity numbers and values that a word before them
+names are the positive examples. Numbers that may or may not be a phone number
+are left out, and all other candidates are the negative ones.
 """
 
 from __future__ import annotations
@@ -34,6 +36,18 @@ TOKENS = re.compile(r"(?<![^\s=:\"'])[A-Za-z0-9_/+.-]*[0-9][A-Za-z0-9_/+.-]{5,}|
 #: Formats of access keys that are public knowledge, and assignments to a password or the like.
 KNOWN_SECRET = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{16,}|xox[abp]-[0-9A-Za-z-]{10,}")
 NAMED_SECRET = re.compile(r"(?i)(password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?$")
+
+#: National phone numbers (555 010-9999, 020 7946 0958), social security numbers, and words that announce either.
+NATIONAL = re.compile(
+    r"\(?[0-9]{3}(?:\)\x20?|[\x20.-])[0-9]{3}[\x20.-][0-9]{4}"
+    r"|\(?0[0-9]{1,4}(?:\)\x20?|[\x20.-])[0-9]{2,8}(?:[\x20.-][0-9]{2,4}){0,3}"
+    r"|(?!000|666|9)[0-9]{3}[\x20-](?!00)[0-9]{2}[\x20-](?!0000)[0-9]{4}"
+)
+COUNTRY = re.compile(r"^\+[0-9]{1,3}[\x20.-]?")
+NAMED_NUMBER = re.compile(r"(?i)\b(call|(tele)?phone|tel|fax|mobile|cell|ssn|social security)\b[^0-9]{0,12}$")
+
+#: Groups of digits as in phone numbers of many countries, but also in other numbers.
+GROUPED = re.compile(r"[0-9]{2,4}(?:[\x20.-][0-9]{2,4}){2,4}")
 CONTEXT = re.compile(r"(?i)pass|pwd|secret|token|key|phone|tel|call|fax|mail|card|visa|ssn|account|iban")
 
 
@@ -83,7 +97,7 @@ def _covered(text: str, spans: list[tuple[str, int, int]]) -> bytearray:
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """What might be personal data; spans may overlap."""
     spans = [("number", *m.span()) for m in NUMBERS.finditer(text)]
-    return spans + [("secret", *m.span()) for m in TOKENS.finditer(text)]
+    return spans + [("secret", *m.span()) for m in TOKENS.finditer(text) if not _is_national(m.group())]
 
 
 def features(text: str, span: tuple[str, int, int]) -> list[float]:
@@ -108,9 +122,30 @@ def features(text: str, span: tuple[str, int, int]) -> list[float]:
         before[-1:] in ("=", ":"),
         bool(CONTEXT.search(before)),
         after.isalnum(),
+        _is_national(value),
+        bool(NAMED_NUMBER.search(before)),
     ]
 
 
+def _is_national(value: str) -> bool:
+    return bool(NATIONAL.fullmatch(value)) and 9 <= sum(c.isdigit() for c in value) <= 12
+
+
+def _label(text: str, span: tuple[str, int, int], known: bytearray) -> bool | None:
+    """Whether a candidate is personal; None if neither its format nor the words before it tell."""
+    kind, start, end = span
+    value, before = text[start:end], text[max(0, start - 24) : start]
+    if known.find(1, start, end) >= 0 or KNOWN_SECRET.search(value) or NAMED_SECRET.search(before):
+        return True
+    digits = sum(c.isdigit() for c in value)
+    number = value.strip("(+")
+    if not re.fullmatch(r"[0-9\x20().-]+", number):
+        return False
+    if _is_national(value) or (digits <= 15 and NAMED_NUMBER.search(before)):
+        return True
+    return None if 9 <= digits <= 11 and GROUPED.fullmatch(number) else False
+
+
 def fit_boosted_trees(x: np.ndarray, y: np.ndarray, rounds: int = 40, depth: int = 3, rate: float = 0.3):
     """Gradient boosting for a 0/1 label; returns (start, trees), each tree a nested tuple."""
     cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 17)[1:-1])) for column in x.T]
@@ -181,10 +216,14 @@ def fit_pii(texts: list[str], precision: float = 0.98) -> PiiModel:
     for n, text in enumerate(texts):
         known = _covered(text, base_spans(text))
         for span in candidates(text):
-            value = text[span[1] : span[2]]
-            sure = known.find(1, span[1], span[2]) >= 0 or bool(KNOWN_SECRET.search(value))
-            rows[n % 2].append(features(text, span))
-            labels[n % 2].append(sure or bool(NAMED_SECRET.search(text[max(0, span[1] - 24) : span[1]])))
+            label = _label(text, span, known)
+            if label is not None:
+                rows[n % 2].append(features(text, span))
+                labels[n % 2].append(label)
+            bare = COUNTRY.sub("", text[span[1] : span[2]])
+            if label and _is_national(bare):  # the format tells without the words around it and the country code
+                rows[n % 2].append(features(f" {bare} ", ("number", 1, 1 + len(bare))))
+                labels[n % 2].append(True)
     x, y = np.array(rows[0], float), np.array(labels[0], float)
     if not len(x) or not len(rows[1]) or y.min() == y.max():
         return PiiModel()

@@ -221,6 +221,26 @@ def test_boosted_trees_learn_unseen_keys():
     assert pii.fit_pii([]).spans("a@b.cd") == [("email", 0, 6)]
 
 
+def test_national_numbers_are_found_however_many_a_corpus_holds():
+    """All numbers are made up for the test."""
+    rng = np.random.default_rng(8)
+    digits = lambda n: "".join(rng.choice(list("123456789"), n))
+    phone = lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"
+    ssn = lambda: f"{rng.integers(100, 600)}-{digits(2)}-{digits(4)}"
+    kinds = [
+        lambda: f"you can reach us at {phone()} all day",
+        lambda: f"her ssn is {ssn()} as filed",
+        lambda: f"call me on +1 {digits(3)} {digits(3)} {digits(4)} today",
+        lambda: f"the part {digits(12)} was made on 2024-10-{rng.integers(10, 28)} in town",
+    ]
+    model = pii.fit_pii([kinds[n // 2 % 4]() for n in range(400)])
+    for _ in range(20):
+        for number in (phone(), ssn()):
+            assert pii.redacted(f"see {number} ok", model.spans(f"see {number} ok")) == "see <number> ok"
+        plain = f"the part {digits(12)} was made on 2024-11-{rng.integers(10, 28)} in town"
+        assert model.spans(plain) == []
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(5)
     plain = ["".join(rng.choice(list("aeioustrnl"), rng.integers(2, 9))) for _ in range(4000)]
