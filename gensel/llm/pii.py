@@ -35,7 +35,13 @@ TOKENS = re.compile(r"(?<![^\s=:\"'])[A-Za-z0-9_/+.-]*[0-9][A-Za-z0-9_/+.-]{5,}|
 
 #: Formats of access keys that are public knowledge, and assignments to a password or the like.
 KNOWN_SECRET = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{16,}|xox[abp]-[0-9A-Za-z-]{10,}")
-NAMED_SECRET = re.compile(r"(?i)(password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?$")
+SECRET_NAMES = "password|passwd|pwd|secret|token|api_?key"
+ASSIGNED = rf"(?i)(?:{SECRET_NAMES})[\"']?\s*[=:]\s*"
+NAMED_SECRET = re.compile(ASSIGNED + r"[\"']?$")
+NAMED_VALUE = re.compile(ASSIGNED + r"[\"']?([^\s\"',;]+)")
+
+#: Every pattern needs a digit, an at sign, an equals sign or the name of a secret.
+WORTH_READING = f"[0-9@=]|(?i:{SECRET_NAMES})"
 
 #: National phone numbers (555 010-9999, 020 7946 0958), social security numbers, and words that announce either.
 NATIONAL = re.compile(
@@ -97,7 +103,8 @@ def _covered(text: str, spans: list[tuple[str, int, int]]) -> bytearray:
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """What might be personal data; spans may overlap."""
     spans = [("number", *m.span()) for m in NUMBERS.finditer(text)]
-    return spans + [("secret", *m.span()) for m in TOKENS.finditer(text) if not _is_national(m.group())]
+    spans += [("secret", *m.span()) for m in TOKENS.finditer(text) if not _is_national(m.group())]
+    return list(dict.fromkeys(spans + [("secret", *m.span(1)) for m in NAMED_VALUE.finditer(text)]))
 
 
 def features(text: str, span: tuple[str, int, int]) -> list[float]:
@@ -124,6 +131,7 @@ def features(text: str, span: tuple[str, int, int]) -> list[float]:
         after.isalnum(),
         _is_national(value),
         bool(NAMED_NUMBER.search(before)),
+        bool(NAMED_SECRET.search(before)),
     ]
 
 
@@ -238,15 +246,15 @@ def fit_pii(texts: list[str], precision: float = 0.98) -> PiiModel:
 
 
 def _worth_reading(text: Column) -> Column:
-    """The text where it may hold a span: every pattern needs a digit, an at sign or an equals sign."""
-    return F.when(text.rlike("[0-9@=]"), text)
+    """The text where it may hold a span."""
+    return F.when(text.rlike(WORTH_READING), text)
 
 
 def sample_texts(docs: DataFrame, rows: int = 4000, key: str = "doc_id", text: str = "text") -> list[str]:
     """At most ``rows`` texts that may hold personal data, chosen by a hash of the key."""
     total = docs.count()
     share = F.pmod(F.xxhash64(key), F.lit(1000)) < 1000 * min(1.0, 20 * rows / max(1, total))
-    found = docs.where(share & F.col(text).rlike("[0-9@=]")).select(F.col(text).alias("t")).limit(rows)
+    found = docs.where(share & F.col(text).rlike(WORTH_READING)).select(F.col(text).alias("t")).limit(rows)
     return sorted(found.toArrow().column("t").to_pylist())
 
 

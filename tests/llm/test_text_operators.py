@@ -241,6 +241,19 @@ def test_national_numbers_are_found_however_many_a_corpus_holds():
         assert model.spans(plain) == []
 
 
+def test_secrets_of_letters_only_are_found_after_their_name(spark):
+    """All secrets are made up for the test."""
+    rng = np.random.default_rng(9)
+    word = lambda: "".join(rng.choice(list("abcdefghijklm"), 12))
+    forms = ["password: {}", 'password = "{}"', 'password="{}"', "the token:{} was sent"]
+    plain = "see chapter-{0} of part 2024-{0}-draft and x={1} today"
+    texts = [forms[n // 4 % 4].format(word()) if n % 4 < 2 else plain.format(n, word()) for n in range(400)]
+    model = pii.fit_pii(texts)
+    clean = pii.redact(documents(spark, [f.format("correcthorse") for f in forms]), model)
+    assert [r["text"] for r in clean.orderBy("doc_id").collect()] == [f.format("<secret>") for f in forms]
+    assert model.spans(plain.format(7, "correcthorse")) == []
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(5)
     plain = ["".join(rng.choice(list("aeioustrnl"), rng.integers(2, 9))) for _ in range(4000)]
