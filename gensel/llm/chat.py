@@ -35,24 +35,41 @@ class Layout(NamedTuple):
 
 LAYOUTS = (
     Layout("turn_rows", (), ("role", "text"), (("role", "text"),)),
-    Layout("prompt", ("prompt",), ("completion",), (("'user'", "prompt"), ("'assistant'", "completion"))),
+    Layout(
+        "prompt",
+        ("prompt",),
+        ("system", "completion", "response", "answer"),
+        (
+            ("'system'", "system"),
+            ("'user'", "prompt"),
+            ("'assistant'", "completion"),
+            ("'assistant'", "response"),
+            ("'assistant'", "answer"),
+        ),
+    ),
     Layout(
         "instruction",
         ("instruction",),
-        ("system", "input", "output"),
-        (("'system'", "system"), ("'user'", "instruction"), ("'user'", "input"), ("'assistant'", "output")),
+        ("system", "input", "output", "response"),
+        (
+            ("'system'", "system"),
+            ("'user'", "instruction"),
+            ("'user'", "input"),
+            ("'assistant'", "output"),
+            ("'assistant'", "response"),
+        ),
     ),
     Layout(
         "messages",
         ("messages[].role",),
-        ("messages[].content",),
-        (("messages[].role", "messages[].content"),),
+        ("system", "messages[].content"),
+        (("'system'", "system"), ("messages[].role", "messages[].content"),),
     ),
     Layout(
         "shared_dialogue",
         ("conversations[].from",),
-        ("conversations[].value",),
-        (("conversations[].from", "conversations[].value"),),
+        ("system", "conversations[].value"),
+        (("'system'", "system"), ("conversations[].from", "conversations[].value"),),
     ),
 )
 
@@ -116,19 +133,37 @@ def _turns(layout: Layout, have: set[str]) -> Column:
     return F.concat(*parts)
 
 
+def _filled(layout: Layout, have: set[str]) -> Column:
+    """How many of the layout's fields hold a value, 0 if a required one doesn't; required fields weigh most."""
+    paths = sorted({*layout.required, *layout.optional} & have)
+    n = sum((_present(p).cast("int") for p in paths), F.lit(100 if layout.required else 0))
+    return F.when(_all(layout.required), n).otherwise(0)
+
+
+def _all(paths: Sequence[str]) -> Column:
+    held = F.lit(True)
+    for path in paths:
+        held = held & _present(path)
+    return held
+
+
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Adds ``layout`` (null: unknown) and ``turns``, an array of (role, text), null if unknown.
 
     Records of several layouts may share a table whose schema is the union of
-    theirs. No row is dropped. Input columns of the two names are replaced.
+    theirs. Where fields of several layouts are filled, the layout with the most
+    filled fields counts, and one with required fields before one without; the
+    other fields are ignored. No row is dropped. Input columns of the two names are replaced.
     """
     have = set(field_paths(records.schema))
     marked = records.withColumn("layout", F.lit(None).cast("string"))
     code = fingerprint(records, layouts)
     name, turns = F.lit(None).cast("string"), F.lit(None)
+    usable = []
     for layout in layouts:
         if not set(layout.required) <= have or not {p for _, p in layout.turns} & have:
             continue
+        usable.append(layout)
         optional = sorted(set(layout.optional) & have)
         texts = [
             ",".join(sorted({*layout.required, *some}))
@@ -140,6 +175,14 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
             fits = fits | (code == F.xxhash64(F.lit(text)))
         name = F.when(fits & name.isNull(), F.lit(layout.name)).otherwise(name)
         turns = F.when(fits & turns.isNull(), _turns(layout, have)).otherwise(turns)
+    filled = [_filled(x, have) for x in usable]
+    most = F.greatest(F.lit(0), F.lit(0), *filled)
+    best_name, best_turns = F.lit(None).cast("string"), F.lit(None)
+    for layout, n in reversed(list(zip(usable, filled, strict=True))):
+        best = (n > 0) & (n == most)
+        best_name = F.when(best, F.lit(layout.name)).otherwise(best_name)
+        best_turns = F.when(best, _turns(layout, have)).otherwise(best_turns)
+    name, turns = F.coalesce(name, best_name), F.coalesce(turns, best_turns)
     kind = "array<struct<role:string,text:string>>"
     return marked.withColumns({"layout": name, "turns": turns.cast(kind)})
 

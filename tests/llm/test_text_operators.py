@@ -221,6 +221,23 @@ def test_boosted_trees_learn_unseen_keys():
     assert pii.fit_pii([]).spans("a@b.cd") == [("email", 0, 6)]
 
 
+def test_fields_of_other_layouts_do_not_cost_a_record_its_turns(spark):
+    """All turns are made up for the test."""
+    kind = "array<struct<role:string,content:string>>"
+    said = "array<struct<from:string,value:string>>"
+    schema = f"id int, system string, text string, role string, input string, prompt string, response string, messages {kind}, conversations {said}"
+    data = [
+        (0, "be kind", None, None, None, None, None, [("user", "hi")], None),
+        (1, "be kind", "x", "y", "z", None, None, None, [("human", "hi")]),
+        (2, "be kind", "x", None, "z", "hi", "hello", None, None),
+        (3, None, "hi", "user", "z", None, None, None, None),
+    ]
+    found = chat.canonical_turns(spark.createDataFrame(data, schema)).orderBy("id").collect()
+    system, user = ("system", "be kind"), ("user", "hi")
+    turns = [[tuple(t) for t in r["turns"] or []] for r in found]
+    assert turns == [[system, user], [system, user], [system, user, ("assistant", "hello")], [user]]
+
+
 def test_national_numbers_are_found_however_many_a_corpus_holds():
     """All numbers are made up for the test."""
     rng = np.random.default_rng(8)
