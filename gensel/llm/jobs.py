@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gensel.llm import chat, language_model, licenses, mixing, packing, pii, quality, simhash, toxicity, vectors
+from gensel.llm import (
+    chat,
+    language_model,
+    licenses,
+    mixing,
+    packing,
+    pii,
+    prefix_trie,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+    vectors,
+    whitening,
+)
 from gensel.llm.common import stored, words_of
 
 
@@ -153,6 +167,25 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     )
 
 
+def count_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = token_counts.with_token_counts(table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What conversations share from their first turn on; ``conversations`` also names those without turns."""
+    return prefix_trie.prefix_trie(turns, others=conversations)
+
+
+def whiten_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    found = whitening.whiten(table(spark, base_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that the toxicity model accepts."""
     scored = toxicity.with_toxicity(docs, _toxicity_model(spark, base_dir, docs), score="_toxicity")
