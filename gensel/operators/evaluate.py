@@ -2,29 +2,33 @@
 
 The examples are split once by the name hash, cut from their lineage with a
 reliable checkpoint and kept in memory, so every fit reads the same rows and a
-lost executor only re-reads the checkpoint. Fits of distinct subsets run
-concurrently as separate Spark jobs (MLlib's gradient aggregation is itself
-distributed), and a subset fitted once is never fitted again. All candidates
-of a batch are then scored in one job: each test row carries one margin per
-candidate, exploded into (candidate, margin, label) and reduced by the exact
-grouped AUPR.
+lost executor only re-reads the checkpoint. The penalised logistic models of a
+batch are fitted together, so each pass over the training rows advances all of
+them, and a subset fitted once is never fitted again. Any other MLlib estimator
+is fitted once per subset, several at a time. All candidates of a batch are then
+scored in one job: each test row carries one score per candidate, exploded into
+(candidate, score, label) and reduced by the exact grouped AUPR.
 """
 
 from __future__ import annotations
 
-import threading
+import math
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import islice
 
 from pyspark import StorageLevel
+from pyspark.ml import Estimator
 from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gensel.operators import metrics as M
+from gensel.operators.batch_fit import BatchFitter, FitJob
 from gensel.operators.examples import ordered_subset, with_split
-from gensel.operators.model import FittedSubset, ModelParams, fit_subset, score_rows
+from gensel.operators.model import FittedEstimator, FittedSubset, ModelParams, fit_estimator
 from gensel.sources.roster import FeatureCatalog, TableFeatures
 
 SUBSET_BATCH = 1000  # subsets on the driver at a time when a table of them is scored
@@ -90,12 +94,11 @@ class SubsetEvaluator:
         self._prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self._prepared.where(F.col("_train")).drop("_train")
         self.test = self._prepared.where(~F.col("_train")).drop("_train")
-        self._memo: dict[tuple, FittedSubset] = {}
+        self._memo: dict[tuple, FittedSubset | FittedEstimator] = {}
         self._stored = features
         self._optima: list[tuple[FittedSubset, dict[str, float]]] = []
-        self._spread: dict[str, float] | None = None
+        self._fitter: BatchFitter | None = None
         self._scores: dict[str, dict] = {"aupr": {}, "auroc": {}, "rmse": {}}
-        self._lock = threading.Lock()
 
     def check_classes(self) -> None:
         """Fails with a clear message when a side of the split lacks a class."""
@@ -118,22 +121,29 @@ class SubsetEvaluator:
     def subset_key(self, subset: Iterable[str]) -> tuple:
         return tuple(ordered_subset(self.catalog, list(subset)))
 
-    def fit(self, subset: Iterable[str]) -> FittedSubset:
-        key = self.subset_key(subset)
-        with self._lock:
-            hit = self._memo.get(key)
-        if hit is not None:
-            return hit
-        self.check_classes()
-        fitted = self._known_optimum(key)
-        if fitted is None:
-            fitted = fit_subset(self.train, key, self.label, self.params, self.train_counts)
-            self._remember_optimum(fitted)
-        with self._lock:
-            self._memo.setdefault(key, fitted)
-        return fitted
-
-    def _known_optimum(self, key: tuple) -> FittedSubset | None:
+    def fit(self, subset: Iterable[str]) -> FittedSubset | FittedEstimator:
+        return self.fit_many([subset])[0]
+
+    def fit_many(self, subsets: Sequence[Iterable[str]]) -> list:
+        """The model of each subset; every distinct one is fitted once."""
+        keys = [self.subset_key(s) for s in subsets]
+        todo = [k for k in dict.fromkeys(keys) if k not in self._memo]
+        if todo:
+            self.check_classes()
+            # Only models of earlier calls are reused, in the order in which they were fitted.
+            known = {k: model for k in todo if (model := self._known(k)) is not None}
+            self._memo.update(known)
+            self._fit_new([k for k in todo if k not in known])
+        return [self._memo[k] for k in keys]
+
+    def _fit_new(self, keys: list[tuple]) -> None:
+        if keys and self._fitter is None:
+            self._fitter = BatchFitter(self.train, self._stored, self.label)
+        found = self._fitter.fit([FitJob(k, self.params) for k in keys]) if keys else []
+        self._memo.update(zip(keys, (model for model, _ in found), strict=True))
+        self._optima += found
+
+    def _known(self, key: tuple) -> FittedSubset | None:
         """An earlier model that is this subset's optimum too.
 
         The penalty keeps a weight at zero while its gradient stays below the
@@ -141,38 +151,13 @@ class SubsetEvaluator:
         its nonzero features and, beside them, only features whose gradient is
         clearly below that bound.
         """
-        bound = 0.98 * self.params.reg_param * self.params.elastic_net_param
-        with self._lock:
-            optima = list(self._optima)
-        for model, gradient in optima:
+        bound = 0.999 * self.params.reg_param * self.params.elastic_net_param
+        for model, gradient in self._optima:
             weights = {f: w for f, w in zip(model.features, model.coefficients) if w != 0.0}
             if weights.keys() <= set(key) and all(gradient[f] < bound for f in key if f not in weights):
                 return FittedSubset(key, model.intercept, tuple(weights.get(f, 0.0) for f in key))
         return None
 
-    def _remember_optimum(self, fitted: FittedSubset) -> None:
-        """Stores the loss gradient at the model for all scaled features, from one pass over the training rows."""
-        features = self._stored
-        if self._spread is None:
-            row = self.train.agg(*[F.stddev_samp(f).alias(f) for f in features]).first() if features else {}
-            self._spread = {f: row[f] or 0.0 for f in features}
-        error = 1 / (1 + F.exp(-F.col("_m"))) - F.col(self.label)
-        rows = self.train.select(self.label, fitted.margin().alias("_m"), *features)
-        sums = rows.agg(*[F.avg(error * F.col(f)).alias(f) for f in features]).first() if features else {}
-        gradient = {f: abs(sums[f]) / self._spread[f] if self._spread[f] else 0.0 for f in features}
-        with self._lock:
-            self._optima.append((fitted, gradient))
-
-    def fit_many(self, subsets: Sequence[Iterable[str]]) -> list[FittedSubset]:
-        """Fits every distinct subset once, up to ``parallelism`` at a time."""
-        keys = [self.subset_key(s) for s in subsets]
-        todo = [k for k in dict.fromkeys(keys) if k not in self._memo]
-        if todo:
-            self.check_classes()
-            with ThreadPoolExecutor(max_workers=min(self.parallelism, len(todo))) as pool:
-                list(pool.map(self.fit, todo))
-        return [self._memo[k] for k in keys]
-
     @property
     def n_fits(self) -> int:
         """Models that were fitted, not taken from another subset."""
@@ -182,12 +167,13 @@ class SubsetEvaluator:
 
     def scored_test_rows(self, subset: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
         """Test rows with margin, probability and prediction of the subset's model."""
-        fitted = self.fit(subset)
-        return score_rows(self.test, fitted, [*keep, self.label])
+        return self.fit(subset).scored(self.test, [*keep, self.label])
 
-    def _exploded_margins(self, fitted: Sequence[FittedSubset], by: Sequence[str]) -> DataFrame:
+    def _exploded_scores(self, fitted: Sequence[FittedSubset], by: Sequence[str]) -> DataFrame:
+        """One row per test row and candidate: its margin and the 0/1 prediction."""
         margins = F.array(*[f.margin() for f in fitted])
-        return self.test.select(*by, self.label, F.posexplode(margins).alias("_candidate", "_margin"))
+        rows = self.test.select(*by, self.label, F.posexplode(margins).alias("_candidate", "_margin"))
+        return rows.withColumn("_prediction", (F.col("_margin") > 0).cast("int"))
 
     def aupr_many(self, subsets: Sequence[Iterable[str]], by: Sequence[str] = ()) -> list:
         """Exact test AUPR of each subset, in input order (one value or a per-group dict)."""
@@ -217,8 +203,8 @@ class SubsetEvaluator:
         fitted = self.fit_many(subsets)
         values = self._scores.setdefault(f"evaluator {evaluator.uid}", {})
 
-        def score(model: FittedSubset) -> float:
-            rows = score_rows(self.test, model, [self.label]).withColumnRenamed("margin", "rawPrediction")
+        def score(model: FittedSubset | FittedEstimator) -> float:
+            rows = model.scored(self.test, [self.label]).withColumnRenamed("margin", "rawPrediction")
             return evaluator.evaluate(rows.withColumn("prediction", F.col("prediction").cast("double")))
 
         todo = {f.signature: f for f in fitted if f.signature not in values}
@@ -234,7 +220,7 @@ class SubsetEvaluator:
         by_key = {f.signature: f for f in fitted}
         for start in range(0, len(uniq), SCORE_CHUNK):
             chunk = uniq[start:start + SCORE_CHUNK]
-            long = self._exploded_margins([by_key[k] for k in chunk], by)
+            long = self._exploded_scores([by_key[k] for k in chunk], by)
             buckets = M.auto_buckets(self.n_test * len(chunk))
             res = area(long, "_margin", self.label, ["_candidate", *by], buckets).collect()
             for r in res:
@@ -253,12 +239,51 @@ class SubsetEvaluator:
         by_key = {f.signature: f for f in fitted}
         for start in range(0, len(uniq), SCORE_CHUNK):
             chunk = uniq[start:start + SCORE_CHUNK]
-            long = self._exploded_margins([by_key[k] for k in chunk], ()).withColumn(
-                "_prediction", (F.col("_margin") > 0).cast("int")
-            )
+            long = self._exploded_scores([by_key[k] for k in chunk], ())
             for r in M.hard_prediction_metrics(long, "_prediction", self.label, ["_candidate"]).collect():
                 values[chunk[r["_candidate"]]] = r["rmse"]
         return [values.get(f.signature) for f in fitted]
 
     def aupr(self, subset: Iterable[str]) -> float:
         return self.aupr_many([subset])[0]
+
+
+class EstimatorEvaluator(SubsetEvaluator):
+    """Scores feature subsets with the caller's own MLlib classifier or regressor.
+
+    A test row's score is the probability of label 1, or what a regressor
+    predicts. The empty subset scores all rows alike.
+    """
+
+    def __init__(self, examples: DataFrame, catalog: FeatureCatalog | TableFeatures, estimator: Estimator, **settings):
+        super().__init__(examples, catalog, **settings)
+        self.estimator = estimator
+
+    def _fit_new(self, keys: list[tuple]) -> None:
+        def fit(key: tuple) -> FittedSubset | FittedEstimator:
+            if key:
+                return fit_estimator(self.train, key, self.label, self.estimator)
+            n_neg, n_pos = self.train_counts
+            return FittedSubset((), math.log(n_pos / n_neg), ())
+
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            found = list(pool.map(fit, keys))
+        self._memo.update(zip(keys, found, strict=True))
+        self._optima += [(model, {}) for model in found]
+
+    def _known(self, key: tuple) -> FittedEstimator | None:
+        """An earlier tree that this subset grows too.
+
+        A tree takes the best split among all features. Without those that it
+        never split on, it therefore grows the same.
+        """
+        for tree, _ in self._optima:
+            if isinstance(tree, FittedEstimator) and isinstance(tree.model, DecisionTreeRegressionModel):
+                used = {tree.features[i] for i in tree.model.featureImportances.indices.tolist()}
+                if used <= set(key) <= set(tree.features):
+                    return tree
+        return None
+
+    def _exploded_scores(self, fitted: Sequence[FittedSubset | FittedEstimator], by: Sequence[str]) -> DataFrame:
+        rows = [f.scored(self.test, [*by, self.label]).withColumn("_candidate", F.lit(i)) for i, f in enumerate(fitted)]
+        return reduce(DataFrame.unionAll, rows).withColumnsRenamed({"margin": "_margin", "prediction": "_prediction"})

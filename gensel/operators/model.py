@@ -1,19 +1,20 @@
-"""The penalised logistic model: fitting with MLlib and scoring with column arithmetic.
+"""Fitted models: the penalised logistic one and those of any MLlib estimator.
 
-The model minimises mean log-loss + regParam * (alpha * L1 + (1 - alpha) / 2 * L2)
-on features scaled to unit training standard deviation, intercept unpenalised,
-which is MLlib's binomial ``LogisticRegression`` with standardisation on. The
-defaults are 0.3 and 0.8, a strong L1 penalty that zeroes weak features.
+The penalised model minimises mean log-loss + regParam * (alpha * L1 +
+(1 - alpha) / 2 * L2) on features scaled to unit training standard deviation,
+intercept unpenalised, like MLlib's binomial ``LogisticRegression`` with
+standardisation on. The defaults are 0.3 and 0.8, a strong L1 penalty that zeroes
+weak features. :mod:`gensel.operators.batch_fit` fits it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,35 +52,8 @@ class FittedSubset:
                 expr = expr + F.col(name).cast("double") * F.lit(float(w))
         return expr
 
-
-def fit_subset(train: DataFrame, features: Sequence[str], label: str, params: ModelParams,
-               class_counts: tuple[int, int]) -> FittedSubset:
-    """Fits the model on ``train`` using only ``features``.
-
-    An empty subset fits the intercept alone, whose optimum is the log-odds of
-    the training labels; no solver run is needed (a zero-width vector would
-    make MLlib fail).
-    """
-    features = tuple(features)
-    n_neg, n_pos = class_counts
-    if not features:
-        return FittedSubset((), math.log(n_pos / n_neg), ())
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
-        train.select(*features, F.col(label).cast("double").alias("_label"))
-    )
-    lr = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_label",
-        maxIter=params.max_iter,
-        regParam=params.reg_param,
-        elasticNetParam=params.elastic_net_param,
-        tol=params.tol,
-        standardization=True,
-        fitIntercept=True,
-        family="binomial",
-    )
-    model = lr.fit(assembled)
-    return FittedSubset(features, float(model.intercept), tuple(float(w) for w in model.coefficients))
+    def scored(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return score_rows(df, self, keep)
 
 
 def score_rows(df: DataFrame, fitted: FittedSubset, keep: Sequence[str]) -> DataFrame:
@@ -91,3 +65,41 @@ def score_rows(df: DataFrame, fitted: FittedSubset, keep: Sequence[str]) -> Data
         (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).alias("probability"),
         (F.col("margin") > 0).cast("int").alias("prediction"),
     )
+
+
+@dataclass(frozen=True)
+class FittedEstimator:
+    """A fitted MLlib model and the features it was fitted on."""
+
+    features: tuple
+    model: Model
+
+    @property
+    def signature(self) -> tuple:
+        return self.features, self.model.uid
+
+    def scored(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Adds the score as ``margin`` and ``probability``, and the 0/1 prediction, to the kept columns.
+
+        The score is the probability of label 1, failing that the raw
+        prediction for it, failing that the prediction.
+        """
+        rows = self.model.transform(_assembled(df, self.features, keep))
+        score = F.col("prediction")
+        for column in ("rawPrediction", "probability"):
+            if column in rows.columns:
+                score = vector_to_array(column)[1]
+        label = (F.col("prediction") > 0.5).cast("int").alias("prediction")
+        return rows.select(*keep, score.alias("margin"), score.alias("probability"), label)
+
+
+def _assembled(df: DataFrame, features: Sequence[str], keep: Sequence) -> DataFrame:
+    rows = VectorAssembler(inputCols=list(features), outputCol="_features").transform(df)
+    return rows.select(*keep, "_features")
+
+
+def fit_estimator(train: DataFrame, features: Sequence[str], label: str, estimator: Estimator) -> FittedEstimator:
+    """Fits a copy of the caller's estimator, with its settings, on some features."""
+    own = estimator.copy({estimator.featuresCol: "_features", estimator.labelCol: "_label"})
+    rows = _assembled(train, features, [F.col(label).cast("double").alias("_label")])
+    return FittedEstimator(tuple(features), own.fit(rows))

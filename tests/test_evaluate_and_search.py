@@ -1,11 +1,17 @@
 """Subset fitness, the one-feature rule, and a small seeded search."""
 
+import math
+
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from gensel.operators import metrics as M
+from gensel.operators.batch_fit import BatchFitter, FitJob
 from gensel.operators.evaluate import SubsetEvaluator
+from gensel.operators.model import ModelParams
 from gensel.operators.selector import GeneticSelector, SearchSettings
 from gensel.plans.common import examples
 
@@ -144,15 +150,45 @@ def test_fit_meets_elastic_net_optimality(ev):
             assert abs(g) <= 0.24 + 2e-3
 
 
-def test_reused_optima_equal_fresh_fits(ev):
-    from gensel.operators.model import fit_subset
+def mllib_fit(rows, features, params):
+    """Weights and intercept of MLlib's own solver."""
+    lr = LogisticRegression(maxIter=500, tol=1e-12, regParam=params.reg_param, elasticNetParam=params.elastic_net_param)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    model = lr.fit(assembled.select("features", F.col("label").cast("double").alias("label")))
+    return [*model.coefficients, model.intercept]
+
+
+def test_models_fitted_together_equal_mllib(ev):
+    names = ev.catalog.model_features
+    some = F.col("Speed") % 3 != 0
+    fitter = BatchFitter(ev.train, names, "label", [F.lit(True), some])
+    weak = ModelParams(reg_param=0.01)
+    jobs = [FitJob(tuple(names), weak), FitJob(tuple(names[3:20]), weak, 1), FitJob(tuple(names[:9]), ModelParams(0.0)),
+            FitJob((), weak), FitJob(tuple(names), ModelParams(0.1, 0.0), 1)]
+    for job, (model, _) in zip(jobs, fitter.fit(jobs), strict=True):
+        if job.features:
+            want = mllib_fit(ev.train.where(some) if job.rows else ev.train, job.features, job.params)
+            assert [*model.coefficients, model.intercept] == pytest.approx(want, abs=1e-4)
+        else:
+            n_neg, n_pos = ev.train_counts
+            assert model.intercept == pytest.approx(math.log(n_pos / n_neg))
 
+
+def test_a_generation_takes_few_passes(ev):
+    names = ev.catalog.model_features
+    fitter = BatchFitter(ev.train, names, "label")
+    before = fitter.passes
+    fitter.fit([FitJob(tuple(names[i:]), ModelParams(reg_param=0.05)) for i in range(20)])
+    assert fitter.passes - before <= 12
+
+
+def test_reused_optima_equal_fresh_fits(ev):
     names = ev.catalog.model_features
     subsets = [names, names[3:26], names[:12], names[10:], names[::2], names[1::2]]
-    for shared in ev.fit_many(subsets):
-        fresh = fit_subset(ev.train, shared.features, "label", ev.params, ev.train_counts)
-        assert shared.coefficients == pytest.approx(fresh.coefficients, abs=2e-4)
-        assert shared.intercept == pytest.approx(fresh.intercept, abs=2e-2)
+    for subset in subsets:
+        shared = ev.fit(subset)
+        fresh = mllib_fit(ev.train, shared.features, ev.params)
+        assert [*shared.coefficients, shared.intercept] == pytest.approx(fresh, abs=1e-4)
 
 
 def test_only_the_named_features_are_stored(spark, data_root):
@@ -164,7 +200,6 @@ def test_only_the_named_features_are_stored(spark, data_root):
 def test_search_over_another_table_with_the_callers_functions(spark, tmp_path):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    from gensel.operators.model import ModelParams
     from gensel.operators.selector import SearchFunctions
     from gensel.sources.roster import TableFeatures
 
