@@ -40,6 +40,22 @@ class DegenerateSplitError(ValueError):
     """Raised when a side of the split lacks a class, which leaves the score undefined."""
 
 
+def held(prepared: DataFrame, rows: int) -> DataFrame:
+    """Keeps rows in memory for the many passes that follow.
+
+    A task gets about ``ROWS_PER_TASK`` of them, so small tables are not cut into
+    tiny tasks whose scheduling dominates, and large ones use the cluster.
+    """
+    current = prepared.rdd.getNumPartitions()
+    parallel = prepared.sparkSession.sparkContext.defaultParallelism
+    target = max(-(-rows // ROWS_PER_TASK), min(current, parallel) if rows > ROWS_PER_TASK else 1)
+    if target > current:
+        prepared = prepared.repartition(target)
+    elif target < current:
+        prepared = prepared.coalesce(target)
+    return prepared.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class SubsetEvaluator:
     """Scores feature subsets of one examples table on one fixed split."""
 
@@ -80,18 +96,7 @@ class SubsetEvaluator:
         self.n_test = counts.get((False, 0), 0) + counts.get((False, 1), 0)
         self.train_counts = (counts.get((True, 0), 0), counts.get((True, 1), 0))
         self.test_counts = (counts.get((False, 0), 0), counts.get((False, 1), 0))
-        # Size the partitions once for the many fits that follow: about
-        # ROWS_PER_TASK rows per task, so small tables are not cut into tiny
-        # tasks whose scheduling dominates, and large ones use the cluster.
-        current = prepared.rdd.getNumPartitions()
-        parallel = prepared.sparkSession.sparkContext.defaultParallelism
-        rows = self.n_train + self.n_test
-        target = max(-(-rows // ROWS_PER_TASK), min(current, parallel) if rows > ROWS_PER_TASK else 1)
-        if target > current:
-            prepared = prepared.repartition(target)
-        elif target < current:
-            prepared = prepared.coalesce(target)
-        self._prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        self._prepared = held(prepared, self.n_train + self.n_test)
         self.train = self._prepared.where(F.col("_train")).drop("_train")
         self.test = self._prepared.where(~F.col("_train")).drop("_train")
         self._memo: dict[tuple, FittedSubset | FittedEstimator] = {}
@@ -259,6 +264,14 @@ class EstimatorEvaluator(SubsetEvaluator):
         super().__init__(examples, catalog, **settings)
         self.estimator = estimator
 
+    def fit(self, subset: Iterable[str]) -> FittedSubset | FittedEstimator:
+        """The subset's own model; scores may come from an earlier one that predicts the same."""
+        found = super().fit(subset)
+        key = self.subset_key(subset)
+        if found.features != key:
+            found = self._memo[key] = fit_estimator(self.train, key, self.label, self.estimator)
+        return found
+
     def _fit_new(self, keys: list[tuple]) -> None:
         def fit(key: tuple) -> FittedSubset | FittedEstimator:
             if key:

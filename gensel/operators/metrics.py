@@ -52,22 +52,20 @@ def curve_points(
     label: str,
     by: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    times: str | None = None,
 ) -> DataFrame:
     """One row per (group, distinct score): p, n, tp, fp, p_total, n_total, precision, previous.
 
-    Rows with a NULL score or label are ignored.
+    Rows with a NULL score or label are ignored. ``times`` names a column that
+    says how often each row counts (default: once).
     """
     by = list(by)
     base = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
     if buckets is None:
         buckets = auto_buckets(base.count())
-    grouped = (
-        base.groupBy(*by, score)
-        .agg(
-            F.sum(F.col(label).cast("long")).alias("p"),
-            (F.count(F.lit(1)) - F.sum(F.col(label).cast("long"))).alias("n"),
-        )
-    )
+    weight = F.col(times).cast("long") if times else F.lit(1).cast("long")
+    positive = F.col(label).cast("long") * weight
+    grouped = base.groupBy(*by, score).agg(F.sum(positive).alias("p"), F.sum(weight - positive).alias("n"))
     grouped = _with_bucket(grouped, score, buckets)
 
     desc = F.col(score).desc()
@@ -124,13 +122,19 @@ def curve_points(
 
 
 def area_under_pr(
-    df: DataFrame, score: str, label: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
+    df: DataFrame,
+    score: str,
+    label: str,
+    by: Sequence[str] = (),
+    buckets: int = DEFAULT_BUCKETS,
+    times: str | None = None,
 ) -> DataFrame:
     """Exact trapezoid AUPR per group: (by..., n_pos, n_neg, aupr, n_points).
 
-    NULL when a group has no positive; 1 when it has no negative.
+    NULL when a group has no positive; 1 when it has no negative. ``times`` is as
+    in :func:`curve_points`.
     """
-    pts = curve_points(df, score, label, by, buckets)
+    pts = curve_points(df, score, label, by, buckets, times)
     term = F.try_divide(F.col("p"), F.col("p_total")) * (F.col("precision") + F.col("previous")) / 2
     return pts.groupBy(*by).agg(
         F.max("p_total").alias("n_pos"),

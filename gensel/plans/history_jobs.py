@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gensel.operators import history_reports as H
 from gensel.plans.common import dataset_path, read_table
 from gensel.sources import history as S
+from gensel.sources.history_states import HistoryStates
 
 
 def _history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,9 +110,10 @@ def log_generation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_history_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's history as old-format log lines; also writes one text file per run."""
-    lines = S.export_history_log(_history(spark, base_dir))
-    path = dataset_path(spark, base_dir, "history_logs")
-    S.write_history_logs(lines, path)
+    table = dataset_path(spark, base_dir, "history_log_lines")
+    S.export_history_log(_history(spark, base_dir)).write.mode("overwrite").parquet(table)
+    lines = spark.read.parquet(table)
+    S.write_history_logs(lines, dataset_path(spark, base_dir, "history_logs"))
     return lines
 
 
@@ -124,3 +128,33 @@ def search_cost_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model fits, memo hits and wall time of every generation, to size searches before launching them."""
     runs, times = (read_table(spark, base_dir, name) for name in ("search_runs", "generation_times"))
     return H.search_cost(_history(spark, base_dir), runs, times)
+
+
+def history_at_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every run as the history stood after each monthly load of logged scores.
+
+    The months are loaded in order into a history that keeps all its states, which
+    stay readable by month.
+    """
+    scores = read_table(spark, base_dir, "candidate_scores")
+    number = (F.year("logged_at") * 100 + F.month("logged_at")).alias("n")
+    states = HistoryStates(spark, dataset_path(spark, base_dir, f"history_states/{uuid.uuid4().hex}"))
+    months = [r["n"] for r in scores.select(number).distinct().orderBy("n").collect()]
+    for n in months:
+        states.load(scores.where(number == n), n)
+    if not months:
+        return spark.createDataFrame([], "month date, run_id bigint, n_candidates bigint, n_new bigint, best_fitness double")
+    counts = states.all_states().groupBy("n", "run_id").agg(
+        F.count("*").alias("n_candidates"), F.count_if(number == F.col("n")).alias("n_new"), F.max("fitness").alias("best_fitness")
+    )
+    # A run's state after a load holds until the next load that brings the run rows.
+    following = F.lead("n").over(Window.partitionBy("run_id").orderBy("n"))
+    lasting = F.filter(F.array(*map(F.lit, months)), lambda m: (m >= F.col("n")) & (F.isnull("next") | (m < F.col("next"))))
+    held = counts.withColumn("next", following).withColumn("m", F.explode(lasting))
+    return held.select(
+        F.make_date(F.floor(F.col("m") / 100).cast("int"), F.col("m") % 100, F.lit(1)).alias("month"),
+        "run_id",
+        "n_candidates",
+        F.when(F.col("m") == F.col("n"), F.col("n_new")).otherwise(0).alias("n_new"),
+        "best_fitness",
+    )

@@ -98,14 +98,14 @@ def copy_stage(spark, staging_path: str, history_path: str) -> None:
 
 # -- old text logs -------------------------------------------------------------
 
-_HEADER = r"(?i)^generation ([0-9]+):$"
-_CANDIDATE = r"^\[([01](, [01])*)\] ---> ([0-9]+(\.[0-9]+)?)$"
+_HEADER = r"(?i)\Ageneration ([0-9]+):\z"
+_CANDIDATE = r"\A\[([01](, [01])*)\] ---> ([0-9]+(\.[0-9]+)?)\z"
 _LOG_POPULATION = r"log_ga_([0-9]+)_([0-9]+)_([0-9]+)\.txt$"
 _BLOCK = 4096  # lines per block when matching lines to the header above them
 
 
 def _classified_log_lines(lines: DataFrame) -> DataFrame:
-    clean = F.trim(F.regexp_replace(F.col("line"), "\r$", ""), F.lit(" "))
+    clean = F.trim(F.regexp_replace(F.col("line"), r"\r\z", ""), F.lit(" "))
     df = lines.select("log_name", "line_no", clean.alias("text"))
     return df.select(
         "log_name",

@@ -137,11 +137,6 @@ def parse_roster(lines: DataFrame, catalog: FeatureCatalog) -> tuple[DataFrame,
     return typed, quarantine
 
 
-def valid_records(lines: DataFrame, catalog: FeatureCatalog) -> DataFrame:
-    """Only the typed valid records of :func:`parse_roster`."""
-    return parse_roster(lines, catalog)[0]
-
-
 def write_roster_tables(
     lines: DataFrame, catalog: FeatureCatalog, typed_path: str, quarantine_path: str
 ) -> tuple[str, str]:

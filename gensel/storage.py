@@ -45,6 +45,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers n of the folders ``<path>/n=<n>`` whose write finished, ascending; none if the path is missing.
+
+    A write that Spark finishes leaves a ``_SUCCESS`` file. So a folder without one
+    belongs to a write that still runs or was stopped.
+    """
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    names = [f.getPath().getName() for f in found]
+    return sorted(int(n[2:]) for n in names if n.startswith("n=") and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Creates an empty marker file."""
     jvm = spark.sparkContext._jvm

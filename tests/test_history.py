@@ -128,6 +128,15 @@ def test_parse_quarantines_and_segments(spark):
     assert sorted(r["line_no"] for r in bad.collect()) == [1, 8]
 
 
+def test_lines_with_odd_ends_are_quarantined(spark):
+    # Made-up lines: one carriage return ends a line, anything more is part of it.
+    text = ["GENERATION 1:", *["[1, 0] ---> 0.5" + end for end in ("\r", "\r\r", "\u0085", "\u2028", "\n", " \r")]]
+    log = spark.createDataFrame([("w/log_ga_2_1_10.txt", i + 1, t) for i, t in enumerate(text)], "log_name string, line_no bigint, line string")
+    parsed, bad = HS.parse_search_logs(log)
+    assert parsed.count() == 2
+    assert sorted(r["line_no"] for r in bad.collect()) == [3, 4, 5, 6]
+
+
 SCORE = "run_id long, generation int, candidate int, mask array<int>, fitness double, logged_at timestamp"
 
 
