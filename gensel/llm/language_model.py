@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gensel.llm.common import stored
+from gensel.llm.common import bucketed, stored
 
 #: The end of a text; no word holds it.
 END = b"\n"
@@ -227,7 +227,7 @@ def _frequent(docs: DataFrame, tasks: int) -> dict[int, int]:
 
     if tasks == 1:
         return {}
-    sample = docs.select("t").sample(0.02 if tasks > 20 else 0.2, seed=1)
+    sample = docs.select("t").sample(0.1, seed=1)
     found = stored(sample.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "frequent")
     total = found.agg(F.sum("n")).first()[0] or 0
     large = found.where(F.col("n") > F.lit(total / tasks)).collect()
@@ -246,7 +246,7 @@ def score_texts(
     alone. Rows that repeat a key are scored one by one. ``task_bytes`` is the
     text whose words one task seats and scores.
     """
-    admitted = F.coalesce(learn, F.lit(False)).alias("learn")
+    spark, admitted = docs.sparkSession, F.coalesce(learn, F.lit(False)).alias("learn")
     docs = docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t"), admitted)
     tasks = int((docs.agg(F.sum(F.octet_length("t"))).first()[0] or 0) // task_bytes) + 1
     split = _frequent(docs, tasks)
@@ -257,7 +257,7 @@ def score_texts(
         def dealt() -> Iterator[pd.DataFrame]:
             codes, lengths, admitted, keys, nulls, rows = (np.concatenate(x) for x in zip(*held, strict=True))
             head = _packed(keys, nulls, lengths)
-            yield pd.DataFrame({"task": [-1], "chunk": rows[:1], "data": [head]})
+            yield pd.DataFrame({"task": -1 - rows[:1], "chunk": rows[:1], "data": [head]})
             for task, data in _deal(codes, lengths, admitted, tasks, split):
                 yield pd.DataFrame({"task": [task], "chunk": rows[:1], "data": [data]})
 
@@ -273,7 +273,7 @@ def score_texts(
             yield from dealt()
 
     def gather(frame: pd.DataFrame) -> Restaurants:
-        frame = frame[frame["chunk"] >= 0].sort_values("chunk")
+        frame = frame.sort_values("chunk")
         return Restaurants(int(frame["task"].iloc[0]), list(frame["data"]), split)
 
     def ask(frame: pd.DataFrame) -> pd.DataFrame:
@@ -308,7 +308,9 @@ def score_texts(
 
     numbered = docs.select("t", "learn", F.coalesce("k", F.lit(0)).alias("k"), F.isnull("k").alias("none"))
     numbered = numbered.withColumn("row", F.monotonically_increasing_id())
-    dealt = stored(numbered.mapInPandas(deal, "task long, chunk long, data binary"), "dealt-words")
+    # The words are shuffled once; both passes then find those of a task in one place.
+    dealt = numbered.mapInPandas(deal, "task long, chunk long, data binary")
+    dealt = bucketed(dealt, "dealt-words", "task", max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     words = dealt.where("task >= 0")
     asked = stored(words.groupBy("task").applyInPandas(ask, "task long, part long, data binary"), "tables")
     kinds = "task long, part long, data binary, seen long, types long, guests long, tables long"
@@ -317,9 +319,9 @@ def score_texts(
     n_train, n_types, guests, tables = map(int, sums)
     rate = float(np.log10(n_train + n_types + 1))
 
-    def score(frame: pd.DataFrame) -> pd.DataFrame:
+    def score(frame: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         own = gather(frame)
-        told = {-1 - c: _unpacked(d) for c, d in zip(frame["chunk"], frame["data"], strict=True) if c < 0}
+        told = {p: _unpacked(d) for p, d in zip(replies["part"], replies["data"], strict=True)}
         found = []
         for kind, (names, _, _) in enumerate(own.sums()):
             sums, part = np.zeros((3 - kind, len(names))), (names % np.uint64(tasks)).astype(np.int64)
@@ -331,7 +333,7 @@ def score_texts(
         chance = np.log10(own.chances(root, split_sums))[own.run]
         seen = seen[own.word][own.up][own.run]
         out, at = [], 0
-        for chunk, row in zip(sorted(c for c in frame["chunk"] if c >= 0), own.rows, strict=True):
+        for chunk, row in zip(sorted(frame["chunk"]), own.rows, strict=True):
             rows, place = np.unique(row >> 1, return_inverse=True)
             part = slice(at, at + len(row))
             known = np.bincount(place, seen[part] > 0).astype(np.int32)
@@ -357,8 +359,8 @@ def score_texts(
             }
         )
 
-    replies = answers.where("task >= 0").select("task", (-1 - F.col("part")).alias("chunk"), "data")
-    scored = words.unionAll(replies).groupBy("task").applyInPandas(score, "chunk long, data binary, head boolean")
-    heads = dealt.where("task = -1").select("chunk", "data", F.lit(True).alias("head"))
+    replies = answers.where("task >= 0").select("task", "part", "data")
+    scored = words.groupBy("task").cogroup(replies.groupBy("task")).applyInPandas(score, "chunk long, data binary, head boolean")
+    heads = dealt.where("task < 0").select("chunk", "data", F.lit(True).alias("head"))
     schema = f"`{key}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return scored.unionAll(heads).groupBy("chunk").applyInPandas(total, schema)
