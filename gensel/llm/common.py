@@ -12,6 +12,13 @@ from gensel.storage import work_path
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
 def ascii_lower(column: Column) -> Column:
     """Lower-cases A-Z only, so that no other letter changes its length."""
     return F.translate(column, UPPER, UPPER.lower())

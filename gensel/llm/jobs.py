@@ -39,8 +39,8 @@ def fold(key: str, folds: int) -> Column:
 
 
 def vocabulary() -> str:
-    """The BPE rank file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The tokenizer that packing uses, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _toxicity_model(spark: SparkSession, base_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
@@ -215,5 +215,5 @@ def mix_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def pack_mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The token pieces of all documents with their places in sequences."""
-    return packing.pack_documents(docs, vocabulary())
+    """The token pieces of all documents, with their ids and their places in sequences."""
+    return packing.pack_documents(docs, vocabulary(), with_ids=True)

@@ -11,10 +11,10 @@ of its length.
 
 from __future__ import annotations
 
-import base64
-import os
+import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gensel.llm.common import stored
+from gensel.llm.common import byte_letters, stored
 
 #: How byte-level BPE vocabularies of this family split text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,13 +32,28 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHUNK = 16_384
 
 
+#: Spaces in a row that the fast encoder takes at most; a text with more goes to the slower one.
+MANY_SPACES = 500_000
+
+
 @lru_cache(maxsize=2)
-def _encoder(ranks: bytes):
+def _encoder(definition: str) -> Callable[[str], list[int]]:
+    """Encodes like the tokenizer of ``definition``; its special strings are one token each."""
     import tiktoken
+    from tokenizers import Tokenizer
+
+    spec, letters = json.loads(definition), byte_letters()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(letters[c] for c in t): n for t, n in spec["model"]["vocab"].items() if t not in special}
+    fast = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    slow, spaces = Tokenizer.from_str(definition), re.compile(rf"\s{{{MANY_SPACES}}}")
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= MANY_SPACES and spaces.search(text):
+            return slow.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all", disallowed_special=())
 
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return encode
 
 
 def token_pieces(
@@ -52,16 +67,16 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenizes whole texts and cuts those longer than ``capacity``.
 
-    ``vocabulary`` is a local file of byte-level BPE ranks. Returns ``key,
+    ``vocabulary`` is the local definition file of a byte-level BPE tokenizer. Returns ``key,
     piece, start, length, ids_crc32`` and, if asked for, ``ids``. A cut
     document's first piece takes what is left over. A null text counts as empty
     and gives the end token alone.
     """
-    with open(vocabulary, "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    with open(vocabulary, encoding="utf-8") as f:
+        definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(ranks.value).encode_ordinary
+        encode = _encoder(definition.value)
         for batch in batches:
             rows = []
             for name, value in zip(batch["k"], batch["t"], strict=True):

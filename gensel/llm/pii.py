@@ -43,6 +43,12 @@ NAMED_VALUE = re.compile(ASSIGNED + r"[\"']?([^\s\"',;]+)")
 #: Every pattern needs a digit, an at sign, an equals sign or the name of a secret.
 WORTH_READING = f"[0-9@=]|(?i:{SECRET_NAMES})"
 
+#: Bank account numbers with country and check digits, in one piece or in groups of four.
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+
+#: Plain checksums in hexadecimal digits, which are secrets only where a name says so.
+CHECKSUM = re.compile(r"[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}")
+
 #: National phone numbers (555 010-9999, 020 7946 0958), social security numbers, and words that announce either.
 NATIONAL = re.compile(
     r"\(?[0-9]{3}(?:\)\x20?|[\x20.-])[0-9]{3}[\x20.-][0-9]{4}"
@@ -62,6 +68,14 @@ def _luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def _is_iban(value: str) -> bool:
+    """Whether the check digits are right: moved to the end and with letters as numbers, the rest by 97 is 1."""
+    if not IBAN.fullmatch(value):
+        return False
+    value = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
 def emails(text: str) -> list[tuple[str, int, int]]:
     """Leftmost addresses, found from their at signs so that long runs of letters are read once."""
     spans, low, at = [], 0, text.find("@")
@@ -103,7 +117,9 @@ def _covered(text: str, spans: list[tuple[str, int, int]]) -> bytearray:
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """What might be personal data; spans may overlap."""
     spans = [("number", *m.span()) for m in NUMBERS.finditer(text)]
-    spans += [("secret", *m.span()) for m in TOKENS.finditer(text) if not _is_national(m.group())]
+    tokens = [m for m in TOKENS.finditer(text) if not _is_national(m.group()) and not CHECKSUM.fullmatch(m.group())]
+    spans += [("secret", *m.span()) for m in tokens]
+    spans += [("iban", *m.span()) for m in IBAN.finditer(text) if _is_iban(m.group())]
     return list(dict.fromkeys(spans + [("secret", *m.span(1)) for m in NAMED_VALUE.finditer(text)]))
 
 
@@ -132,6 +148,7 @@ def features(text: str, span: tuple[str, int, int]) -> list[float]:
         _is_national(value),
         bool(NAMED_NUMBER.search(before)),
         bool(NAMED_SECRET.search(before)),
+        bool(KNOWN_SECRET.search(value)) or _is_iban(value),
     ]
 
 
@@ -143,7 +160,7 @@ def _label(text: str, span: tuple[str, int, int], known: bytearray) -> bool | No
     """Whether a candidate is personal; None if neither its format nor the words before it tell."""
     kind, start, end = span
     value, before = text[start:end], text[max(0, start - 24) : start]
-    if known.find(1, start, end) >= 0 or KNOWN_SECRET.search(value) or NAMED_SECRET.search(before):
+    if known.find(1, start, end) >= 0 or KNOWN_SECRET.search(value) or NAMED_SECRET.search(before) or _is_iban(value):
         return True
     digits = sum(c.isdigit() for c in value)
     number = value.strip("(+")
@@ -254,8 +271,8 @@ def sample_texts(docs: DataFrame, rows: int = 4000, key: str = "doc_id", text: s
     """At most ``rows`` texts that may hold personal data, chosen by a hash of the key."""
     total = docs.count()
     share = F.pmod(F.xxhash64(key), F.lit(1000)) < 1000 * min(1.0, 20 * rows / max(1, total))
-    found = docs.where(share & F.col(text).rlike(WORTH_READING)).select(F.col(text).alias("t")).limit(rows)
-    return sorted(found.toArrow().column("t").to_pylist())
+    found = docs.where(share & F.col(text).rlike(WORTH_READING)).orderBy(F.xxhash64(key), key, text).limit(rows)
+    return sorted(found.select(F.col(text).alias("t")).toArrow().column("t").to_pylist())
 
 
 def with_spans(docs: DataFrame, model: PiiModel, text: str = "text", spans: str = "spans") -> DataFrame:

@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gensel.llm.common import byte_letters
+
 #: Characters of a text that are split into words together; longer texts are cut before a space.
 PART = 1_000_000
 
@@ -29,18 +31,11 @@ PART = 1_000_000
 REMEMBERED, LONGEST = 500_000, 64
 
 
-def _byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
 def whole_tokens(definition: str) -> list[str]:
     """The strings of a tokenizer's vocabulary that it encodes as one token when they stand alone."""
     from tokenizers import Tokenizer
 
-    model, letters = json.loads(definition)["model"], _byte_letters()
+    model, letters = json.loads(definition)["model"], byte_letters()
     end = model.get("end_of_word_suffix") or ""
     found = []
     for token in model["vocab"]:

@@ -105,12 +105,15 @@ def _evidence(ordinary: bytes, toxic: bytes) -> Callable[[str | None], np.ndarra
     return of
 
 
-def fit_toxicity(texts: Sequence[str], toxic: Sequence[int], share: float | None = None) -> ToxicityModel:
+def fit_toxicity(
+    texts: Sequence[str], toxic: Sequence[int], share: float | None = None, max_windows: int = 150_000
+) -> ToxicityModel:
     """Learns from labelled texts: every second one trains the dictionaries, the others calibrate.
 
     ``share`` is the toxic share of the texts to score. A balanced sample would
     otherwise overstate every score; by default the sample's own share counts.
-    With fewer than 20 texts of either label there is nothing to learn from,
+    The ordinary dictionary learns from at most ``max_windows`` windows, taken
+    evenly from all texts. With fewer than 20 texts of either label there is nothing to learn from,
     and every text scores the toxic share (0 without any text).
     """
     labels = np.array([int(x) for x in toxic], dtype=int)
@@ -121,7 +124,9 @@ def fit_toxicity(texts: Sequence[str], toxic: Sequence[int], share: float | None
         size = 5 + 2 * len(THRESHOLDS)
         weights = np.append(np.zeros(size), np.log(share / (1 - share)))
         return ToxicityModel(b" " * 8, b" " * 8, np.zeros(size), np.ones(size), weights)
-    samples = [w for t in good[::2] for w in windows(t)][:150_000]
+    samples = [w for t in good[::2] for w in windows(t)]
+    if len(samples) > max_windows:
+        samples = [samples[n * len(samples) // max_windows] for n in range(max_windows)]
     try:
         ordinary = zstandard.train_dictionary(32_768, samples).as_bytes()[-30_000:]
     except zstandard.ZstdError:  # too little text for the trainer

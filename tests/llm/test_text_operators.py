@@ -360,3 +360,16 @@ def test_checksum_folds_match_zlib(spark):
 
     found = spark.range(20).select(fold("id", 5)).collect()
     assert [r[0] for r in found] == [zlib.crc32(str(n).encode()) % 5 for n in range(20)]
+
+
+def test_account_numbers_are_taken_and_checksums_left(spark):
+    # Made-up texts: keys to learn from, then account numbers whose check digits are right or wrong.
+    texts = [f"key AKIA{n:016d} of part {n * 7919:09d} in store {n}" for n in range(400)]
+    model = pii.fit_pii(texts)
+    assert model.trees
+    for right in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"):
+        assert pii.redacted(f"pay {right}.", model.spans(f"pay {right}.")) == "pay <iban>."
+    assert not [s for s in model.spans("pay DE88 3704 0044 0532 0130 00.") if s[0] == "iban"]
+    for digits in (32, 40, 64):
+        assert model.spans(f"file {'d41d8cd98f00b204' * 4:.{digits}} ok") == []
+    assert [s[0] for s in model.spans(f"secret={'d41d8cd98f00b204' * 2}")] == ["secret"]
