@@ -32,6 +32,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHUNK = 16_384
 
 
+#: Tokens after which a task hands its pieces on.
+TOKENS_HELD = 1_000_000
+
 #: Spaces in a row that the fast encoder takes at most; a text with more goes to the slower one.
 MANY_SPACES = 500_000
 
@@ -46,11 +49,11 @@ def _encoder(definition: str) -> Callable[[str], list[int]]:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in t): n for t, n in spec["model"]["vocab"].items() if t not in special}
     fast = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    slow, spaces = Tokenizer.from_str(definition), re.compile(rf"\s{{{MANY_SPACES}}}")
+    spaces = re.compile(rf"\s{{{MANY_SPACES}}}")
 
     def encode(text: str) -> list[int]:
         if len(text) >= MANY_SPACES and spaces.search(text):
-            return slow.encode(text, add_special_tokens=False).ids
+            return Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
         return fast.encode(text, allowed_special="all", disallowed_special=())
 
     return encode
@@ -75,19 +78,25 @@ def token_pieces(
     with open(vocabulary, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
+    columns = [key, "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(definition.value)
+        encode, rows, held = _encoder(definition.value), [], 0
         for batch in batches:
-            rows = []
+            table = lambda rows, kind=batch["k"].dtype: pd.DataFrame(rows, columns=columns).astype({key: kind})
             for name, value in zip(batch["k"], batch["t"], strict=True):
                 ids = np.array([*encode(value or ""), end_id], dtype="<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for n, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
                     part = ids[a:b]
-                    rows.append((name, n, a, b - a, zlib.crc32(part.tobytes()), *([part.tolist()] if with_ids else [])))
-            columns = [key, "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
-            yield pd.DataFrame(rows, columns=columns).astype({key: batch["k"].dtype})
+                    rows.append((name, n, a, b - a, zlib.crc32(part.tobytes()), *([part.view("<i4")] if with_ids else [])))
+                held += len(ids)
+                if held > TOKENS_HELD:
+                    yield table(rows)
+                    rows, held = [], 0
+            yield table(rows)
+            rows, held = [], 0
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
