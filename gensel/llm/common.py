@@ -44,12 +44,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def bucketed(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
-    """As :func:`stored`, with all rows of one ``key`` in one file, so that grouping by it needs no shuffle."""
-    spark = df.sparkSession
-    table = f"{name}_{uuid.uuid4().hex}".replace("-", "_")
-    rows = df.repartition(buckets, key).write.bucketBy(buckets, key)
-    rows.option("path", work_path(spark, "llm", table)).saveAsTable(table)
-    return spark.table(table)

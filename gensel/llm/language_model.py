@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gensel.llm.common import bucketed, stored
+from gensel.llm.common import stored
 
 #: The end of a text; no word holds it.
 END = b"\n"
@@ -100,7 +100,8 @@ def _deal(codes: np.ndarray, lengths: np.ndarray, learn: np.ndarray, tasks: int,
         parts = [x[at] for x in (far, near, last)]
         used = np.unique(np.concatenate(parts))
         place[used] = np.arange(len(used))
-        yield t, _packed(names[used], seen[used], total, *[place[x] for x in parts], row[at])
+        steps = np.diff(names[used], prepend=np.uint64(0))  # names ascend; their steps are shorter
+        yield t, _packed(steps, seen[used], total, *[place[x] for x in parts], row[at])
 
 
 def seat(customers: np.ndarray, others: np.ndarray, chance: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -152,7 +153,8 @@ class Restaurants:
     def __init__(self, task: int, data: list[bytes], split: dict[int, int], turns: int = 2):
         names, seen, total, tokens, rows, size = [], [], 0, [], [], 0
         for part in data:
-            own, n, all_seen, *places, row = _unpacked(part)
+            steps, n, all_seen, *places, row = _unpacked(part)
+            own = np.cumsum(steps, dtype=np.uint64)
             tokens.append(np.stack(places).astype(np.int64) + size)
             names.append(own)
             seen.append(n)
@@ -278,7 +280,7 @@ def score_texts(
 
     def ask(frame: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for kind, (names, n, t) in enumerate(gather(frame).sums()):
+        for kind, (names, n, t) in enumerate(gather(frame).sums() if frame["task"].iloc[0] >= 0 else []):
             part = (names % np.uint64(tasks)).astype(np.int64)
             for p in np.unique(part):
                 at = part == p
@@ -308,19 +310,20 @@ def score_texts(
 
     numbered = docs.select("t", "learn", F.coalesce("k", F.lit(0)).alias("k"), F.isnull("k").alias("none"))
     numbered = numbered.withColumn("row", F.monotonically_increasing_id())
-    # The words are shuffled once; both passes then find those of a task in one place.
+    # Both passes stand in one plan, so that Spark shuffles the words once and reads them twice.
     dealt = numbered.mapInPandas(deal, "task long, chunk long, data binary")
-    dealt = bucketed(dealt, "dealt-words", "task", max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    words = dealt.where("task >= 0")
-    asked = stored(words.groupBy("task").applyInPandas(ask, "task long, part long, data binary"), "tables")
+    dealt = dealt.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), "task").groupBy("task")
+    asked = dealt.applyInPandas(ask, "task long, part long, data binary")
     kinds = "task long, part long, data binary, seen long, types long, guests long, tables long"
-    answers = stored(asked.groupBy("part").applyInPandas(answer, kinds), "table-sums")
-    sums = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "types", "guests", "tables")]).first()
-    n_train, n_types, guests, tables = map(int, sums)
-    rate = float(np.log10(n_train + n_types + 1))
+    answers = asked.groupBy("part").applyInPandas(answer, kinds)
+    counts = ("seen", "types", "guests", "tables")
+    totals = answers.agg(F.struct(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])).scalar()
 
     def score(frame: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+        if frame["task"].iloc[0] < 0:
+            return frame[["chunk", "data"]].assign(head=True)
         own = gather(frame)
+        n_types, guests, tables = (int(replies[c].iloc[0]) for c in counts[1:])
         told = {p: _unpacked(d) for p, d in zip(replies["part"], replies["data"], strict=True)}
         found = []
         for kind, (names, _, _) in enumerate(own.sums()):
@@ -353,14 +356,16 @@ def score_texts(
                 key: pd.Series(keys, dtype="Int64").mask(nulls),
                 "n_tokens": lengths,
                 "n_known": sums[0].astype(np.int64),
-                "train_tokens": n_train,
-                "base_score": sums[1] - lengths * rate,
+                "base_score": sums[1],
                 "score": sums[2],
             }
         )
 
-    replies = answers.where("task >= 0").select("task", "part", "data")
-    scored = words.groupBy("task").cogroup(replies.groupBy("task")).applyInPandas(score, "chunk long, data binary, head boolean")
-    heads = dealt.where("task < 0").select("chunk", "data", F.lit(True).alias("head"))
-    schema = f"`{key}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return scored.unionAll(heads).groupBy("chunk").applyInPandas(total, schema)
+    replies = answers.where("task >= 0").select("task", "part", "data", *[totals[c].alias(c) for c in counts])
+    scored = dealt.cogroup(replies.groupBy("task")).applyInPandas(score, "chunk long, data binary, head boolean")
+    schema = f"`{key}` long, n_tokens long, n_known long, base_score double, score double"
+    found = scored.groupBy("chunk").applyInPandas(total, schema)
+    rate = F.log10(totals["seen"] + totals["types"] + 1)
+    base = F.col("base_score") - F.col("n_tokens") * rate
+    known = [f"`{key}`", "n_tokens", "n_known", totals["seen"].alias("train_tokens")]
+    return stored(found.select(*known, base.alias("base_score"), "score"), "text-scores")
