@@ -31,9 +31,17 @@ from gensel.llm.common import stored
 END = b"\n"
 _END_CODE = np.uint64(xxhash.xxh64_intdigest(END))
 
+NO_NAMES = np.zeros(0, np.uint64)
+
 #: Tokens that are dealt out together.
 CHUNK = 2_000_000
 
+#: Words that travel as a short number instead of their hash: the most frequent ones.
+COMMON = 2**18
+
+#: Sums of logarithms travel as whole multiples of these.
+BASE_UNIT, SCORE_UNIT = 2.0**-32, 2.0**-20
+
 DISCOUNT, STRENGTH = 0.5, 1.0
 
 
@@ -69,6 +77,15 @@ def _unpacked(data: bytes) -> list[np.ndarray]:
     ]
 
 
+def _short(names: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Each name's place among the common ones, or the name itself."""
+    if not len(common):
+        return names
+    order = np.argsort(common)
+    at = order[np.minimum(np.searchsorted(common, names, sorter=order), len(common) - 1)]
+    return np.where(common[at] == names, at.astype(np.uint64), names)
+
+
 def _task_of(near: np.ndarray, last: np.ndarray, tasks: int, split: dict[int, int]) -> np.ndarray:
     """The task that holds each word's restaurants."""
     place = _mix(near, 0)
@@ -78,11 +95,21 @@ def _task_of(near: np.ndarray, last: np.ndarray, tasks: int, split: dict[int, in
     return (place % np.uint64(tasks)).astype(np.int64)
 
 
-def _deal(codes: np.ndarray, lengths: np.ndarray, learn: np.ndarray, tasks: int, split: dict[int, int]):
+def _deal(
+    codes: np.ndarray,
+    lengths: np.ndarray,
+    learn: np.ndarray,
+    tasks: int,
+    split: dict[int, int],
+    common: np.ndarray = NO_NAMES,
+) -> Iterator[tuple[int, bytes]]:
     """``(task, data)`` for every task that has words of these texts."""
     near = np.concatenate([[_END_CODE], codes[:-1]])
     row = np.repeat(np.arange(len(lengths), dtype=np.uint32) * 2 + learn.astype(np.uint32), lengths)
     names, last = np.unique(codes, return_inverse=True)
+    names = _short(names, common)
+    order = np.argsort(names)
+    names, last = names[order], np.argsort(order)[last]
     seen = np.bincount(last, row & 1, len(names)).astype(np.uint32)
     task = _task_of(near, codes, tasks, split)
     words = (near >> np.uint64(42) << np.uint64(22)) | (codes >> np.uint64(42))
@@ -150,11 +177,15 @@ class Level(NamedTuple):
 class Restaurants:
     """All restaurants of one task, seated with each word's share of the text as its chance in the root."""
 
-    def __init__(self, task: int, data: list[bytes], split: dict[int, int], turns: int = 2):
+    def __init__(
+        self, task: int, data: list[bytes], split: dict[int, int], common: np.ndarray = NO_NAMES, turns: int = 2
+    ):
         names, seen, total, tokens, rows, size = [], [], 0, [], [], 0
         for part in data:
             steps, n, all_seen, *places, row = _unpacked(part)
             own = np.cumsum(steps, dtype=np.uint64)
+            short = np.searchsorted(own, len(common))
+            own[:short] = common[own[:short].astype(np.int64)]
             tokens.append(np.stack(places).astype(np.int64) + size)
             names.append(own)
             seen.append(n)
@@ -219,8 +250,12 @@ class Restaurants:
         return total / samples
 
 
-def _frequent(docs: DataFrame, tasks: int) -> dict[int, int]:
-    """Words that make up more than one task's share of a sample of the texts, and the parts to split them into."""
+def _frequent(docs: DataFrame, tasks: int) -> tuple[dict[int, int], np.ndarray]:
+    """What a sample of the texts tells about dealing out the words.
+
+    These are the words that make up more than one task's share, with the parts to
+    split them into, and the :data:`COMMON` most frequent ones, the first first.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -228,12 +263,13 @@ def _frequent(docs: DataFrame, tasks: int) -> dict[int, int]:
             yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
     if tasks == 1:
-        return {}
+        return {}, NO_NAMES
     sample = docs.select("t").sample(0.1, seed=1)
     found = stored(sample.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "frequent")
     total = found.agg(F.sum("n")).first()[0] or 0
     large = found.where(F.col("n") > F.lit(total / tasks)).collect()
-    return {r["word"] % 2**64: int(2 * r["n"] * tasks / total) for r in large}
+    common = found.orderBy(F.desc("n"), "word").limit(COMMON).select("word").toArrow()["word"].to_numpy()
+    return {r["word"] % 2**64: int(2 * r["n"] * tasks / total) for r in large}, common.astype(np.int64).view(np.uint64)
 
 
 def score_texts(
@@ -251,7 +287,8 @@ def score_texts(
     spark, admitted = docs.sparkSession, F.coalesce(learn, F.lit(False)).alias("learn")
     docs = docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t"), admitted)
     tasks = int((docs.agg(F.sum(F.octet_length("t"))).first()[0] or 0) // task_bytes) + 1
-    split = _frequent(docs, tasks)
+    split, common = _frequent(docs, tasks)
+    common = spark.sparkContext.broadcast(common)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
@@ -260,7 +297,7 @@ def score_texts(
             codes, lengths, admitted, keys, nulls, rows = (np.concatenate(x) for x in zip(*held, strict=True))
             head = _packed(keys, nulls, lengths)
             yield pd.DataFrame({"task": -1 - rows[:1], "chunk": rows[:1], "data": [head]})
-            for task, data in _deal(codes, lengths, admitted, tasks, split):
+            for task, data in _deal(codes, lengths, admitted, tasks, split, common.value):
                 yield pd.DataFrame({"task": [task], "chunk": rows[:1], "data": [data]})
 
         for whole in batches:
@@ -276,7 +313,7 @@ def score_texts(
 
     def gather(frame: pd.DataFrame) -> Restaurants:
         frame = frame.sort_values("chunk")
-        return Restaurants(int(frame["task"].iloc[0]), list(frame["data"]), split)
+        return Restaurants(int(frame["task"].iloc[0]), list(frame["data"]), split, common.value)
 
     def ask(frame: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -284,7 +321,7 @@ def score_texts(
             part = (names % np.uint64(tasks)).astype(np.int64)
             for p in np.unique(part):
                 at = part == p
-                data = _packed(names[at], n[at].astype(np.int64), t[at].astype(np.int64))
+                data = _packed(_short(names[at], common.value), n[at].astype(np.int64), t[at].astype(np.int64))
                 out.append((frame["task"].iloc[0], 2 * p + kind, data))
         return pd.DataFrame(out, columns=["task", "part", "data"])
 
@@ -338,26 +375,28 @@ def score_texts(
         out, at = [], 0
         for chunk, row in zip(sorted(frame["chunk"]), own.rows, strict=True):
             rows, place = np.unique(row >> 1, return_inverse=True)
+            rows = np.diff(rows, prepend=np.uint32(0))
             part = slice(at, at + len(row))
             known = np.bincount(place, seen[part] > 0).astype(np.int32)
-            base, score = np.bincount(place, np.log10(seen[part] + 1)), np.bincount(place, chance[part])
+            base = np.round(np.bincount(place, np.log10(seen[part] + 1)) / BASE_UNIT).astype(np.int64)
+            score = np.round(np.bincount(place, -chance[part]) / SCORE_UNIT).astype(np.int64)
             out.append((chunk, _packed(rows, known, base, score)))
             at += len(row)
         return pd.DataFrame(out, columns=["chunk", "data"]).assign(head=False)
 
     def total(frame: pd.DataFrame) -> pd.DataFrame:
         keys, nulls, lengths = _unpacked(frame["data"][frame["head"]].iloc[0])
-        sums = np.zeros((3, len(keys)))
+        sums = np.zeros((3, len(keys)), np.int64)
         for data in frame["data"][~frame["head"]]:
             rows, *values = _unpacked(data)
-            sums[:, rows] += values
+            sums[:, np.cumsum(rows)] += values
         return pd.DataFrame(
             {
                 key: pd.Series(keys, dtype="Int64").mask(nulls),
                 "n_tokens": lengths,
-                "n_known": sums[0].astype(np.int64),
-                "base_score": sums[1],
-                "score": sums[2],
+                "n_known": sums[0],
+                "base_score": sums[1] * BASE_UNIT,
+                "score": -sums[2] * SCORE_UNIT,
             }
         )
 

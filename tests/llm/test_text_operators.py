@@ -341,6 +341,20 @@ def test_word_probabilities_sum_to_one_after_every_context(parts):
     assert np.allclose(whole, 1)
 
 
+def test_frequent_words_travel_as_numbers_without_a_difference():
+    codes, lengths = language_model._tokens(["a b c a b", "", "b a never seen a", "c c c"])
+    common = np.array([xxhash.xxh64_intdigest(w) for w in ("\n", "b", "elsewhere", "a")], np.uint64)
+    learn = np.array([True, True, False, True])
+    for task in range(3):
+        plain, short = (
+            language_model.Restaurants(task, [dict(language_model._deal(codes, lengths, learn, 3, {}, c))[task]], {}, c)
+            for c in (language_model.NO_NAMES, common)
+        )
+        assert np.array_equal(plain.words, short.words) and np.array_equal(plain.rows, short.rows)
+        for a, b in zip(plain.sums()[0], short.sums()[0], strict=True):
+            assert np.array_equal(a, b)
+
+
 @pytest.mark.parametrize("task_bytes", [8_000_000, 4000])
 def test_language_model_tells_likely_word_sequences_apart(spark, task_bytes):
     """All eight words are equally frequent, of one length and end alike; only their order tells."""
