@@ -318,10 +318,10 @@ def score_texts(
     def ask(frame: pd.DataFrame) -> pd.DataFrame:
         out = []
         for kind, (names, n, t) in enumerate(gather(frame).sums() if frame["task"].iloc[0] >= 0 else []):
-            part = (names % np.uint64(tasks)).astype(np.int64)
+            part, names = (names % np.uint64(tasks)).astype(np.int64), _short(names, common.value)
             for p in np.unique(part):
                 at = part == p
-                data = _packed(_short(names[at], common.value), n[at].astype(np.int64), t[at].astype(np.int64))
+                data = _packed(names[at], n[at].astype(np.int64), t[at].astype(np.int64))
                 out.append((frame["task"].iloc[0], 2 * p + kind, data))
         return pd.DataFrame(out, columns=["task", "part", "data"])
 
