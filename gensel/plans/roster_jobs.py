@@ -9,6 +9,7 @@ from gensel.functions import columns as C
 from gensel.operators import examples as E
 from gensel.plans.common import DEFAULT_SUBSET, catalog, dataset_path, examples, read_table, roster
 from gensel.sources.roster import N_SLOTS, write_roster_tables
+from gensel.sources.roster_repair import repair_lines
 
 
 def ingest_roster_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,6 +26,24 @@ def ingest_roster_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(typed_path)
 
 
+def repair_quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves rejected lines that can be repaired safely from the quarantine to the typed table.
+
+    Returns the repaired records with the repair that each one needed. All tables
+    are rewritten whole from the raw lines, so a rerun adds no record twice and
+    mends what a stopped run left.
+    """
+    typed, _, cat = roster(spark, base_dir)
+    repaired, remaining = repair_lines(read_table(spark, base_dir, "roster_lines"), cat)
+    path = dataset_path(spark, base_dir, "roster_repaired")
+    repaired.write.mode("overwrite").parquet(path)
+    repaired = spark.read.parquet(path)
+    whole = typed.unionByName(repaired.drop("repair"))
+    whole.write.mode("overwrite").parquet(dataset_path(spark, base_dir, "roster_typed"))
+    remaining.write.mode("overwrite").parquet(dataset_path(spark, base_dir, "roster_quarantine"))
+    return repaired
+
+
 def build_labelled_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled examples under the corrected tag rules, written as a table and returned."""
     df, _ = examples(spark, base_dir)

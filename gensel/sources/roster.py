@@ -108,6 +108,17 @@ def with_validation(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", validation_reason(F.col("line"))).withColumn("fields", _fields())
 
 
+def typed_columns(fields: Column, catalog: FeatureCatalog) -> list[Column]:
+    """The columns of the typed roster table that come from the fields of a valid line."""
+    return [
+        F.get(fields, NAME_FIELD).alias("name"),
+        F.get(fields, NATIONALITY_FIELD).alias("nationality"),
+        F.get(fields, CLUB_FIELD).alias("club"),
+        F.get(fields, POSITIONS_FIELD).alias("positions"),
+        *[F.get(fields, FIRST_FEATURE_FIELD + s).cast("bigint").alias(catalog.column(s)) for s in range(N_SLOTS)],
+    ]
+
+
 def parse_roster(lines: DataFrame, catalog: FeatureCatalog) -> tuple[DataFrame, DataFrame]:
     """Split roster lines into (typed valid records, quarantined lines).
 
@@ -117,19 +128,8 @@ def parse_roster(lines: DataFrame, catalog: FeatureCatalog) -> tuple[DataFrame,
     exactly once.
     """
     checked = with_validation(lines)
-    f = F.col("fields")
     typed = checked.where(F.col("reason").isNull()).select(
-        "feed",
-        "line_no",
-        "received_at",
-        F.get(f, NAME_FIELD).alias("name"),
-        F.get(f, NATIONALITY_FIELD).alias("nationality"),
-        F.get(f, CLUB_FIELD).alias("club"),
-        F.get(f, POSITIONS_FIELD).alias("positions"),
-        *[
-            F.get(f, FIRST_FEATURE_FIELD + s).cast("bigint").alias(catalog.column(s))
-            for s in range(N_SLOTS)
-        ],
+        "feed", "line_no", "received_at", *typed_columns(F.col("fields"), catalog)
     )
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "feed", "line_no", "line", "reason"
