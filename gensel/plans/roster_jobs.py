@@ -31,7 +31,7 @@ def repair_quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns the repaired records with the repair that each one needed. All tables
     are rewritten whole from the raw lines, so a rerun adds no record twice and
-    mends what a stopped run left.
+    mends what a stopped run left. A later ingest writes them without repairs again.
     """
     typed, _, cat = roster(spark, base_dir)
     repaired, remaining = repair_lines(read_table(spark, base_dir, "roster_lines"), cat)
