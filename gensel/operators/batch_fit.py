@@ -9,6 +9,9 @@ the model without weights, which come from the first pass, and asks for those at
 the current weights only where progress is slow.
 
 Models may learn from different rows of the table, as in cross-validation.
+
+The rows are packed once into blocks of the smallest exact number type and kept in
+memory, as handing them over column by column takes far longer than the sums.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,17 +43,25 @@ class FitJob(NamedTuple):
 
 
 class BatchFitter:
-    """Fits models on one table of training rows; ``rows`` are the filters that jobs refer to (default: all rows)."""
+    """Fits models on one table of training rows; ``rows`` are the filters that jobs refer to (default: all rows).
+
+    The packed rows stay in memory until :meth:`close`.
+    """
 
     def __init__(self, table: DataFrame, features: Sequence[str], label: str, rows: Sequence[Column] = ()):
         self.features = list(features)
         used = [F.coalesce(r, F.lit(False)).alias(f"_r{i}") for i, r in enumerate(rows or [F.lit(True)])]
         self.n_filters = len(used)
         numbers = [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(self.features)]
-        self.table = table.select(F.col(label).cast("double").alias("_y"), *used, *numbers)
+        columns = table.select(F.col(label).cast("double").alias("_y"), *used, *numbers)
+        packed = columns.mapInPandas(_packed, "kind string, cells binary")
+        self.blocks = packed.persist(StorageLevel.MEMORY_AND_DISK)
         self.passes = 0
         self._measure()
 
+    def close(self) -> None:
+        self.blocks.unpersist()
+
     def _summed(self, part: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of ``part(x, y, used)`` over all rows, added up in the order of the tasks."""
         p, f = len(self.features), self.n_filters
@@ -57,15 +69,15 @@ class BatchFitter:
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = None
             for batch in batches:
-                if len(batch):
-                    values = batch.to_numpy(np.float64)
+                for kind, cells in zip(batch["kind"], batch["cells"], strict=True):
+                    values = np.frombuffer(cells, kind).reshape(-1, 1 + f + p).astype(np.float64)
                     one = part(values[:, 1 + f : 1 + f + p], values[:, 0], values[:, 1 : 1 + f])
                     total = one if total is None else total + one
             if total is not None:
                 yield pd.DataFrame({"cells": [total]})
 
         self.passes += 1
-        parts = self.table.mapInPandas(add, "cells array<double>").withColumn("task", F.spark_partition_id())
+        parts = self.blocks.mapInPandas(add, "cells array<double>").withColumn("task", F.spark_partition_id())
         cells = parts.select("task", F.posexplode("cells").alias("at", "cell")).groupBy("at")
         ordered = cells.agg(F.array_sort(F.collect_list(F.struct("task", "cell"))).alias("c"))
         found = ordered.select("at", F.aggregate("c", F.lit(0.0), lambda total, c: total + c["cell"]).alias("s"))
@@ -73,18 +85,25 @@ class BatchFitter:
 
     def _measure(self) -> None:
         """Counts, means and products of the features under every filter."""
-        sums = [g(f"_x{i}") for i in range(len(self.features)) for g in (F.avg, F.stddev_samp)]
-        row = self.table.agg(F.count("*"), *sums).first()
-        flat = np.array([v or 0.0 for v in row[1:]], float)
-        self.center, scale = flat[::2], flat[1::2]
+        width = len(self.features) + 1
+
+        def totals(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
+            return np.concatenate([(~np.isnan(x)).sum(axis=0), np.nansum(x, axis=0), [len(x)]])
+
+        found = self._summed(totals)
+        n_rows = found[-1] if len(found) else 0
+        known, total = found[:-1].reshape(2, -1) if n_rows else np.zeros((2, width - 1))
+        center = self.center = total / np.maximum(known, 1)
+        squares = self._summed(lambda x, y, used: np.nansum((x - center) ** 2, axis=0)) if n_rows else total
+        scale = np.sqrt(squares / np.maximum(known - 1, 1))
         self.scale = np.where(scale > 0, scale, 1.0)
-        center, scale, width = self.center, self.scale, len(self.features) + 1
+        scale = self.scale
 
         def products(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
             z = np.column_stack([np.ones(len(x)), (x - center) / scale])
             return np.concatenate([np.append((z * u[:, None]).T @ z, (y * u) @ z) for u in used.T])
 
-        found = self._summed(products) if row[0] else np.zeros(self.n_filters * width * (width + 1))
+        found = self._summed(products) if n_rows else np.zeros(self.n_filters * width * (width + 1))
         found = found.reshape(self.n_filters, width + 1, width)
         self.n = found[:, 0, 0]
         size = np.maximum(self.n, 1)[:, None]
@@ -171,6 +190,18 @@ class BatchFitter:
         return model, dict(zip(self.features, slope.tolist(), strict=True))
 
 
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each batch of rows as one block of the smallest number type that holds all its values exactly."""
+    for batch in batches:
+        values = batch.to_numpy(np.float64)
+        for kind in (np.int8, np.int16, np.int32, np.float32, np.float64):
+            with np.errstate(invalid="ignore", over="ignore"):
+                cells = values.astype(kind)
+            if np.array_equal(cells, values):
+                break
+        yield pd.DataFrame({"kind": [cells.dtype.str], "cells": [cells.tobytes()]})
+
+
 def newton_step(
     weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, free: np.ndarray, l1: np.ndarray, l2: np.ndarray
 ) -> np.ndarray:

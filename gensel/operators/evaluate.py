@@ -6,8 +6,7 @@ lost executor only re-reads the checkpoint. The penalised logistic models of a
 batch are fitted together, so each pass over the training rows advances all of
 them, and a subset fitted once is never fitted again. Any other MLlib estimator
 is fitted once per subset, several at a time. All candidates of a batch are then
-scored in one job: each test row carries one score per candidate, exploded into
-(candidate, score, label) and reduced by the exact grouped AUPR.
+scored in shared passes over the test rows, which carry one score per candidate.
 """
 
 from __future__ import annotations
@@ -26,14 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gensel.operators import metrics as M
+from gensel.operators.areas import areas_of_scores
 from gensel.operators.batch_fit import BatchFitter, FitJob
 from gensel.operators.examples import ordered_subset, with_split
 from gensel.operators.model import FittedEstimator, FittedSubset, ModelParams, fit_estimator
 from gensel.sources.roster import FeatureCatalog, TableFeatures
 
-SUBSET_BATCH = 1000  # subsets on the driver at a time when a table of them is scored
+SUBSET_BATCH = 5000  # subsets on the driver at a time when a table of them is scored
 SCORE_CHUNK = 48  # candidates scored per job; bounds the size of generated code
-ROWS_PER_TASK = 1_000_000  # examples per partition of the prepared split
+ROWS_PER_TASK = 150_000  # examples per partition of the prepared split
 
 
 class DegenerateSplitError(ValueError):
@@ -101,7 +101,7 @@ class SubsetEvaluator:
         self.test = self._prepared.where(~F.col("_train")).drop("_train")
         self._memo: dict[tuple, FittedSubset | FittedEstimator] = {}
         self._stored = features
-        self._optima: list[tuple[FittedSubset, dict[str, float]]] = []
+        self._cores: dict[tuple, tuple[FittedSubset, dict[str, float]]] = {}
         self._fitter: BatchFitter | None = None
         self._scores: dict[str, dict] = {"aupr": {}, "auroc": {}, "rmse": {}}
 
@@ -113,6 +113,9 @@ class SubsetEvaluator:
             raise DegenerateSplitError("there are no test examples")
 
     def close(self) -> None:
+        if self._fitter:
+            self._fitter.close()
+            self._fitter = None
         self._prepared.unpersist()
 
     def __enter__(self):
@@ -135,38 +138,38 @@ class SubsetEvaluator:
         todo = [k for k in dict.fromkeys(keys) if k not in self._memo]
         if todo:
             self.check_classes()
-            # Only models of earlier calls are reused, in the order in which they were fitted.
-            known = {k: model for k in todo if (model := self._known(k)) is not None}
-            self._memo.update(known)
-            self._fit_new([k for k in todo if k not in known])
+            self._fit_new(todo)
         return [self._memo[k] for k in keys]
 
     def _fit_new(self, keys: list[tuple]) -> None:
-        if keys and self._fitter is None:
-            self._fitter = BatchFitter(self.train, self._stored, self.label)
-        found = self._fitter.fit([FitJob(k, self.params) for k in keys]) if keys else []
-        self._memo.update(zip(keys, (model for model, _ in found), strict=True))
-        self._optima += found
-
-    def _known(self, key: tuple) -> FittedSubset | None:
-        """An earlier model that is this subset's optimum too.
+        """Fits each subset through its core, the few features that the penalty lets in.
 
-        The penalty keeps a weight at zero while its gradient stays below the
-        L1 part of the penalty. So a model solves every subset that holds all
-        its nonzero features and, beside them, only features whose gradient is
-        clearly below that bound.
+        A weight stays zero while its gradient is below the L1 part of the
+        penalty. So a core starts empty and takes in the features whose gradient
+        is not clearly below that bound, until its model solves the whole subset.
+        Subsets with the same core share its fit.
         """
+        if self._fitter is None:
+            self._fitter = BatchFitter(self.train, self._stored, self.label)
         bound = 0.999 * self.params.reg_param * self.params.elastic_net_param
-        for model, gradient in self._optima:
-            weights = {f: w for f, w in zip(model.features, model.coefficients) if w != 0.0}
-            if weights.keys() <= set(key) and all(gradient[f] < bound for f in key if f not in weights):
-                return FittedSubset(key, model.intercept, tuple(weights.get(f, 0.0) for f in key))
-        return None
+        cores = dict.fromkeys(keys, ())
+        while cores:
+            new = [c for c in dict.fromkeys(cores.values()) if c not in self._cores]
+            self._cores.update(zip(new, self._fitter.fit([FitJob(c, self.params) for c in new]), strict=True))
+            for key, core in list(cores.items()):
+                model, gradient = self._cores[core]
+                wider = tuple(f for f in key if f in core or gradient[f] >= bound)
+                if wider == core:
+                    weights = dict(zip(core, model.coefficients, strict=True))
+                    self._memo[key] = FittedSubset(key, model.intercept, tuple(weights.get(f, 0.0) for f in key))
+                    del cores[key]
+                else:
+                    cores[key] = wider
 
     @property
     def n_fits(self) -> int:
         """Models that were fitted, not taken from another subset."""
-        return len(self._optima)
+        return sum(1 for core in self._cores if core)
 
     # -- scoring -----------------------------------------------------------
 
@@ -218,24 +221,32 @@ class SubsetEvaluator:
         return [values[f.signature] for f in fitted]
 
     def _ranking_many(self, subsets: Sequence[Iterable[str]], metric: str, by: Sequence[str]) -> list:
-        area = M.area_under_pr if metric == "aupr" else M.area_under_roc
         fitted = self.fit_many(subsets)
         values: dict[tuple, object] = {} if by else self._scores[metric]
         uniq = [k for k in dict.fromkeys(f.signature for f in fitted) if k not in values]
         by_key = {f.signature: f for f in fitted}
         for start in range(0, len(uniq), SCORE_CHUNK):
             chunk = uniq[start:start + SCORE_CHUNK]
-            long = self._exploded_scores([by_key[k] for k in chunk], by)
-            buckets = M.auto_buckets(self.n_test * len(chunk))
-            res = area(long, "_margin", self.label, ["_candidate", *by], buckets).collect()
-            for r in res:
-                k = chunk[r["_candidate"]]
-                if by:
-                    values.setdefault(k, {})[tuple(r[b] for b in by)] = r[metric]
-                else:
-                    values[k] = r[metric]
+            values.update(zip(chunk, self._areas([by_key[k] for k in chunk], metric, by), strict=True))
         return [values.get(f.signature) for f in fitted]
 
+    def _areas(self, fitted: Sequence[FittedSubset], metric: str, by: Sequence[str]) -> list:
+        if by:
+            return self._exploded_areas(fitted, metric, by)
+        found = areas_of_scores(self.test, [f.margin() for f in fitted], self.label, self.n_test)
+        return [getattr(one, metric) for (one,) in found]
+
+    def _exploded_areas(self, fitted: Sequence[FittedSubset | FittedEstimator], metric: str, by: Sequence[str]) -> list:
+        area = M.area_under_pr if metric == "aupr" else M.area_under_roc
+        buckets = M.auto_buckets(self.n_test * len(fitted))
+        found: list = [{} if by else None for _ in fitted]
+        for r in area(self._exploded_scores(fitted, by), "_margin", self.label, ["_candidate", *by], buckets).collect():
+            if by:
+                found[r["_candidate"]][tuple(r[b] for b in by)] = r[metric]
+            else:
+                found[r["_candidate"]] = r[metric]
+        return found
+
     def rmse_many(self, subsets: Sequence[Iterable[str]]) -> list:
         """Test RMSE of the hard 0/1 predictions of each subset, in input order."""
         fitted = self.fit_many(subsets)
@@ -263,6 +274,12 @@ class EstimatorEvaluator(SubsetEvaluator):
     def __init__(self, examples: DataFrame, catalog: FeatureCatalog | TableFeatures, estimator: Estimator, **settings):
         super().__init__(examples, catalog, **settings)
         self.estimator = estimator
+        self._trees: list[FittedEstimator] = []
+        self._n_fits = 0
+
+    @property
+    def n_fits(self) -> int:
+        return self._n_fits
 
     def fit(self, subset: Iterable[str]) -> FittedSubset | FittedEstimator:
         """The subset's own model; scores may come from an earlier one that predicts the same."""
@@ -279,10 +296,15 @@ class EstimatorEvaluator(SubsetEvaluator):
             n_neg, n_pos = self.train_counts
             return FittedSubset((), math.log(n_pos / n_neg), ())
 
+        # Only trees of earlier calls are reused, in the order in which they were fitted.
+        known = {k: tree for k in keys if (tree := self._known(k)) is not None}
+        new = [k for k in keys if k not in known]
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            found = list(pool.map(fit, keys))
-        self._memo.update(zip(keys, found, strict=True))
-        self._optima += [(model, {}) for model in found]
+            found = list(pool.map(fit, new))
+        self._n_fits += len(new)
+        self._memo.update(known)
+        self._memo.update(zip(new, found, strict=True))
+        self._trees += [m for m in found if isinstance(m, FittedEstimator) and isinstance(m.model, DecisionTreeRegressionModel)]
 
     def _known(self, key: tuple) -> FittedEstimator | None:
         """An earlier tree that this subset grows too.
@@ -290,13 +312,15 @@ class EstimatorEvaluator(SubsetEvaluator):
         A tree takes the best split among all features. Without those that it
         never split on, it therefore grows the same.
         """
-        for tree, _ in self._optima:
-            if isinstance(tree, FittedEstimator) and isinstance(tree.model, DecisionTreeRegressionModel):
-                used = {tree.features[i] for i in tree.model.featureImportances.indices.tolist()}
-                if used <= set(key) <= set(tree.features):
-                    return tree
+        for tree in self._trees:
+            used = {tree.features[i] for i in tree.model.featureImportances.indices.tolist()}
+            if used <= set(key) <= set(tree.features):
+                return tree
         return None
 
+    def _areas(self, fitted: Sequence[FittedSubset | FittedEstimator], metric: str, by: Sequence[str]) -> list:
+        return self._exploded_areas(fitted, metric, by)
+
     def _exploded_scores(self, fitted: Sequence[FittedSubset | FittedEstimator], by: Sequence[str]) -> DataFrame:
         rows = [f.scored(self.test, [*by, self.label]).withColumn("_candidate", F.lit(i)) for i, f in enumerate(fitted)]
         return reduce(DataFrame.unionAll, rows).withColumnsRenamed({"margin": "_margin", "prediction": "_prediction"})
