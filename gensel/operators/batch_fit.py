@@ -30,6 +30,12 @@ from gensel.operators.model import FittedSubset, ModelParams
 #: Models that advance together; bounds what a task sums up.
 BATCH = 64
 
+#: Rows that a task works on at a time, so that its numbers stay in the processor's cache.
+STRETCH = 1024
+
+#: Models whose features are guessed together.
+GUESSED = 1024
+
 #: A model is done when its next step changes no scaled weight by more than this.
 PRECISION = 1e-9
 
@@ -45,13 +51,19 @@ class FitJob(NamedTuple):
 class BatchFitter:
     """Fits models on one table of training rows; ``rows`` are the filters that jobs refer to (default: all rows).
 
-    The packed rows stay in memory until :meth:`close`.
+    Where each filter admits all rows of the one before it, ``since`` says so more
+    briefly: it is the number of the first of ``n_filters`` filters that admits a
+    row. The packed rows stay in memory until :meth:`close`.
     """
 
-    def __init__(self, table: DataFrame, features: Sequence[str], label: str, rows: Sequence[Column] = ()):
+    def __init__(self, table: DataFrame, features: Sequence[str], label: str, rows: Sequence[Column] = (),
+                 since: Column | None = None, n_filters: int = 1):
         self.features = list(features)
+        self.growing = since is not None
         used = [F.coalesce(r, F.lit(False)).alias(f"_r{i}") for i, r in enumerate(rows or [F.lit(True)])]
-        self.n_filters = len(used)
+        if self.growing:
+            used = [F.coalesce(since, F.lit(n_filters)).cast("double").alias("_since")]
+        self.n_filters = n_filters if self.growing else len(used)
         numbers = [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(self.features)]
         columns = table.select(F.col(label).cast("double").alias("_y"), *used, *numbers)
         packed = columns.mapInPandas(_packed, "kind string, cells binary")
@@ -63,8 +75,11 @@ class BatchFitter:
         self.blocks.unpersist()
 
     def _summed(self, part: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum of ``part(x, y, used)`` over all rows, added up in the order of the tasks."""
-        p, f = len(self.features), self.n_filters
+        """The sum of ``part(x, y, used)`` over all rows, added up in the order of the tasks.
+
+        ``used`` has a column for every filter, or one with the first filter that admits a row.
+        """
+        p, f = len(self.features), 1 if self.growing else self.n_filters
 
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = None
@@ -99,12 +114,22 @@ class BatchFitter:
         self.scale = np.where(scale > 0, scale, 1.0)
         scale = self.scale
 
+        growing, n_filters = self.growing, self.n_filters
+
         def products(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
             z = np.column_stack([np.ones(len(x)), (x - center) / scale])
-            return np.concatenate([np.append((z * u[:, None]).T @ z, (y * u) @ z) for u in used.T])
+            if not growing:
+                return np.concatenate([np.append((z * u[:, None]).T @ z, (y * u) @ z) for u in used.T])
+            total = np.zeros((n_filters, width + 1, width))
+            for first in np.unique(used[used < n_filters]).astype(int):
+                own = used[:, 0] == first
+                total[first] = np.vstack([z[own].T @ z[own], y[own] @ z[own]])
+            return total.ravel()
 
         found = self._summed(products) if n_rows else np.zeros(self.n_filters * width * (width + 1))
         found = found.reshape(self.n_filters, width + 1, width)
+        if growing:
+            found = np.cumsum(found, axis=0)
         self.n = found[:, 0, 0]
         size = np.maximum(self.n, 1)[:, None]
         self.products, self.with_label = found[:, :width] / size[:, :, None], found[:, width] / size
@@ -126,7 +151,16 @@ class BatchFitter:
         """
         return [model for at in range(0, len(jobs), BATCH) for model in self._fit_batch(jobs[at : at + BATCH])]
 
-    def _fit_batch(self, jobs: Sequence[FitJob]) -> list[tuple[FittedSubset, dict[str, float]]]:
+    def guess(self, jobs: Sequence[FitJob]) -> list[tuple]:
+        """The features that each job's first step gives a weight; it takes no pass over the rows."""
+        found = []
+        for at in range(0, len(jobs), GUESSED):
+            step = self._start(jobs[at : at + GUESSED])[-1]
+            found += [tuple(f for f, s in zip(self.features, one[1:], strict=True) if s) for one in step]
+        return found
+
+    def _start(self, jobs: Sequence[FitJob]) -> tuple[np.ndarray, ...]:
+        """Every job's model without weights, and its first step."""
         rows = np.array([j.rows for j in jobs])
         if any(min(self.counts(r)) == 0 for r in set(rows.tolist())):
             raise ValueError("every model needs rows of both labels")
@@ -143,6 +177,10 @@ class BatchFitter:
         curvature = (rate * (1 - rate))[:, None, None] * self.products[rows]
         cost = -rate * np.log(rate) - (1 - rate) * np.log(1 - rate)
         step = newton_step(weights, gradient, curvature, free, l1, l2)
+        return rows, spread, free, l1, l2, weights, gradient, curvature, cost, step
+
+    def _fit_batch(self, jobs: Sequence[FitJob]) -> list[tuple[FittedSubset, dict[str, float]]]:
+        rows, spread, free, l1, l2, weights, gradient, curvature, cost, step = self._start(jobs)
         running, slow = np.flatnonzero(np.abs(step).max(axis=1) > PRECISION), np.zeros(len(jobs), bool)
         for _ in range(max(j.params.max_iter for j in jobs)):
             if not len(running):
@@ -163,16 +201,23 @@ class BatchFitter:
 
     def _evaluate(self, weights: np.ndarray, rows: np.ndarray, bend: np.ndarray) -> tuple[np.ndarray, ...]:
         """Mean loss and gradient of every model, and the second derivatives of those that ``bend`` marks."""
-        center, scale, width = self.center, self.scale, weights.shape[1]
+        center, scale, width, growing = self.center, self.scale, weights.shape[1], self.growing
 
         def part(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
-            z = np.column_stack([np.ones(len(x)), (x - center) / scale])
-            margin, own = z @ weights.T, used[:, rows]
-            chance = 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
-            loss = (own * (np.logaddexp(0, margin) - y[:, None] * margin)).sum(axis=0)
-            slope = (own * (chance - y[:, None])).T @ z
-            weight = (own * chance * (1 - chance))[:, bend]
-            return np.concatenate([loss, slope.ravel(), *[((z * w[:, None]).T @ z).ravel() for w in weight.T]])
+            total = 0.0
+            for at in range(0, len(x), STRETCH):
+                here = slice(at, at + STRETCH)
+                z = np.column_stack([np.ones(len(x[here])), (x[here] - center) / scale])
+                own = used[here] <= rows if growing else used[here][:, rows]
+                margin, positive = z @ weights.T, y[here, None]
+                far = np.exp(-np.abs(margin))
+                chance = np.where(margin > 0, 1.0, far) / (1 + far)
+                loss = np.log1p(far) + np.maximum(margin, 0) - positive * margin
+                slope = (own * (chance - positive)).T @ z
+                weight = (own * chance * (1 - chance))[:, bend]
+                curves = [((z * w[:, None]).T @ z).ravel() for w in weight.T]
+                total = total + np.concatenate([(own * loss).sum(axis=0), slope.ravel(), *curves])
+            return total
 
         found, k, n = self._summed(part), len(weights), self.n[rows]
         loss, slope, curves = np.split(found, [k, k + k * width])

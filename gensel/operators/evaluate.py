@@ -41,7 +41,12 @@ class DegenerateSplitError(ValueError):
 
 
 def held(prepared: DataFrame, rows: int) -> DataFrame:
-    """Keeps rows in memory for the many passes that follow.
+    """Keeps rows in memory for the many passes that follow, in tasks of a fair size."""
+    return spread(prepared, rows).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(prepared: DataFrame, rows: int) -> DataFrame:
+    """Deals rows to as many tasks as many passes over them should have.
 
     A task gets about ``ROWS_PER_TASK`` of them, so small tables are not cut into
     tiny tasks whose scheduling dominates, and large ones use the cluster.
@@ -53,7 +58,7 @@ def held(prepared: DataFrame, rows: int) -> DataFrame:
         prepared = prepared.repartition(target)
     elif target < current:
         prepared = prepared.coalesce(target)
-    return prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    return prepared
 
 
 class SubsetEvaluator:
@@ -96,12 +101,16 @@ class SubsetEvaluator:
         self.n_test = counts.get((False, 0), 0) + counts.get((False, 1), 0)
         self.train_counts = (counts.get((True, 0), 0), counts.get((True, 1), 0))
         self.test_counts = (counts.get((False, 0), 0), counts.get((False, 1), 0))
-        self._prepared = held(prepared, self.n_train + self.n_test)
-        self.train = self._prepared.where(F.col("_train")).drop("_train")
-        self.test = self._prepared.where(~F.col("_train")).drop("_train")
+        # The training rows are kept packed by the fitter, so only other estimators read them from here.
+        prepared = spread(prepared, self.n_train + self.n_test)
+        self._packable = prepared.where(F.col("_train")).drop("_train")
+        self.train = self._packable.select("*").persist(StorageLevel.MEMORY_AND_DISK)
+        self.test = prepared.where(~F.col("_train")).drop("_train").persist(StorageLevel.MEMORY_AND_DISK)
         self._memo: dict[tuple, FittedSubset | FittedEstimator] = {}
         self._stored = features
-        self._cores: dict[tuple, tuple[FittedSubset, dict[str, float]]] = {}
+        #: Weights and intercept of each fitted core, and the features outside it that would get a weight.
+        self._cores: dict[tuple, tuple[dict[str, float], float]] = {}
+        self._pulled: dict[tuple, set[str]] = {}
         self._fitter: BatchFitter | None = None
         self._scores: dict[str, dict] = {"aupr": {}, "auroc": {}, "rmse": {}}
 
@@ -116,7 +125,8 @@ class SubsetEvaluator:
         if self._fitter:
             self._fitter.close()
             self._fitter = None
-        self._prepared.unpersist()
+        self.train.unpersist()
+        self.test.unpersist()
 
     def __enter__(self):
         return self
@@ -145,26 +155,36 @@ class SubsetEvaluator:
         """Fits each subset through its core, the few features that the penalty lets in.
 
         A weight stays zero while its gradient is below the L1 part of the
-        penalty. So a core starts empty and takes in the features whose gradient
-        is not clearly below that bound, until its model solves the whole subset.
-        Subsets with the same core share its fit.
+        penalty. So a model solves every subset that holds the features with a
+        weight and no other whose gradient reaches that bound. A core is guessed
+        from the model without weights; while its own model does not solve the
+        subset, it takes in the features that prevent this.
         """
         if self._fitter is None:
-            self._fitter = BatchFitter(self.train, self._stored, self.label)
+            self._fitter = BatchFitter(self._packable, self._stored, self.label)
+        self._fit_cores([()])
+        cores: dict[tuple, tuple] = {}
+        while keys := [k for k in keys if not self._solved(k)]:
+            if cores:
+                cores = {k: tuple(f for f in k if f in cores[k] or f in self._pulled[cores[k]]) for k in keys}
+            else:
+                cores = dict(zip(keys, self._fitter.guess([FitJob(k, self.params) for k in keys]), strict=True))
+            self._fit_cores(cores.values())
+
+    def _fit_cores(self, cores: Iterable[tuple]) -> None:
         bound = 0.999 * self.params.reg_param * self.params.elastic_net_param
-        cores = dict.fromkeys(keys, ())
-        while cores:
-            new = [c for c in dict.fromkeys(cores.values()) if c not in self._cores]
-            self._cores.update(zip(new, self._fitter.fit([FitJob(c, self.params) for c in new]), strict=True))
-            for key, core in list(cores.items()):
-                model, gradient = self._cores[core]
-                wider = tuple(f for f in key if f in core or gradient[f] >= bound)
-                if wider == core:
-                    weights = dict(zip(core, model.coefficients, strict=True))
-                    self._memo[key] = FittedSubset(key, model.intercept, tuple(weights.get(f, 0.0) for f in key))
-                    del cores[key]
-                else:
-                    cores[key] = wider
+        new = [c for c in dict.fromkeys(cores) if c not in self._cores]
+        for core, (model, gradient) in zip(new, self._fitter.fit([FitJob(c, self.params) for c in new]), strict=True):
+            self._cores[core] = {f: w for f, w in zip(core, model.coefficients, strict=True) if w != 0.0}, model.intercept
+            self._pulled[core] = {f for f, g in gradient.items() if g >= bound and f not in core}
+
+    def _solved(self, key: tuple) -> bool:
+        """Whether the model of a known core is the subset's own, which is then remembered."""
+        for core, (weights, intercept) in self._cores.items():
+            if weights.keys() <= set(key) and self._pulled[core].isdisjoint(key):
+                self._memo[key] = FittedSubset(key, intercept, tuple(weights.get(f, 0.0) for f in key))
+                return True
+        return False
 
     @property
     def n_fits(self) -> int:

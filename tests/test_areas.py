@@ -54,3 +54,18 @@ def test_subsets_that_differ_in_useless_features_share_one_fit(spark, monkeypatc
         models = ev.fit_many([["good", n] for n in names[1:]] + [names, names[1:]])
     assert [j.features for j in fitted] == [(), ("good",)]
     assert len({m.signature for m in models}) == 2 and [len(m.features) for m in models] == [2] * 6 + [7, 6]
+
+
+def test_a_feature_that_another_makes_useless_needs_no_fit(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = []
+    for i in range(600):
+        label = rng.randint(0, 1)
+        rows.append((f"p{i}", label, label * 5 + rng.random(), *[label + 1.5 * rng.random() for _ in range(4)]))
+    names = ["good", *[f"weaker{i}" for i in range(4)]]
+    table = spark.createDataFrame(rows, ["name", "label", *names])
+    fitted, fit = [], BatchFitter.fit
+    monkeypatch.setattr(BatchFitter, "fit", lambda self, jobs: fitted.extend(jobs) or fit(self, jobs))
+    with SubsetEvaluator(table, TableFeatures(tuple(names))) as ev:
+        models = ev.fit_many([["good", n] for n in names[1:]] + [["good"]])
+    assert [j.features for j in fitted] == [(), ("good",)] and len({m.signature for m in models}) == 1
