@@ -69,3 +69,10 @@ def test_a_feature_that_another_makes_useless_needs_no_fit(spark, monkeypatch):
     with SubsetEvaluator(table, TableFeatures(tuple(names))) as ev:
         models = ev.fit_many([["good", n] for n in names[1:]] + [["good"]])
     assert [j.features for j in fitted] == [(), ("good",)] and len({m.signature for m in models}) == 1
+
+
+def test_counts_can_be_bytes(scored):
+    packed = F.udf(lambda times: bytes(min(t, 255) for t in times), "binary")("times")
+    few = F.transform("times", lambda t: F.least(t, F.lit(255)))
+    want, found = (A.areas_of_scores(scored, [F.col("b")], "label", 902, times, 2) for times in (few, packed))
+    assert found == want
