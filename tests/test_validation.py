@@ -181,6 +181,17 @@ def test_any_estimator_can_be_the_model(table, players):
             assert rmse == pytest.approx(math.sqrt(sum((score(r) > 0.5) != r[2] for r in test) / len(test)))
 
 
+def test_filters_that_grow_give_the_models_of_plain_ones(table):
+    limits = [START + timedelta(days=d) for d in (20, 50, 90)]
+    since = sum((F.col("received_at") >= F.lit(t)).cast("int") for t in limits)
+    jobs = [FitJob(FEATURES, rows=i) for i in range(3)]
+    plain = BatchFitter(table, FEATURES, "label", [F.col("received_at") < F.lit(t) for t in limits])
+    growing = BatchFitter(table, FEATURES, "label", since=since, n_filters=3)
+    for i, ((one, _), (other, _)) in enumerate(zip(plain.fit(jobs), growing.fit(jobs), strict=True)):
+        assert plain.counts(i) == growing.counts(i)
+        assert [*one.coefficients, one.intercept] == pytest.approx([*other.coefficients, other.intercept], abs=1e-8)
+
+
 def selector(tmp_path, **settings):
     paths = {p: str(tmp_path / p) for p in ("history_path", "runs_path", "models_path")}
     settings = {"settings": SearchSettings(population=4, generations=2, n_bits=3, seed=2)} | settings
