@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from gensel.operators import validation as V
 from gensel.operators.batch_fit import BatchFitter, FitJob
 from gensel.operators.evaluate import EstimatorEvaluator, SubsetEvaluator
-from gensel.operators.selector import GeneticSelector, GeneticSelectorModel, SearchFunctions, SearchSettings
+from gensel.operators.selector import (
+    GeneticSearch,
+    GeneticSelector,
+    GeneticSelectorModel,
+    Progress,
+    SearchFunctions,
+    SearchSettings,
+    run_together,
+)
 from gensel.sources.roster import TableFeatures
 
 FEATURES = ("a", "b", "c")
@@ -192,6 +200,18 @@ def test_filters_that_grow_give_the_models_of_plain_ones(table):
         assert [*one.coefficients, one.intercept] == pytest.approx([*other.coefficients, other.intercept], abs=1e-8)
 
 
+def test_searches_that_run_together_score_a_generation_at_once(spark, table, tmp_path, monkeypatch):
+    calls, score = [], SubsetEvaluator.aupr_many
+    monkeypatch.setattr(SubsetEvaluator, "aupr_many", lambda self, s, by=(): calls.append(len(s)) or score(self, s, by))
+    paths = str(tmp_path / "history"), str(tmp_path / "runs")
+    with SubsetEvaluator(table, TableFeatures(FEATURES)) as ev:
+        searches = [
+            GeneticSearch(ev, SearchSettings(population=4, generations=g, n_bits=3, seed=g), *paths, run_id=g) for g in (2, 3)
+        ]
+        assert run_together([Progress(s) for s in searches]) == {}
+        assert calls == [8, 8, 4] and [s.history().count() for s in searches] == [8, 12]
+
+
 def selector(tmp_path, **settings):
     paths = {p: str(tmp_path / p) for p in ("history_path", "runs_path", "models_path")}
     settings = {"settings": SearchSettings(population=4, generations=2, n_bits=3, seed=2)} | settings
