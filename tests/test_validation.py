@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from gensel.operators import evaluate
 from gensel.operators import validation as V
 from gensel.operators.batch_fit import BatchFitter, FitJob
 from gensel.operators.evaluate import EstimatorEvaluator, SubsetEvaluator
@@ -189,6 +190,15 @@ def test_any_estimator_can_be_the_model(table, players):
             assert rmse == pytest.approx(math.sqrt(sum((score(r) > 0.5) != r[2] for r in test) / len(test)))
 
 
+def test_trees_of_a_generation_are_grown_together(table, monkeypatch):
+    def alone(*_):
+        raise AssertionError("a tree was fitted on its own")
+
+    monkeypatch.setattr(evaluate, "fit_estimator", alone)
+    with EstimatorEvaluator(table, TableFeatures(FEATURES), DecisionTreeRegressor(maxDepth=3, maxBins=1000)) as ev:
+        assert all(0 < a <= 1 for a in ev.aupr_many([FEATURES, ("a",), ("b", "c"), ()]))
+
+
 def test_filters_that_grow_give_the_models_of_plain_ones(table):
     limits = [START + timedelta(days=d) for d in (20, 50, 90)]
     since = sum((F.col("received_at") >= F.lit(t)).cast("int") for t in limits)
