@@ -7,12 +7,16 @@ Where there are many rows, the values are cut into ordered buckets first, and ea
 bucket is told the counts of all higher ones. The edges come from a sample, but
 they only decide where the work is cut. The formulas are in
 :mod:`gensel.operators.metrics`.
+
+Scores are columns of a table or those of linear models. The latter are computed in
+the tasks from packed rows (:mod:`gensel.operators.packed`), so that only the features
+are handed over, once, however many models there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +24,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gensel.operators.model import FittedSubset
+from gensel.operators.packed import unpacked
+
 #: Numbers that a task gathers before it reduces them to distinct scores.
 GATHERED = 8_000_000
 
@@ -29,6 +36,17 @@ MERGED = 4_000_000
 #: Rows whose scores place the edges of the buckets.
 SAMPLED = 50_000
 
+#: Scores of models that place the edges of their buckets.
+PLACED = 500_000
+
+
+class Scored(NamedTuple):
+    """Some rows: whether each has label 1, how often each resample counts it, and its value for every score."""
+
+    positive: np.ndarray
+    often: np.ndarray
+    values: Sequence[np.ndarray]
+
 
 class Areas(NamedTuple):
     """Areas of one score; None where the rows lack the labels that an area needs."""
@@ -57,24 +75,88 @@ def areas_of_scores(
         found = sample.approxQuantile(sample.columns, [i / buckets for i in range(1, buckets)], 0.25 / buckets)
         edges = [np.unique(e) for e in found]
 
-    def counted(blocks: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(number, values, counts) of every score in each block; the counts are those of label 1, then of label 0."""
+    def read(blocks: Iterator[pd.DataFrame]) -> Iterator[Scored]:
         for block in _gathered(blocks, GATHERED // (k + resamples)):
-            y = block["y"].to_numpy()[:, None]
             often = _times(block["times"]) if "times" in block else np.ones((len(block), 1), np.int64)
-            counts = np.hstack([often * (y == 1), often * (y != 1)])
-            for i in range(k):
-                values = block[f"s{i}"].to_numpy()
-                known = ~np.isnan(values)
-                yield i, *distinct(values[known], counts[known])
+            yield Scored(block["y"].to_numpy() == 1, often, [block[f"s{i}"].to_numpy() for i in range(k)])
+
+    return _areas(table, read, edges, buckets, resamples)
+
+
+def areas_of_models(blocks: DataFrame, features: Sequence[str], models: Sequence[FittedSubset], n_rows: int) -> list[Areas]:
+    """The areas of each model's margin over packed rows, which hold the label and then ``features``, all known."""
+    k, width = len(models), len(features) + 1
+    place = {f: i for i, f in enumerate(features, 1)}
+    terms = [(m.intercept, [(place[f], w) for f, w in zip(m.features, m.coefficients, strict=True) if w]) for m in models]
+
+    def margins(rows: np.ndarray) -> list[np.ndarray]:
+        found = []
+        for intercept, weights in terms:
+            # Added up feature by feature, so that equal rows tie wherever they stand.
+            margin = np.full(rows.shape[1], intercept)
+            for at, w in weights:
+                margin += rows[at] * w
+            found.append(np.where(np.isnan(margin), math.inf, margin))
+        return found
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[Scored]:
+        held, size = [], 0
+        for rows in unpacked(batches, width):
+            rows = np.ascontiguousarray(rows.T)
+            held.append((rows[0] == 1, margins(rows)))
+            size += rows.shape[1]
+            if size >= GATHERED // (k + 1):
+                yield _joined(held)
+                held, size = [], 0
+        if held:
+            yield _joined(held)
+
+    buckets, edges = max(1, -(-n_rows * 2 // MERGED)), [np.empty(0)] * k
+    if buckets > 1:
+        step = max(1, n_rows * k // PLACED)
+
+        def some(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in unpacked(batches, width):
+                yield pd.DataFrame({"s": list(np.array(margins(rows[::step].T)).T)})
+
+        sample = np.array([r["s"] for r in blocks.mapInPandas(some, "s array<double>").collect()]).reshape(-1, k)
+        if len(sample):
+            at = [len(sample) * i // buckets for i in range(1, buckets)]
+            edges = [np.unique(one[at]) for one in np.sort(sample, axis=0).T]
+    return [one for (one,) in _areas(blocks, read, edges, buckets, 1)]
+
+
+def _joined(held: Sequence[tuple[np.ndarray, list[np.ndarray]]]) -> Scored:
+    positive = np.concatenate([p for p, _ in held])
+    return Scored(positive, np.ones((len(positive), 1), np.int64), [np.concatenate(v) for v in zip(*[v for _, v in held], strict=True)])
+
+
+def _areas(
+    table: DataFrame, read: Callable[[Iterator[pd.DataFrame]], Iterator[Scored]], edges: Sequence[np.ndarray], buckets: int, resamples: int
+) -> list[list[Areas]]:
+    """The areas of the scores that ``read`` finds in the table's rows, cut into buckets at ``edges``."""
+    k = len(edges)
+
+    def known(blocks: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(number, values, counts) of every score in each block; the counts are those of label 1, then of label 0."""
+        for positive, often, scores in read(blocks):
+            counts = np.hstack([often * positive[:, None], often * ~positive[:, None]])
+            for i, values in enumerate(scores):
+                there = ~np.isnan(values)
+                yield (i, values, counts) if there.all() else (i, values[there], counts[there])
 
     def total(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for i, values, counts in counted(blocks):
-            for b, part in _cut(values, edges[i]):
-                yield pd.DataFrame({"score": i, "bucket": b, "at": range(2 * resamples), "n": counts[part].sum(axis=0, dtype=np.int64)})
+        sums = np.zeros((k, buckets, 2 * resamples), np.int64)
+        for i, values, counts in known(blocks):
+            bucket = np.searchsorted(edges[i], values, side="right")
+            for at, column in enumerate(counts.T):
+                sums[i, :, at] += np.bincount(bucket, column, buckets).astype(np.int64)
+        i, b, at = np.nonzero(sums)
+        yield pd.DataFrame({"score": i, "bucket": b, "at": at, "n": sums[i, b, at]})
 
     def reduced(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for i, values, counts in counted(blocks):
+        for i, values, counts in known(blocks):
+            values, counts = distinct(values, counts)
             small = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
             cells = [(i, b, values[part].tobytes(), small[part].tobytes(), small.dtype.str) for b, part in _cut(values, edges[i])]
             yield pd.DataFrame(cells, columns=["score", "bucket", "values", "counts", "kind"])

@@ -21,11 +21,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gensel.operators.model import FittedSubset, ModelParams
+from gensel.operators.packed import pack, unpacked
 
 #: Models that advance together; bounds what a task sums up.
 BATCH = 64
@@ -66,8 +66,7 @@ class BatchFitter:
         self.n_filters = n_filters if self.growing else len(used)
         numbers = [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(self.features)]
         columns = table.select(F.col(label).cast("double").alias("_y"), *used, *numbers)
-        packed = columns.mapInPandas(_packed, "kind string, cells binary")
-        self.blocks = packed.persist(StorageLevel.MEMORY_AND_DISK)
+        self.blocks = pack(columns)
         self.passes = 0
         self._measure()
 
@@ -83,11 +82,9 @@ class BatchFitter:
 
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = None
-            for batch in batches:
-                for kind, cells in zip(batch["kind"], batch["cells"], strict=True):
-                    values = np.frombuffer(cells, kind).reshape(-1, 1 + f + p).astype(np.float64)
-                    one = part(values[:, 1 + f : 1 + f + p], values[:, 0], values[:, 1 : 1 + f])
-                    total = one if total is None else total + one
+            for values in unpacked(batches, 1 + f + p):
+                one = part(values[:, 1 + f : 1 + f + p], values[:, 0], values[:, 1 : 1 + f])
+                total = one if total is None else total + one
             if total is not None:
                 yield pd.DataFrame({"cells": [total]})
 
@@ -235,18 +232,6 @@ class BatchFitter:
         return model, dict(zip(self.features, slope.tolist(), strict=True))
 
 
-def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each batch of rows as one block of the smallest number type that holds all its values exactly."""
-    for batch in batches:
-        values = batch.to_numpy(np.float64)
-        for kind in (np.int8, np.int16, np.int32, np.float32, np.float64):
-            with np.errstate(invalid="ignore", over="ignore"):
-                cells = values.astype(kind)
-            if np.array_equal(cells, values):
-                break
-        yield pd.DataFrame({"kind": [cells.dtype.str], "cells": [cells.tobytes()]})
-
-
 def newton_step(
     weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, free: np.ndarray, l1: np.ndarray, l2: np.ndarray
 ) -> np.ndarray:

@@ -6,7 +6,7 @@ lost executor only re-reads the checkpoint. The penalised logistic models of a
 batch are fitted together, so each pass over the training rows advances all of
 them, and a subset fitted once is never fitted again. Any other MLlib estimator
 is fitted once per subset, several at a time. All candidates of a batch are then
-scored in shared passes over the test rows, which carry one score per candidate.
+scored in shared passes over the test rows, which are packed like the training rows.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gensel.operators import metrics as M
-from gensel.operators.areas import areas_of_scores
+from gensel.operators.areas import areas_of_models, areas_of_scores
 from gensel.operators.batch_fit import BatchFitter, FitJob
 from gensel.operators.examples import ordered_subset, with_split
 from gensel.operators.model import FittedEstimator, FittedSubset, ModelParams, fit_estimator
+from gensel.operators.packed import any_unknown, pack
 from gensel.operators.tree_fit import TreeGrower, grower
 from gensel.sources.roster import FeatureCatalog, TableFeatures
 
@@ -46,16 +47,17 @@ def held(prepared: DataFrame, rows: int) -> DataFrame:
     return spread(prepared, rows).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def spread(prepared: DataFrame, rows: int) -> DataFrame:
+def spread(prepared: DataFrame, rows: int, once: bool = False) -> DataFrame:
     """Deals rows to as many tasks as many passes over them should have.
 
     A task gets about ``ROWS_PER_TASK`` of them, so small tables are not cut into
-    tiny tasks whose scheduling dominates, and large ones use the cluster.
+    tiny tasks whose scheduling dominates, and large ones use the cluster. Rows that
+    are read only ``once`` are not moved if their tasks already occupy the cluster.
     """
     current = prepared.rdd.getNumPartitions()
     parallel = prepared.sparkSession.sparkContext.defaultParallelism
     target = max(-(-rows // ROWS_PER_TASK), min(current, parallel) if rows > ROWS_PER_TASK else 1)
-    if target > current:
+    if target > current and not (once and current >= parallel):
         prepared = prepared.repartition(target)
     elif target < current:
         prepared = prepared.coalesce(target)
@@ -102,10 +104,13 @@ class SubsetEvaluator:
         self.n_test = counts.get((False, 0), 0) + counts.get((False, 1), 0)
         self.train_counts = (counts.get((True, 0), 0), counts.get((True, 1), 0))
         self.test_counts = (counts.get((False, 0), 0), counts.get((False, 1), 0))
-        # The training rows are kept packed by the fitter, so only other estimators read them from here.
+        # Fitting and scoring keep their rows packed, so only other estimators and metrics read them from here.
+        packable = spread(prepared, self.n_train + self.n_test, once=True)
+        self._packable = packable.where(F.col("_train")).drop("_train")
+        self._packable_test = packable.where(~F.col("_train")).drop("_train")
+        self._packed_test: DataFrame | None = None
         prepared = spread(prepared, self.n_train + self.n_test)
-        self._packable = prepared.where(F.col("_train")).drop("_train")
-        self.train = self._packable.select("*").persist(StorageLevel.MEMORY_AND_DISK)
+        self.train = prepared.where(F.col("_train")).drop("_train").persist(StorageLevel.MEMORY_AND_DISK)
         self.test = prepared.where(~F.col("_train")).drop("_train").persist(StorageLevel.MEMORY_AND_DISK)
         self._memo: dict[tuple, FittedSubset | FittedEstimator] = {}
         self._stored = features
@@ -126,6 +131,9 @@ class SubsetEvaluator:
         if self._fitter:
             self._fitter.close()
             self._fitter = None
+        if self._packed_test:
+            self._packed_test.unpersist()
+            self._packed_test = None
         self.train.unpersist()
         self.test.unpersist()
 
@@ -254,6 +262,13 @@ class SubsetEvaluator:
     def _areas(self, fitted: Sequence[FittedSubset], metric: str, by: Sequence[str]) -> list:
         if by:
             return self._exploded_areas(fitted, metric, by)
+        if self._packed_test is None:
+            numbers = [F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(self._stored)]
+            rows = self._packable_test.where(F.col(self.label).isNotNull())
+            self._packed_test = pack(rows.select(F.col(self.label).cast("double").alias("_y"), *numbers))
+            self._complete = not any_unknown(self._packed_test)
+        if self._complete:
+            return [getattr(one, metric) for one in areas_of_models(self._packed_test, self._stored, fitted, self.n_test)]
         found = areas_of_scores(self.test, [f.margin() for f in fitted], self.label, self.n_test)
         return [getattr(one, metric) for (one,) in found]
 

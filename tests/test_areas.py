@@ -1,14 +1,17 @@
 """Areas of many scores at once, against the curve that is built score by score."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from gensel.operators import areas as A
+from gensel.operators import evaluate
 from gensel.operators import metrics as M
 from gensel.operators.batch_fit import BatchFitter
 from gensel.operators.evaluate import SubsetEvaluator
+from gensel.operators.model import ModelParams
 from gensel.sources.roster import TableFeatures
 
 
@@ -76,3 +79,29 @@ def test_counts_can_be_bytes(scored):
     few = F.transform("times", lambda t: F.least(t, F.lit(255)))
     want, found = (A.areas_of_scores(scored, [F.col("b")], "label", 902, times, 2) for times in (few, packed))
     assert found == want
+
+
+@pytest.mark.parametrize("merged", [A.MERGED, 200])
+def test_models_are_scored_from_packed_rows(spark, monkeypatch, merged):
+    monkeypatch.setattr(A, "MERGED", merged)
+    rng = random.Random(8)
+    rows = [(f"p{i}", i % 2, *[(i % 2) * 3 + rng.randint(0, 9) for _ in range(3)]) for i in range(900)]
+    table = spark.createDataFrame(rows, "name string, label int, a int, b int, c int").repartition(3)
+    subsets = [["a"], ["a", "b"], ["a", "b", "c"], []]
+    with SubsetEvaluator(table, TableFeatures(("a", "b", "c")), params=ModelParams(0.01)) as ev:
+        with monkeypatch.context() as only_packed:
+            only_packed.setattr(evaluate, "areas_of_scores", None)
+            found = list(zip(ev.aupr_many(subsets), ev.auroc_many(subsets), strict=True))
+        for subset, both in zip(subsets, found, strict=True):
+            want = M.ranking_metrics(ev.scored_test_rows(subset), "margin", "label").first()
+            assert both == pytest.approx((want["aupr"], want["auroc"]))
+
+
+def test_test_rows_with_an_unknown_feature_are_left_out(spark):
+    rng = random.Random(9)
+    rows = [(f"p{i}", i % 2, (i % 2) * 3.0 + rng.random() * 9, i % 3 > 0) for i in range(600)]
+    rows += [(f"q{i}", 0, None if i else math.nan, False) for i in range(5)]
+    table = spark.createDataFrame(rows, "name string, label int, a double, train boolean")
+    with SubsetEvaluator(table, TableFeatures(("a",)), params=ModelParams(0.01), split_column="train") as ev:
+        want = M.area_under_pr(ev.scored_test_rows(["a"]), "margin", "label").first()["aupr"]
+        assert ev.aupr(["a"]) == pytest.approx(want)
