@@ -199,28 +199,33 @@ class BatchFitter:
     def _evaluate(self, weights: np.ndarray, rows: np.ndarray, bend: np.ndarray) -> tuple[np.ndarray, ...]:
         """Mean loss and gradient of every model, and the second derivatives of those that ``bend`` marks."""
         center, scale, width, growing = self.center, self.scale, weights.shape[1], self.growing
+        single = self.n_filters == 1 and not growing
 
         def part(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
             total = 0.0
+            if single and not used.all():
+                x = x[used[:, 0] == 1]
             for at in range(0, len(x), STRETCH):
                 here = slice(at, at + STRETCH)
                 z = np.column_stack([np.ones(len(x[here])), (x[here] - center) / scale])
-                own = used[here] <= rows if growing else used[here][:, rows]
-                margin, positive = z @ weights.T, y[here, None]
+                margin = z @ weights.T
                 far = np.exp(-np.abs(margin))
+                loss = np.log(1 + far) + np.maximum(margin, 0)
                 chance = np.where(margin > 0, 1.0, far) / (1 + far)
-                loss = np.log1p(far) + np.maximum(margin, 0) - positive * margin
-                slope = (own * (chance - positive)).T @ z
-                weight = (own * chance * (1 - chance))[:, bend]
+                weight = chance[:, bend] * (1 - chance[:, bend])
+                if not single:
+                    own = used[here] <= rows if growing else used[here][:, rows]
+                    loss, chance, weight = own * loss, own * chance, own[:, bend] * weight
                 curves = [((z * w[:, None]).T @ z).ravel() for w in weight.T]
-                total = total + np.concatenate([(own * loss).sum(axis=0), slope.ravel(), *curves])
-            return total
+                total = total + np.concatenate([loss.sum(axis=0), (chance.T @ z).ravel(), *curves])
+            return total if len(x) else np.zeros(len(weights) * (1 + width) + bend.sum() * width**2)
 
         found, k, n = self._summed(part), len(weights), self.n[rows]
         loss, slope, curves = np.split(found, [k, k + k * width])
+        # What the labels add to both is the same in every pass, so it is known from the first one.
         return (
-            loss / n,
-            slope.reshape(k, width) / n[:, None],
+            loss / n - (weights * self.with_label[rows]).sum(axis=1),
+            slope.reshape(k, width) / n[:, None] - self.with_label[rows],
             curves.reshape(-1, width, width) / n[bend][:, None, None],
         )
 
