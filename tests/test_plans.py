@@ -29,3 +29,9 @@ def test_split_is_unchanged_by_repartitioning(spark, data_root):
     a = with_split(ex).select("feed", "line_no", "slot", "train")
     b = with_split(ex.repartition(7, F.rand(3))).select("feed", "line_no", "slot", "train")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_line_is_not_split_for_every_feature(spark, data_root):
+    ex, _ = examples(spark, f"{data_root}/sf0.001")
+    filters = [line for line in plan_text(ex).splitlines() if "Filter CASE" in line]
+    assert filters and all(line.count("split(line") <= 1 for line in filters)
