@@ -117,9 +117,9 @@ def areas_of_models(blocks: DataFrame, features: Sequence[str], models: Sequence
 
         def some(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in unpacked(batches, width):
-                yield pd.DataFrame({"s": list(np.array(margins(rows[::step].T)).T)})
+                yield pd.DataFrame({"s": [np.array(margins(rows[::step].T)).T.tobytes()]})
 
-        sample = np.array([r["s"] for r in blocks.mapInPandas(some, "s array<double>").collect()]).reshape(-1, k)
+        sample = np.frombuffer(b"".join(r["s"] for r in blocks.mapInPandas(some, "s binary").collect())).reshape(-1, k)
         if len(sample):
             at = [len(sample) * i // buckets for i in range(1, buckets)]
             edges = [np.unique(one[at]) for one in np.sort(sample, axis=0).T]

@@ -31,7 +31,8 @@ from gensel.operators.packed import pack, unpacked
 BATCH = 64
 
 #: Rows that a task works on at a time, so that its numbers stay in the processor's cache.
-STRETCH = 1024
+#: A product of so many numbers of at most 2 is still finite.
+STRETCH = 1000
 
 #: Models whose features are guessed together.
 GUESSED = 1024
@@ -106,25 +107,25 @@ class BatchFitter:
         n_rows = found[-1] if len(found) else 0
         known, total = found[:-1].reshape(2, -1) if n_rows else np.zeros((2, width - 1))
         center = self.center = total / np.maximum(known, 1)
-        squares = self._summed(lambda x, y, used: np.nansum((x - center) ** 2, axis=0)) if n_rows else total
-        scale = np.sqrt(squares / np.maximum(known - 1, 1))
-        self.scale = np.where(scale > 0, scale, 1.0)
-        scale = self.scale
-
         growing, n_filters = self.growing, self.n_filters
 
         def products(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
-            z = np.column_stack([np.ones(len(x)), (x - center) / scale])
+            z = np.column_stack([np.ones(len(x)), x - center])
+            squares = np.nansum(z[:, 1:] ** 2, axis=0)
             if not growing:
-                return np.concatenate([np.append((z * u[:, None]).T @ z, (y * u) @ z) for u in used.T])
+                return np.concatenate([squares, *[np.append((z * u[:, None]).T @ z, (y * u) @ z) for u in used.T]])
             total = np.zeros((n_filters, width + 1, width))
             for first in np.unique(used[used < n_filters]).astype(int):
                 own = used[:, 0] == first
                 total[first] = np.vstack([z[own].T @ z[own], y[own] @ z[own]])
-            return total.ravel()
+            return np.append(squares, total)
 
-        found = self._summed(products) if n_rows else np.zeros(self.n_filters * width * (width + 1))
-        found = found.reshape(self.n_filters, width + 1, width)
+        found = self._summed(products) if n_rows else np.zeros(width - 1 + self.n_filters * width * (width + 1))
+        squares, found = found[: width - 1], found[width - 1 :].reshape(self.n_filters, width + 1, width)
+        scale = np.sqrt(squares / np.maximum(known - 1, 1))
+        self.scale = np.where(scale > 0, scale, 1.0)
+        unit = np.append(1.0, self.scale)
+        found = found / unit / np.append(unit, 1.0)[:, None]
         if growing:
             found = np.cumsum(found, axis=0)
         self.n = found[:, 0, 0]
@@ -210,14 +211,15 @@ class BatchFitter:
                 z = np.column_stack([np.ones(len(x[here])), (x[here] - center) / scale])
                 margin = z @ weights.T
                 far = np.exp(-np.abs(margin))
-                loss = np.log(1 + far) + np.maximum(margin, 0)
                 chance = np.where(margin > 0, 1.0, far) / (1 + far)
                 weight = chance[:, bend] * (1 - chance[:, bend])
                 if not single:
                     own = used[here] <= rows if growing else used[here][:, rows]
-                    loss, chance, weight = own * loss, own * chance, own[:, bend] * weight
+                    margin, far, chance, weight = own * margin, own * far, own * chance, own[:, bend] * weight
+                # One logarithm of a product takes far less time than the logarithms of its factors.
+                loss = np.log(np.prod(1 + far, axis=0)) + np.maximum(margin, 0).sum(axis=0)
                 curves = [((z * w[:, None]).T @ z).ravel() for w in weight.T]
-                total = total + np.concatenate([loss.sum(axis=0), (chance.T @ z).ravel(), *curves])
+                total = total + np.concatenate([loss, (chance.T @ z).ravel(), *curves])
             return total if len(x) else np.zeros(len(weights) * (1 + width) + bend.sum() * width**2)
 
         found, k, n = self._summed(part), len(weights), self.n[rows]

@@ -182,6 +182,12 @@ def test_a_generation_takes_few_passes(ev):
     assert fitter.passes - before <= 12
 
 
+def test_features_are_measured_in_two_passes(ev):
+    fitter = BatchFitter(ev.train, ev.catalog.model_features, "label")
+    assert fitter.passes == 2
+    fitter.close()
+
+
 def test_reused_optima_equal_fresh_fits(ev):
     names = ev.catalog.model_features
     subsets = [names, names[3:26], names[:12], names[10:], names[::2], names[1::2]]
