@@ -1,8 +1,10 @@
 """Plan properties: example preparation stays JVM-side with one scan, and the split ignores partitioning."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gensel.operators.examples import with_split
+from gensel.operators.packed import pack, unpacked
 from gensel.plans.common import examples
 
 
@@ -35,3 +37,12 @@ def test_a_line_is_not_split_for_every_feature(spark, data_root):
     ex, _ = examples(spark, f"{data_root}/sf0.001")
     filters = [line for line in plan_text(ex).splitlines() if "Filter CASE" in line]
     assert filters and all(line.count("split(line") <= 1 for line in filters)
+
+
+def test_packed_rows_are_handed_over_as_one_array(spark):
+    rows = spark.createDataFrame([(1.0, True, 7), (0.5, False, None)], "y double, used boolean, x long").coalesce(1)
+    blocks = pack(rows)
+    assert "array(" in plan_text(blocks)
+    found = np.concatenate(list(unpacked([blocks.toPandas()], 3)))
+    blocks.unpersist()
+    assert np.array_equal(found, [[1.0, 1.0, 7.0], [0.5, 0.0, np.nan]], equal_nan=True)
